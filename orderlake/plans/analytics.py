@@ -334,3 +334,40 @@ k AS (SELECT dt, sum(revenue) AS kpi_revenue FROM kpis GROUP BY dt)
 SELECT coalesce(f.dt, k.dt) AS dt, f.fact_revenue, k.kpi_revenue,
        f.fact_revenue IS NOT DISTINCT FROM k.kpi_revenue AS matches
 FROM f FULL JOIN k ON f.dt = k.dt"""
+
+# The late correction: KPI rows backfilled from deliveries before the cutoff,
+# then 2026-03-20 rerun over facts of the whole feed.
+KPI_LATE_CORRECTION_SQL = """WITH
+early_facts AS (
+  SELECT order_id, seller_id, dt, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, dt ORDER BY fetched_at DESC, line_no DESC) AS rn
+    FROM order_feed WHERE order_id IS NOT NULL AND dt IS NOT NULL AND batch_date < DATE '2026-04-01')
+  WHERE rn = 1),
+facts AS (
+  SELECT order_id, seller_id, dt, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, dt ORDER BY fetched_at DESC, line_no DESC) AS rn
+    FROM order_feed WHERE order_id IS NOT NULL AND dt IS NOT NULL)
+  WHERE rn = 1),
+early_daily AS (SELECT seller_id, dt, sum(total_amount) AS revenue FROM early_facts GROUP BY seller_id, dt),
+early_framed AS (
+  SELECT seller_id, dt, revenue, sum(revenue) OVER w AS t, count(revenue) OVER w AS n
+  FROM early_daily
+  WINDOW w AS (PARTITION BY seller_id ORDER BY dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+stored AS (
+  SELECT seller_id, dt, revenue,
+         coalesce(seller_id IS NOT NULL AND n > 0 AND revenue * n < 0.7 * t, false) AS drop_flag
+  FROM early_framed),
+tbl AS (
+  SELECT seller_id, dt, revenue, drop_flag FROM stored WHERE dt <> DATE '2026-03-20'
+  UNION ALL
+  SELECT seller_id, dt, sum(total_amount), NULL FROM facts WHERE dt = DATE '2026-03-20' GROUP BY seller_id, dt),
+framed AS (
+  SELECT *, sum(revenue) OVER w AS t, count(revenue) OVER w AS n
+  FROM tbl
+  WINDOW w AS (PARTITION BY seller_id ORDER BY dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT seller_id, dt, revenue,
+       CASE WHEN seller_id IS NOT NULL AND n > 0 THEN t::DOUBLE / n END AS avg_7d,
+       CASE WHEN dt = DATE '2026-03-20'
+            THEN coalesce(seller_id IS NOT NULL AND n > 0 AND revenue * n < 0.7 * t, false)
+            ELSE drop_flag END AS drop_flag
+FROM framed"""
