@@ -42,3 +42,20 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stored anomaly rows written by earlier runs and other detectors."""
     return read_table(spark, folder, "anomaly_log", schemas.ANOMALIES)
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A path pattern for streaming a table that may be a single Parquet file or a folder.
+
+    A file stream source needs a folder or a glob; this pattern matches the
+    table's file (or folder) and nothing else.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (folder or glob) read as a stream of newly landed files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
