@@ -204,3 +204,7 @@ COUNTRY_REVENUE_DAILY_SQL = f"""WITH {FACTS_CTE}
 SELECT f.dt, c.country, sum(f.total_amount) AS revenue, count(*) AS orders
 FROM facts f LEFT JOIN seller_catalog c ON f.seller_id = c.seller_id
 GROUP BY f.dt, c.country"""
+
+ANOMALY_FEED_SQL = f"""SELECT seller_id AS vendeur, dt AS date, metric, value, threshold
+FROM ({analytics.ANOMALY_REPLACE_DAY_METRIC_SQL})
+ORDER BY date DESC NULLS FIRST, vendeur"""
