@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRIC = "revenue_drop"
@@ -47,18 +47,28 @@ def trailing_baseline(revenue_daily: DataFrame, days: int = BASELINE_DAYS) -> Da
     )
 
 
-def drops_from_parts(parts: DataFrame, threshold: Decimal = THRESHOLD) -> DataFrame:
-    """Anomaly rows from seller-days carrying ``revenue``, ``_t`` and ``_n``."""
+def drop_hit(threshold: Decimal = THRESHOLD) -> Column:
+    """True when a seller-day with ``revenue``, ``_t`` and ``_n`` is a drop of ``threshold`` or more."""
     t, n, r = F.col("_t"), F.col("_n"), F.col("revenue")
     gap = t - n * r
     # Decimal sign branch (signum would turn the test into double arithmetic).
     signed_gap = F.when(t > 0, gap).otherwise(-gap)
-    hit = r.isNotNull() & (n > 0) & (t != 0) & (signed_gap >= F.lit(threshold) * F.abs(t))
-    return parts.where(hit).select(
+    return r.isNotNull() & (n > 0) & (t != 0) & (signed_gap >= F.lit(threshold) * F.abs(t))
+
+
+def drop_value() -> Column:
+    """The drop ``(baseline - revenue) / baseline`` as a double."""
+    t, n, r = F.col("_t"), F.col("_n"), F.col("revenue")
+    return (t - n * r).cast("double") / t.cast("double")
+
+
+def drops_from_parts(parts: DataFrame, threshold: Decimal = THRESHOLD) -> DataFrame:
+    """Anomaly rows from seller-days carrying ``revenue``, ``_t`` and ``_n``."""
+    return parts.where(drop_hit(threshold)).select(
         "seller_id",
         "dt",
         F.lit(METRIC).alias("metric"),
-        (gap.cast("double") / t.cast("double")).alias("value"),
+        drop_value().alias("value"),
         F.lit(float(threshold)).alias("threshold"),
     )
 

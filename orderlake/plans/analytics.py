@@ -143,8 +143,9 @@ def build_anomalies(lake: Lake, facts: DataFrame) -> None:
 def disagreements(revenue_daily: DataFrame) -> DataFrame:
     """Seller-days where the 7-row flag and the 7-calendar-day detector disagree.
 
-    Both windows partition by seller, so they run after a single shuffle and
-    no join between the KPI and anomaly tables is needed.
+    Both windows partition by seller, so they run one after the other on the
+    same shuffled rows, and the anomaly test is evaluated on the same row as
+    the flag: no join between a KPI and an anomaly table is needed.
     """
     parts = kpi_ops.with_rolling_avg(revenue_daily)
     kpi = parts.select(
@@ -152,13 +153,14 @@ def disagreements(revenue_daily: DataFrame) -> DataFrame:
         kpi_ops.avg_from_parts().alias("avg_7d"),
         kpi_ops.flag_from_parts().alias("drop_flag"),
     )
-    drops = anomaly_ops.drops_from_parts(anomaly_ops.with_trailing_parts(kpi))
-    both = kpi.where(F.col("seller_id").isNotNull()).join(
-        drops.select("seller_id", "dt", F.col("value").alias("drop_value")), ["seller_id", "dt"], "left"
+    both = anomaly_ops.with_trailing_parts(kpi)
+    hit = F.coalesce(anomaly_ops.drop_hit(), F.lit(False))
+    return (
+        both.withColumn("anomaly", hit)
+        .withColumn("drop_value", F.when(hit, anomaly_ops.drop_value()))
+        .where(F.col("drop_flag") != F.col("anomaly"))
+        .select("seller_id", "dt", "revenue", "avg_7d", "drop_flag", "anomaly", "drop_value")
     )
-    return both.withColumn("anomaly", F.col("drop_value").isNotNull()).where(
-        F.col("drop_flag") != F.col("anomaly")
-    ).select("seller_id", "dt", "revenue", "avg_7d", "drop_flag", "anomaly", "drop_value")
 
 
 def reconcile(facts: DataFrame, kpis: DataFrame) -> DataFrame:
