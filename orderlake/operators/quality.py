@@ -159,7 +159,13 @@ def key_report(df: DataFrame, table_name: str, keys: Sequence[str], primary: boo
 
 
 def require_keys(df: DataFrame, table_name: str, keys: Sequence[str], primary: bool = True) -> None:
-    """Refuse a write whose key is broken (NULL or repeated for a primary key, repeated for UNIQUE)."""
-    if primary:
+    """Refuse a write whose key is broken (NULL or repeated for a primary key, repeated for UNIQUE).
+
+    One aggregation pass counts both violations; the samples for the error
+    message are only queried when a count is above zero.
+    """
+    report = key_report(df, table_name, keys, primary).first()
+    if report["null_keys"]:
         check_null_keys(df, table_name, keys)
-    check_duplicate_keys(df, table_name, keys, unique_only=not primary)
+    if report["duplicate_keys"]:
+        check_duplicate_keys(df, table_name, keys, unique_only=not primary)

@@ -30,6 +30,9 @@ def local_session(app: str = "orderlake", cores: int | str = "*", shuffle_partit
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     # One JVM lists a few thousand date folders faster than a listing job does.
     builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+    # Small local inputs still get several write tasks after AQE coalescing,
+    # so a table with hundreds of date folders is not written by one thread.
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8KB")
     builder = builder.config("spark.driver.memory", os.environ.get("ORDERLAKE_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

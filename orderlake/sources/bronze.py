@@ -120,16 +120,28 @@ def typed(orders: DataFrame) -> DataFrame:
     (1.005 gives 1.01), a plain decimal string counting as that number. A
     value that does not cast becomes NULL and the order's ``error`` is
     ``bad_value``, after ``missing_order_id`` and ``missing_dt``.
+
+    Each field is extracted once into its own column before the casts, so
+    the casts do not look the field up again.
     """
     o = F.col("order")
-    raw = {k: V.field(o, k) for k in TEXT_FIELDS + ["dt", "quantity", "total_amount"]}
+    keys = TEXT_FIELDS + ["dt", "quantity", "total_amount"]
+    extracted = orders.select("*", *[V.field(o, k).alias(f"_raw_{k}") for k in keys])
+    raw = {k: F.col(f"_raw_{k}") for k in keys}
     quantity = V.decimal(raw["quantity"], 0).try_cast("int")
     amount = V.decimal(raw["total_amount"], 2, precision=18)
     dt = V.iso_date(raw["dt"])
+    cast = extracted.select(
+        "*",
+        *[V.text(raw[k]).alias(f"_{k}") for k in TEXT_FIELDS],
+        dt.alias("_dt"),
+        quantity.alias("_quantity"),
+        amount.alias("_total_amount"),
+    )
     bad = (
-        V.failed(raw["dt"], dt)
-        | V.failed(raw["quantity"], quantity)
-        | V.failed(raw["total_amount"], amount)
+        V.failed(raw["dt"], F.col("_dt"))
+        | V.failed(raw["quantity"], F.col("_quantity"))
+        | V.failed(raw["total_amount"], F.col("_total_amount"))
     )
     for k in TEXT_FIELDS:
         bad = bad | V.text_failed(raw[k])
@@ -138,13 +150,9 @@ def typed(orders: DataFrame) -> DataFrame:
         .when(_missing(raw["dt"]), F.lit("missing_dt"))
         .when(bad, F.lit("bad_value"))
     )
-    return orders.select(
+    return cast.select(
         *[c for c in orders.columns if c != "order"],
-        *[V.text(raw[k]).alias(k) for k in ["order_id", "seller_id", "customer_id", "product_id"]],
-        dt.alias("dt"),
-        quantity.alias("quantity"),
-        amount.alias("total_amount"),
-        V.text(raw["status"]).alias("status"),
+        *[F.col(f"_{k}").alias(k) for k in schemas.FACT_COLUMNS],
         error.alias("error"),
     )
 
