@@ -82,11 +82,9 @@ def quarantine_reason(columns: Sequence[tuple[str, str]] = QUARANTINE_REASONS) -
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Delivered feed rows that cannot become facts or dimension rows, with the reason.
 
-    Empty or blank strings are values, not NULLs.
+    Empty or blank strings are values, not NULLs. Copies of a delivered
+    line are identical rows with the same reason, so the rows are filtered
+    before copies are collapsed and only the few bad rows are shuffled.
     """
-    return (
-        delivered(feed)
-        .withColumn("reason", quarantine_reason())
-        .where(F.col("reason").isNotNull())
-        .select("fetched_at", "line_no", "batch_date", "order_id", "dt", "reason")
-    )
+    bad = feed.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+    return delivered(bad).select("fetched_at", "line_no", "batch_date", "order_id", "dt", "reason")
