@@ -60,3 +60,21 @@ def envelopes(fetch: DataFrame, size: int = ENVELOPE_ORDERS) -> DataFrame:
         JSON_WITH_NULLS,
     )
     return grouped.select(F.col("batch_date").alias("dt"), "offset", body.alias("body"))
+
+
+def envelopes_from_payloads(rows: DataFrame, size: int = ENVELOPE_ORDERS) -> DataFrame:
+    """Envelopes ``(dt, offset, body)`` from ``(dt, seq, payload)`` rows of a fetched response.
+
+    Payloads are JSON object texts and are spliced into the body unchanged,
+    so the landed orders keep every key exactly as the source sent it.
+    """
+    chunked = rows.withColumn("offset", (F.floor(F.col("seq") / size) * size).cast("bigint"))
+    grouped = chunked.groupBy("dt", "offset").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "payload"))).alias("items")
+    )
+    body = F.concat(
+        F.lit('{"date": "'), F.date_format("dt", "yyyy-MM-dd"), F.lit('", "offset": '),
+        F.col("offset").cast("string"), F.lit(', "orders": ['),
+        F.array_join(F.transform("items", lambda item: item["payload"]), ", "), F.lit("]}"),
+    )
+    return grouped.select("dt", "offset", body.alias("body"))
