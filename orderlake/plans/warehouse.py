@@ -82,17 +82,21 @@ DIMENSIONS = (
 DIMENSION_BY_TABLE = {d.table: d for d in DIMENSIONS}
 
 
-def prepared_orders(docs: DataFrame) -> DataFrame:
-    """Unnested orders of the ``ok`` files with fact columns, ``error``, dimension attributes and JSON text."""
-    orders = bronze.unnested(docs)
+def prepared_orders(docs: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Unnested orders of the ``ok`` files with fact columns, ``error`` and dimension attributes.
+
+    ``files`` may pass the documents already classified (and materialised),
+    so their bodies are not parsed again. The ``order`` variant is kept, so
+    the JSON text is only produced for the few orders that are set aside.
+    """
+    orders = bronze.unnested_from(files if files is not None else bronze.classified(docs))
     o = F.col("order")
     attrs = [
         V.attribute_or_unknown(V.field(o, src)).alias(f"_{src}")
         for spec in DIMENSIONS
         for _, src in spec.attributes
     ]
-    with_attrs = orders.select("*", *attrs, F.to_json(o).alias("order_json"))
-    return bronze.typed(with_attrs)
+    return bronze.typed(orders.select("*", *attrs))
 
 
 def dimension_rows(orders: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -167,13 +171,14 @@ def load_tolerant(lake: Lake, docs: DataFrame) -> None:
     Quarantine tables are partitioned by path date and rewritten per date,
     so loading the same dates again leaves them unchanged.
     """
-    files = bronze.classified(docs).select(
+    classified = bronze.classified(docs).checkpoint()
+    files = classified.select(
         "path", F.col("status").alias("reason"), bronze.path_date(F.col("path")).alias("path_dt")
     )
     lake.replace_partitions(files.where(F.col("reason").isin(*bronze.INVALID)), BAD_FILES_TABLE, ["path_dt"])
-    orders = prepared_orders(docs).withColumn("_reason", order_reason()).checkpoint()
+    orders = prepared_orders(docs, classified).withColumn("_reason", order_reason()).checkpoint()
     bad = orders.where(F.col("_reason").isNotNull()).select(
-        "path", "position", "order_json", F.col("_reason").alias("reason"), "path_dt"
+        "path", "position", F.to_json("order").alias("order_json"), F.col("_reason").alias("reason"), "path_dt"
     )
     lake.replace_partitions(bad, BAD_ORDERS_TABLE, ["path_dt"])
     kept = orders.where(F.col("_reason").isNull())
@@ -230,12 +235,15 @@ def bronze_read(spark: SparkSession, tables: str) -> DataFrame:
 
 def bronze_date_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Loadable bronze files whose envelope date differs from their date folder."""
-    docs = bronze.classified(sources.bronze_docs(spark, tables)).where(F.col("status").isin(bronze.OK, bronze.EMPTY))
-    rows = docs.select(
+    files = bronze.classified(sources.bronze_docs(spark, tables))
+    # One row per file, materialised so that the filters below do not re-parse the bodies.
+    rows = files.select(
         "path",
+        "status",
         bronze.path_date(F.col("path")).alias("path_dt"),
         V.text(V.field(F.col("v"), "date")).alias("envelope_date"),
-    )
+    ).checkpoint()
+    rows = rows.where(F.col("status").isin(bronze.OK, bronze.EMPTY)).drop("status")
     return rows.where(
         F.col("envelope_date").isNull() | (F.col("envelope_date") != F.date_format("path_dt", "yyyy-MM-dd"))
         | F.col("path_dt").isNull()
@@ -247,6 +255,7 @@ def orders_typed(spark: SparkSession, tables: str) -> DataFrame:
     return bronze.typed(bronze.unnested(sources.bronze_docs(spark, tables))).select(*bronze.typed_columns())
 
 
+
 def fact_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Loadable bronze orders upserted into an empty fact table."""
     lake = Lake(spark, scratch_lake(spark, "fact-upsert"))

@@ -26,9 +26,22 @@ def path_date(path: Column) -> Column:
     return F.regexp_extract(path, PATH_DATE, 1).try_cast("date")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores over all of them.
+
+    Parsing JSON is the CPU-heavy step of every bronze job. A large input
+    already has many partitions and is left as it is; a small one (a single
+    file or row group) would otherwise be parsed by one task.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores)
+
+
 def parsed(docs: DataFrame) -> DataFrame:
     """Add ``v``: the body parsed to a variant (NULL when it is not JSON)."""
-    return docs.withColumn("v", F.try_parse_json("body"))
+    return spread(docs).withColumn("v", F.try_parse_json("body"))
 
 
 def _orders_array(v: Column) -> Column:
@@ -36,25 +49,28 @@ def _orders_array(v: Column) -> Column:
 
 
 def classified(docs: DataFrame) -> DataFrame:
-    """Add ``status`` and ``n_orders`` to parsed documents.
+    """Add ``status``, ``n_orders`` and ``_orders`` (the orders array) to parsed documents.
 
     ``not_object`` for bad JSON or a non-object top level; ``not_list`` when
     ``orders`` is present but not an array (JSON null included); ``empty``
-    when it is absent or an empty array; otherwise ``ok``.
+    when it is absent or an empty array; otherwise ``ok``. The array is
+    extracted once and reused by the status and by :func:`unnested`.
     """
     v = F.col("v")
     # A valid JSON text is an object exactly when its first non-blank character is '{'.
     is_object = v.isNotNull() & F.col("body").rlike(JSON_OBJECT_START)
+    with_array = parsed(docs).withColumn("_orders", _orders_array(v))
     orders_raw = V.field(v, "orders")
-    arr = _orders_array(v)
+    arr = F.col("_orders")
     status = (
         F.when(~is_object, F.lit(NOT_OBJECT))
         .when(orders_raw.isNotNull() & arr.isNull(), F.lit(NOT_LIST))
         .when(orders_raw.isNull() | (F.size(arr) == 0), F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    n_orders = F.when(status == OK, F.size(arr)).when(status == EMPTY, F.lit(0))
-    return parsed(docs).withColumn("status", status).withColumn("n_orders", n_orders.cast("int"))
+    with_status = with_array.withColumn("status", status)
+    n_orders = F.when(F.col("status") == OK, F.size(arr)).when(F.col("status") == EMPTY, F.lit(0))
+    return with_status.withColumn("n_orders", n_orders.cast("int"))
 
 
 def validate(docs: DataFrame) -> DataFrame:
@@ -68,7 +84,8 @@ class BronzeError(ValueError):
 
 def require_valid(docs: DataFrame) -> None:
     """Raise when any file is invalid (naming up to five), or when there is no file at all."""
-    report = classified(docs)
+    # Materialised so that the status filter does not re-parse each body per branch.
+    report = classified(docs).select("path", "status").checkpoint()
     bad = report.where(F.col("status").isin(*INVALID)).select("path", "status").orderBy("path").limit(5).collect()
     if bad:
         shown = ", ".join(f"{r['path']} ({r['status']})" for r in bad)
@@ -84,13 +101,24 @@ def unnested(docs: DataFrame) -> DataFrame:
     ``position`` (0-based index in the array) and ``order`` (the element as a
     variant). Files of other statuses give no rows.
     """
-    ok = classified(docs).where(F.col("status") == OK)
-    return ok.select(
+    return unnested_from(classified(docs))
+
+
+def unnested_from(files: DataFrame) -> DataFrame:
+    """:func:`unnested` over already classified documents.
+
+    Only ``ok`` files have their array exploded; the others explode a NULL
+    array and give no rows. There is deliberately no filter on the status: the
+    optimizer would push it below the parse and evaluate the parse once per
+    branch of the status test.
+    """
+    ok_orders = F.when(F.col("status") == OK, F.col("_orders"))
+    return files.select(
         "path",
         path_date(F.col("path")).alias("path_dt"),
         "landed_at",
         F.coalesce(F.try_variant_get(F.col("v"), "$.offset", "bigint"), F.lit(0)).alias("offset"),
-        F.posexplode(_orders_array(F.col("v"))).alias("position", "order"),
+        F.posexplode(ok_orders).alias("position", "order"),
     )
 
 
@@ -151,7 +179,7 @@ def typed(orders: DataFrame) -> DataFrame:
         .when(bad, F.lit("bad_value"))
     )
     return cast.select(
-        *[c for c in orders.columns if c != "order"],
+        *orders.columns,
         *[F.col(f"_{k}").alias(k) for k in schemas.FACT_COLUMNS],
         error.alias("error"),
     )

@@ -55,13 +55,14 @@ class BronzeStream:
 
     def process(self, docs: DataFrame, epoch_id: int) -> None:
         lake = self.lake
-        files = bronze.classified(docs).select(
+        classified = bronze.classified(docs).checkpoint()
+        files = classified.select(
             "path", F.col("status").alias("reason"), bronze.path_date(F.col("path")).alias("path_dt")
         )
         lake.replace_slice(files.where(F.col("reason").isin(*bronze.INVALID)), wh.BAD_FILES_TABLE, {"epoch": epoch_id})
-        orders = wh.prepared_orders(docs).withColumn("_reason", wh.order_reason()).checkpoint()
+        orders = wh.prepared_orders(docs, classified).withColumn("_reason", wh.order_reason()).checkpoint()
         bad = orders.where(F.col("_reason").isNotNull()).select(
-            "path", "position", "order_json", F.col("_reason").alias("reason"), "path_dt"
+            "path", "position", F.to_json("order").alias("order_json"), F.col("_reason").alias("reason"), "path_dt"
         )
         lake.replace_slice(bad, wh.BAD_ORDERS_TABLE, {"epoch": epoch_id})
         kept = orders.where(F.col("_reason").isNull())
