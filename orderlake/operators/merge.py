@@ -25,12 +25,27 @@ def _arrival(order_by: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
 
 
+def clustered_if_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than there are cores.
+
+    The keyed aggregation that follows then reuses this partitioning, so the
+    sort-based merge runs on every core instead of on the few tasks a small
+    input is read with. A large input keeps its partial aggregation before
+    the shuffle, which collapses repeated deliveries map-side.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(*keys)
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], values: Sequence[str]
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is last in ``order_by``."""
     won = F.max_by(F.struct(*values), _arrival(order_by))
-    return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
+    grouped = clustered_if_small(df, keys).groupBy(*keys).agg(won.alias("_won"))
+    return grouped.select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 
 def earliest_per_key(
@@ -38,7 +53,8 @@ def earliest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is first in ``order_by``."""
     won = F.min_by(F.struct(*values), _arrival(order_by))
-    return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
+    grouped = clustered_if_small(df, keys).groupBy(*keys).agg(won.alias("_won"))
+    return grouped.select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 
 def delivered(feed: DataFrame) -> DataFrame:
