@@ -30,8 +30,10 @@ def clustered_if_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The keyed aggregation that follows then reuses this partitioning, so the
     sort-based merge runs on every core instead of on the few tasks a small
-    input is read with. A large input keeps its partial aggregation before
-    the shuffle, which collapses repeated deliveries map-side.
+    input is read with. Only for keys with many distinct values (order keys):
+    a large input, or a low-cardinality key, keeps its partial aggregation
+    before the shuffle, which collapses repeated deliveries and hot keys
+    map-side.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -44,8 +46,7 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is last in ``order_by``."""
     won = F.max_by(F.struct(*values), _arrival(order_by))
-    grouped = clustered_if_small(df, keys).groupBy(*keys).agg(won.alias("_won"))
-    return grouped.select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
+    return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 
 def earliest_per_key(
@@ -53,8 +54,7 @@ def earliest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is first in ``order_by``."""
     won = F.min_by(F.struct(*values), _arrival(order_by))
-    grouped = clustered_if_small(df, keys).groupBy(*keys).agg(won.alias("_won"))
-    return grouped.select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
+    return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 
 def delivered(feed: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def facts_from_feed(feed: DataFrame, order_by: Sequence[str | Column] = FEED_ARR
     not facts (see :func:`feed_quarantine`). An order re-sent under another
     ``dt`` is another fact; nothing is deleted and ``status`` is not filtered.
     """
-    winners = latest_per_key(fact_rows(feed), schemas.FACT_KEY, order_by, schemas.FACT_VALUES)
+    rows = clustered_if_small(fact_rows(feed), schemas.FACT_KEY)
+    winners = latest_per_key(rows, schemas.FACT_KEY, order_by, schemas.FACT_VALUES)
     return winners.select(*schemas.FACT_COLUMNS)
 
 
