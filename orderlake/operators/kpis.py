@@ -76,16 +76,3 @@ def kpis_backfill(revenue_daily: DataFrame, rows: int = ROLLING_ROWS, ratio: Dec
         avg_from_parts().alias("avg_7d"),
         flag_from_parts(ratio).alias("drop_flag"),
     )
-
-
-def refresh_rolling_avg(kpi: DataFrame, flag_dates: Column | None = None, rows: int = ROLLING_ROWS,
-                        ratio: Decimal = FLAG_RATIO) -> DataFrame:
-    """Recompute ``avg_7d`` of every stored row; recompute ``drop_flag`` only where ``flag_dates`` holds.
-
-    Flags elsewhere keep their stored value, as a daily run leaves them.
-    """
-    parts = with_rolling_avg(kpi, rows)
-    flag = flag_from_parts(ratio)
-    if flag_dates is not None:
-        flag = F.when(flag_dates, flag).otherwise(F.col("drop_flag"))
-    return parts.select("seller_id", "dt", "revenue", avg_from_parts().alias("avg_7d"), flag.alias("drop_flag"))

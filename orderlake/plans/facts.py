@@ -55,13 +55,25 @@ def write_facts(lake: Lake, merged: DataFrame, table: str = FACT_TABLE) -> None:
     lake.replace_partitions(staged, table, ["dt"])
 
 
+def merge_quarantine(lake: Lake, rows: DataFrame) -> None:
+    """Add quarantined feed rows, keyed by delivery position; reloading a batch changes nothing.
+
+    The table is partitioned by batch date and only the batch dates of the
+    new rows are rewritten.
+    """
+    stored = lake.read(QUARANTINE_TABLE, QUARANTINE)
+    touched = stored.join(rows.select("batch_date").distinct(), "batch_date", "left_semi")
+    merged = merge.delivered(touched.unionByName(rows.select(*QUARANTINE.fieldNames())))
+    lake.replace_partitions(merged.checkpoint(), QUARANTINE_TABLE, ["batch_date"])
+
+
 def load_feed(lake: Lake, feed: DataFrame, order_by: Sequence[str | Column] = merge.FEED_ARRIVAL) -> None:
     """Merge a delivered feed batch into the lake's fact table.
 
-    Rows with a NULL key go to the quarantine table (appended, so reloads of
-    other batches keep their entries); the rest merge on ``(order_id, dt)``.
+    Rows with a NULL key go to the quarantine table; the rest merge on
+    ``(order_id, dt)``. Loading the same batch again changes neither table.
     """
-    lake.append(merge.feed_quarantine(feed), QUARANTINE_TABLE)
+    merge_quarantine(lake, merge.feed_quarantine(feed))
     batch = merge.facts_from_feed(feed, order_by)
     stored = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
     write_facts(lake, merge_facts(stored, batch))
@@ -98,9 +110,9 @@ def day_slice_query(spark: SparkSession, tables: str, ds: dt_.date = dt_.date(20
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Feed rows that cannot load, written to a quarantine table and read back."""
+    """Feed rows that cannot load, written to the quarantine table and read back."""
     lake = Lake(spark, scratch_lake(spark, "quarantine"))
-    lake.overwrite(merge.feed_quarantine(sources.order_feed(spark, tables)), QUARANTINE_TABLE)
+    merge_quarantine(lake, merge.feed_quarantine(sources.order_feed(spark, tables)))
     return lake.read(QUARANTINE_TABLE, QUARANTINE)
 
 

@@ -193,3 +193,17 @@ def test_euro_labels(spark, value, label):
 def test_euro_label_of_a_double_mean(spark):
     df = spark.createDataFrame([(2.5,), (3.5,), (1234.5,)], "v double")
     assert [r.l for r in df.select(euro_label(F.col("v")).alias("l")).collect()] == ["2 €", "4 €", "1 234 €"]
+
+
+def test_reloading_a_feed_batch_changes_nothing(spark, small_tables, lake_root):
+    from orderlake.plans import facts as fact_jobs
+
+    feed = spark.read.schema(schemas.ORDER_FEED).parquet(f"{small_tables}/order_feed.parquet")
+    lake = Lake(spark, lake_root)
+    fact_jobs.load_feed(lake, feed)
+    first = (sorted(lake.read("fact_orders", schemas.FACT_ORDERS).collect()),
+             sorted(lake.read("feed_quarantine", fact_jobs.QUARANTINE).collect()))
+    fact_jobs.load_feed(lake, feed.unionByName(feed.limit(50)))
+    again = (sorted(lake.read("fact_orders", schemas.FACT_ORDERS).collect()),
+             sorted(lake.read("feed_quarantine", fact_jobs.QUARANTINE).collect()))
+    assert again == first
