@@ -1,15 +1,10 @@
-"""Dimension tables: the calendar, and first-arrival-wins seller, customer and product rows."""
+"""Dimension helpers: the calendar dimension and insert-only loads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake import schemas
-from orderlake.operators import merge
-
 
 def dim_date(facts: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last fact date, gaps included.
@@ -27,30 +22,6 @@ def dim_date(facts: DataFrame) -> DataFrame:
     )
 
 
-def first_arrival_dimension(
-    orders: DataFrame,
-    key: str,
-    attributes: Sequence[tuple[str, Column]],
-    order_by: Sequence[str | Column],
-    constants: Sequence[tuple[str, Column]] = (),
-) -> DataFrame:
-    """One row per non-NULL ``key``: the attributes of its first order in ``order_by`` order."""
-    prepared = orders.where(F.col(key).isNotNull()).select(
-        key, *[c if isinstance(c, Column) else F.col(c) for c in order_by], *[expr.alias(name) for name, expr in attributes]
-    )
-    names = [name for name, _ in attributes]
-    order_cols = [c if isinstance(c, str) else c for c in order_by]
-    won = merge.earliest_per_key(prepared, [key], order_cols, names)
-    return won.select(key, *names, *[expr.alias(name) for name, expr in constants])
-
-
 def insert_unseen(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Candidate rows whose key is not stored yet: a stored row is never updated."""
     return candidates.join(stored.select(key), key, "left_anti")
-
-
-DIM_SCHEMAS = {
-    "dim_seller": schemas.DIM_SELLER,
-    "dim_customer": schemas.DIM_CUSTOMER,
-    "dim_product": schemas.DIM_PRODUCT,
-}

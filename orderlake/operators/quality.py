@@ -85,9 +85,6 @@ def check_schema(spark: SparkSession, df: DataFrame, table_name: str, expected:
         raise DataQualityError(f"schema check failed on {table_name}: missing columns {missing}")
 
 
-GATE_CHECKS = ("null_keys", "duplicate_keys", "schema")
-
-
 def gate_report(
     spark: SparkSession,
     df: DataFrame,

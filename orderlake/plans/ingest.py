@@ -17,7 +17,6 @@ from orderlake import schemas
 from orderlake.operators import envelopes
 from orderlake.plans.lake import DYNAMIC, Lake, rebalanced
 from orderlake.session import scratch_lake
-from orderlake.sources import bronze
 from orderlake.sources import tables as sources
 
 BRONZE_ZONE = "bronze/orders"
@@ -57,12 +56,6 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.col("dt").cast("date").alias("dt"), offset.alias("offset"), F.col("value").alias("body"))
 
 
-def raw_from_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows replayed from landed envelopes: each order's JSON with the envelope's date folder."""
-    orders = bronze.read_orders(read_landed(spark, root))
-    return orders.select(F.col("order_json").alias("payload"), F.col("path_dt").alias("dt"))
-
-
 def ingest_daily(lake: Lake, feed: DataFrame, ds: dt_.date) -> None:
     """Land the latest fetch of ``ds`` under ``dt=ds`` and replace ``ds`` in the raw table.
 

@@ -5,7 +5,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.plans import warehouse as wh
@@ -147,6 +146,8 @@ def test_backfill_resumes_after_a_stop(spark, data_root, tmp_path):
         a = sorted(whole.read(table, schema).collect())
         b = sorted(paused.read(table, schema).collect())
         assert a == b, table
+    bad_files = {r.reason for r in paused.read(wh.BAD_FILES_TABLE, wh.BAD_FILES).collect()}
+    assert bad_files <= {"not_object", "not_list"}
     bad = paused.read(wh.BAD_ORDERS_TABLE, wh.BAD_ORDERS).select("reason").distinct().collect()
     assert {r.reason for r in bad} <= {"missing_order_id", "missing_dt", "bad_value",
                                        "null_seller_id", "null_customer_id", "null_product_id"}
