@@ -36,15 +36,25 @@ QUARANTINE = schemas.T.StructType(
 )
 
 
+def batch_dates(batch: DataFrame) -> list[dt_.date]:
+    """The distinct dates of a batch; bounded by the calendar, so safe to bring to the driver."""
+    return [r[0] for r in batch.select("dt").distinct().collect()]
+
+
+def stored_of_dates(lake: Lake, table: str, schema, dates: list[dt_.date]) -> DataFrame:
+    """Stored rows of ``dates`` only: a partition filter, so no other date folder is read."""
+    return lake.read(table, schema).where(F.col("dt").isin(dates))
+
+
 def merge_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of the dates ``batch`` touches after upserting it into ``stored``.
 
-    ``batch`` holds one row per key and arrived after everything stored, so
-    its rows replace stored rows with the same key; stored rows of the same
-    dates with other keys stay. Dates the batch does not touch are not read.
+    ``stored`` holds the stored facts of those dates; ``batch`` holds one row
+    per key and arrived after everything stored, so its rows replace stored
+    rows with the same key, and stored rows of the same dates with other keys
+    stay.
     """
-    touched = stored.join(batch.select("dt").distinct(), "dt", "left_semi")
-    kept = touched.join(batch.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
+    kept = stored.join(batch.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
     return kept.select(*schemas.FACT_COLUMNS).unionByName(batch.select(*schemas.FACT_COLUMNS))
 
 
@@ -55,14 +65,26 @@ def write_facts(lake: Lake, merged: DataFrame, table: str = FACT_TABLE) -> None:
     lake.replace_partitions(staged, table, ["dt"])
 
 
+def upsert_batch(lake: Lake, batch: DataFrame, table: str = FACT_TABLE) -> None:
+    """Upsert a batch of facts (one row per key, newer than the stored ones).
+
+    The batch is materialised once; its dates select the stored partitions
+    to merge with, and only those dates are rewritten.
+    """
+    batch = batch.checkpoint()
+    stored = stored_of_dates(lake, table, schemas.FACT_ORDERS, batch_dates(batch))
+    write_facts(lake, merge_facts(stored, batch), table)
+
+
 def merge_quarantine(lake: Lake, rows: DataFrame) -> None:
     """Add quarantined feed rows, keyed by delivery position; reloading a batch changes nothing.
 
     The table is partitioned by batch date and only the batch dates of the
     new rows are rewritten.
     """
-    stored = lake.read(QUARANTINE_TABLE, QUARANTINE)
-    touched = stored.join(rows.select("batch_date").distinct(), "batch_date", "left_semi")
+    rows = rows.checkpoint()
+    days = [r[0] for r in rows.select("batch_date").distinct().collect()]
+    touched = lake.read(QUARANTINE_TABLE, QUARANTINE).where(F.col("batch_date").isin(days))
     merged = merge.delivered(touched.unionByName(rows.select(*QUARANTINE.fieldNames())))
     lake.replace_partitions(merged.checkpoint(), QUARANTINE_TABLE, ["batch_date"])
 
@@ -74,9 +96,7 @@ def load_feed(lake: Lake, feed: DataFrame, order_by: Sequence[str | Column] = me
     ``(order_id, dt)``. Loading the same batch again changes neither table.
     """
     merge_quarantine(lake, merge.feed_quarantine(feed))
-    batch = merge.facts_from_feed(feed, order_by)
-    stored = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
-    write_facts(lake, merge_facts(stored, batch))
+    upsert_batch(lake, merge.facts_from_feed(feed, order_by))
 
 
 def day_slice(facts: DataFrame, ds: dt_.date, days_before: int = 7) -> DataFrame:

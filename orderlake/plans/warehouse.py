@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from orderlake import schemas
 from orderlake.functions import variants as V
 from orderlake.operators import dimensions, merge, quality
-from orderlake.plans.facts import FACT_TABLE, merge_facts, write_facts
+from orderlake.plans.facts import FACT_TABLE, upsert_batch
 from orderlake.plans.lake import Lake
 from orderlake.session import scratch_lake
 from orderlake.sources import bronze
@@ -120,9 +120,7 @@ def load_dimensions(lake: Lake, orders: DataFrame) -> None:
 
 def upsert_facts(lake: Lake, typed_orders: DataFrame) -> None:
     """Upsert loadable typed orders: per ``(order_id, dt)`` the last arrival wins every column."""
-    batch = merge.latest_per_key(typed_orders, schemas.FACT_KEY, bronze.ARRIVAL, schemas.FACT_VALUES)
-    stored = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
-    write_facts(lake, merge_facts(stored, batch))
+    upsert_batch(lake, merge.latest_per_key(typed_orders, schemas.FACT_KEY, bronze.ARRIVAL, schemas.FACT_VALUES))
 
 
 def _missing_dimension_key() -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from orderlake import schemas
 from orderlake.operators import merge, quality
 from orderlake.plans import warehouse as wh
+from orderlake.plans.facts import batch_dates, stored_of_dates
 from orderlake.plans.lake import Lake
 from orderlake.session import scratch_lake
 from orderlake.sources import bronze
@@ -79,8 +80,9 @@ class BronzeStream:
         )
         first = merge.earliest_per_key(candidates, [spec.key], ARRIVAL, names + ARRIVAL)
         new = first.select(spec.key, *names, *spec.constant_columns(), *ARRIVAL, _bucket(spec.key).alias("bucket"))
-        stored = lake.read(spec.table, stored_schema)
-        touched = stored.join(new.select("bucket").distinct(), "bucket", "left_semi")
+        new = new.checkpoint()
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        touched = lake.read(spec.table, stored_schema).where(F.col("bucket").isin(buckets))
         merged = merge.earliest_per_key(
             touched.unionByName(new.select(*stored_schema.fieldNames())),
             [spec.key],
@@ -93,9 +95,8 @@ class BronzeStream:
 
     def _merge_facts(self, orders: DataFrame) -> None:
         lake = self.lake
-        new = merge.latest_per_key(orders, schemas.FACT_KEY, ARRIVAL, schemas.FACT_VALUES + ARRIVAL)
-        stored = lake.read(FACTS, STORED_FACTS)
-        touched = stored.join(new.select("dt").distinct(), "dt", "left_semi")
+        new = merge.latest_per_key(orders, schemas.FACT_KEY, ARRIVAL, schemas.FACT_VALUES + ARRIVAL).checkpoint()
+        touched = stored_of_dates(lake, FACTS, STORED_FACTS, batch_dates(new))
         merged = merge.latest_per_key(
             touched.unionByName(new.select(*STORED_FACTS.fieldNames())),
             schemas.FACT_KEY,

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from orderlake import schemas
 from orderlake.operators import anomalies as anomaly_ops
 from orderlake.operators import merge, quality
+from orderlake.plans.facts import batch_dates, stored_of_dates
 from orderlake.plans.lake import Lake
 from orderlake.session import scratch_lake
 from orderlake.sources import tables as sources
@@ -86,9 +87,8 @@ class FeedStream:
 
         new = merge.latest_per_key(
             merge.fact_rows(rows), schemas.FACT_KEY, ARRIVAL, schemas.FACT_VALUES + ARRIVAL
-        )
-        stored = lake.read(FACTS, STORED_FACTS)
-        touched = stored.join(new.select("dt").distinct(), "dt", "left_semi")
+        ).checkpoint()
+        touched = stored_of_dates(lake, FACTS, STORED_FACTS, batch_dates(new))
         merged = merge.latest_per_key(
             touched.unionByName(new.select(*STORED_FACTS.fieldNames())),
             schemas.FACT_KEY,
@@ -114,9 +114,7 @@ class FeedStream:
 
     def _apply_revenue(self, delta: DataFrame) -> None:
         lake = self.lake
-        stored = lake.read(REVENUE, REVENUE_STATE)
-        days = delta.select("dt").distinct()
-        state = stored.join(days, "dt", "left_semi").select(*REVENUE_STATE.fieldNames())
+        state = stored_of_dates(lake, REVENUE, REVENUE_STATE, batch_dates(delta)).select(*REVENUE_STATE.fieldNames())
         summed = (
             state.unionByName(delta.select(*REVENUE_STATE.fieldNames()))
             .groupBy("seller_id", "dt")
@@ -152,14 +150,18 @@ class FeedStream:
             .join(affected.select("seller_id").distinct(), "seller_id", "left_semi")
         )
         drops = anomaly_ops.revenue_drops(revenue).join(affected, ["seller_id", "dt"], "left_semi")
-        stored = lake.read(ANOMALIES, schemas.ANOMALIES).where(F.col("metric") == anomaly_ops.METRIC)
-        dates = affected.select("dt").distinct()
+        dates = [r[0] for r in affected.select("dt").distinct().collect()]
+        stored = (
+            lake.read(ANOMALIES, schemas.ANOMALIES)
+            .where((F.col("metric") == anomaly_ops.METRIC) & F.col("dt").isin(dates))
+            .checkpoint()
+        )
         untouched = stored.join(affected, ["seller_id", "dt"], "left_anti")
-        rewritten = untouched.join(dates, "dt", "left_semi").select(*schemas.ANOMALIES.fieldNames()).unionByName(
+        rewritten = untouched.select(*schemas.ANOMALIES.fieldNames()).unionByName(
             drops.select(*schemas.ANOMALIES.fieldNames())
         )
         staged = rewritten.drop("metric").checkpoint()
-        had_rows = {r["dt"] for r in stored.join(dates, "dt", "left_semi").select("dt").distinct().collect()}
+        had_rows = {r["dt"] for r in stored.select("dt").distinct().collect()}
         lake.replace_partitions(staged, f"{ANOMALIES}/metric={anomaly_ops.METRIC}", ["dt"])
         filled = {r["dt"] for r in staged.select("dt").distinct().collect()}
         empty = DROPS.fieldNames()

@@ -66,3 +66,17 @@ def test_detector_disagreement_shuffles_once_for_both_windows(spark, small_table
 def test_product_revenue_aggregates_before_joining(spark, small_tables):
     plan = _plan(reports.product_revenue(spark, small_tables))
     assert "partial_sum" in plan
+
+
+def test_fact_merge_reads_only_touched_date_folders(spark, small_tables, lake_root):
+    import datetime as dt
+
+    from orderlake import schemas
+    from orderlake.plans.lake import Lake
+
+    lake = Lake(spark, lake_root)
+    facts.load_feed(lake, facts.sources.order_feed(spark, small_tables))
+    stored = facts.stored_of_dates(lake, facts.FACT_TABLE, schemas.FACT_ORDERS, [dt.date(2026, 6, 1)])
+    plan = _plan(stored)
+    assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan
+    assert stored.inputFiles() and all("dt=2026-06-01" in f for f in stored.inputFiles())
