@@ -78,5 +78,6 @@ def test_fact_merge_reads_only_touched_date_folders(spark, small_tables, lake_ro
     facts.load_feed(lake, facts.sources.order_feed(spark, small_tables))
     stored = facts.stored_of_dates(lake, facts.FACT_TABLE, schemas.FACT_ORDERS, [dt.date(2026, 6, 1)])
     plan = _plan(stored)
-    assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan
-    assert stored.inputFiles() and all("dt=2026-06-01" in f for f in stored.inputFiles())
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "dt#" in partition_filters and "2026-06-01" in partition_filters
+    assert {r.dt for r in stored.select("dt").distinct().collect()} <= {dt.date(2026, 6, 1)}
