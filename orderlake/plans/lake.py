@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from orderlake.session import checkpoint_dir
+
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -48,6 +50,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Jobs cut lineage with checkpoints; without a session setting they go beside the tables.
+        checkpoint_dir(spark, fallback=f"{self.root}/_checkpoints")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"

@@ -28,7 +28,7 @@ from orderlake.functions import variants as V
 from orderlake.operators import dimensions, merge, quality
 from orderlake.plans.facts import FACT_TABLE, upsert_batch
 from orderlake.plans.lake import Lake
-from orderlake.session import scratch_lake
+from orderlake.session import checkpoint_dir, scratch_lake
 from orderlake.sources import bronze
 from orderlake.sources import tables as sources
 
@@ -233,6 +233,7 @@ def bronze_read(spark: SparkSession, tables: str) -> DataFrame:
 
 def bronze_date_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Loadable bronze files whose envelope date differs from their date folder."""
+    checkpoint_dir(spark)
     files = bronze.classified(sources.bronze_docs(spark, tables))
     # One row per file, materialised so that the filters below do not re-parse the bodies.
     rows = files.select(

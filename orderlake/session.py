@@ -39,16 +39,17 @@ def local_session(app: str = "orderlake", cores: int | str = "*", shuffle_partit
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names it in ``spark.checkpoint.dir``; only when the session has
-    none (a bare local run) is a fresh local folder taken and registered.
+    none is one set: ``fallback`` when given (a folder on the same shared
+    storage as the tables), else a fresh local folder for a bare local run.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or fallback
     if not configured:
         configured = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
