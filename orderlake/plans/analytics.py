@@ -71,26 +71,26 @@ def run_kpis_daily(lake: Lake, facts: DataFrame, ds: dt_.date) -> None:
             )
         )
     )
-    refreshed = kpi_ops.with_rolling_avg(table).select(
-        "seller_id",
-        "dt",
-        "revenue",
-        kpi_ops.avg_from_parts().alias("avg_7d"),
-        F.when(F.col("dt") == F.lit(ds), kpi_ops.flag_from_parts()).otherwise(F.col("drop_flag")).alias("drop_flag"),
-        "_old_avg",
+    refreshed = (
+        kpi_ops.with_rolling_avg(table)
+        .select(
+            "seller_id",
+            "dt",
+            "revenue",
+            kpi_ops.avg_from_parts().alias("avg_7d"),
+            F.when(F.col("dt") == F.lit(ds), kpi_ops.flag_from_parts()).otherwise(F.col("drop_flag")).alias("drop_flag"),
+            "_old_avg",
+        )
+        .checkpoint()
     )
     changed = refreshed.where((F.col("dt") != F.lit(ds)) & ~F.col("avg_7d").eqNullSafe(F.col("_old_avg")))
-    changed_dates = changed.select("dt").distinct()
-    rewrite = (
-        refreshed.where(F.col("dt") != F.lit(ds)).join(changed_dates, "dt", "left_semi").drop("_old_avg")
-    ).select(*schemas.SELLER_REVENUE_DAILY.fieldNames())
-    today = refreshed.where(F.col("dt") == F.lit(ds)).select("seller_id", "revenue", "avg_7d", "drop_flag")
-
-    staged_today = today.checkpoint()
-    staged_rest = rewrite.checkpoint()
-    quality.require_keys(staged_today.withColumn("dt", F.lit(ds)), KPI_TABLE, KPI_KEY, primary=False)
-    lake.replace_slice(staged_today, KPI_TABLE, {"dt": ds})
-    lake.replace_partitions(staged_rest, KPI_TABLE, ["dt"])
+    changed_dates = [r[0] for r in changed.select("dt").distinct().collect()]  # bounded by the calendar
+    today = refreshed.where(F.col("dt") == F.lit(ds))
+    quality.require_keys(today, KPI_TABLE, KPI_KEY, primary=False)
+    lake.replace_slice(today.select("seller_id", "revenue", "avg_7d", "drop_flag"), KPI_TABLE, {"dt": ds})
+    if changed_dates:
+        rest = refreshed.where(F.col("dt").isin(changed_dates))
+        lake.replace_partitions(rest.select(*schemas.SELLER_REVENUE_DAILY.fieldNames()), KPI_TABLE, ["dt"])
 
 
 # -------------------------------------------------------------- anomaly jobs

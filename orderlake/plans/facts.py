@@ -9,11 +9,11 @@ are rewritten. Rows that cannot become facts go to a quarantine table.
 from __future__ import annotations
 
 import datetime as dt_
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.operators import merge, quality
@@ -24,14 +24,14 @@ from orderlake.sources import tables as sources
 FACT_TABLE = "fact_orders"
 QUARANTINE_TABLE = "feed_quarantine"
 
-QUARANTINE = schemas.T.StructType(
+QUARANTINE = T.StructType(
     [
-        schemas.T.StructField("fetched_at", schemas.T.TimestampType()),
-        schemas.T.StructField("line_no", schemas.T.IntegerType()),
-        schemas.T.StructField("batch_date", schemas.T.DateType()),
-        schemas.T.StructField("order_id", schemas.T.StringType()),
-        schemas.T.StructField("dt", schemas.T.DateType()),
-        schemas.T.StructField("reason", schemas.T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("batch_date", T.DateType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("dt", T.DateType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
@@ -41,7 +41,7 @@ def batch_dates(batch: DataFrame) -> list[dt_.date]:
     return [r[0] for r in batch.select("dt").distinct().collect()]
 
 
-def stored_of_dates(lake: Lake, table: str, schema, dates: list[dt_.date]) -> DataFrame:
+def stored_of_dates(lake: Lake, table: str, schema: T.StructType, dates: list[dt_.date]) -> DataFrame:
     """Stored rows of ``dates`` only: a partition filter, so no other date folder is read."""
     return lake.read(table, schema).where(F.col("dt").isin(dates))
 
