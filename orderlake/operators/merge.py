@@ -33,7 +33,8 @@ def clustered_if_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     input is read with. Only for keys with many distinct values (order keys):
     a large input, or a low-cardinality key, keeps its partial aggregation
     before the shuffle, which collapses repeated deliveries and hot keys
-    map-side.
+    map-side. ``df`` should be a scan or narrow transforms of one, whose
+    partition count is known without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

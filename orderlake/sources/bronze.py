@@ -31,7 +31,9 @@ def spread(docs: DataFrame) -> DataFrame:
 
     Parsing JSON is the CPU-heavy step of every bronze job. A large input
     already has many partitions and is left as it is; a small one (a single
-    file or row group) would otherwise be parsed by one task.
+    file or row group) would otherwise be parsed by one task. ``docs`` is a
+    scan (or a micro-batch of one), so its partition count is known without
+    running anything.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() >= cores:
