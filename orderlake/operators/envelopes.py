@@ -17,12 +17,14 @@ JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 def latest_fetches(feed: DataFrame) -> DataFrame:
     """Delivered rows of the latest fetch of every batch date (a later run replaces the day).
 
-    The latest ``fetched_at`` per date is a small aggregate (one row per
-    date), joined back as a semi-join instead of a window over a whole day.
+    The latest ``fetched_at`` per date is an aggregate with one row per
+    calendar date, so its size is bounded by the calendar; it is broadcast
+    into a semi-join, and no task has to hold a whole day or a whole fetch
+    (one fetch may carry a large share of all rows).
     """
     rows = merge.delivered(feed)
-    latest = rows.groupBy("batch_date").agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(latest, ["batch_date", "fetched_at"], "left_semi")
+    latest = feed.groupBy("batch_date").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(F.broadcast(latest), ["batch_date", "fetched_at"], "left_semi")
 
 
 def order_object() -> Column:

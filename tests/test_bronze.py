@@ -151,3 +151,24 @@ def test_backfill_resumes_after_a_stop(spark, data_root, tmp_path):
     bad = paused.read(wh.BAD_ORDERS_TABLE, wh.BAD_ORDERS).select("reason").distinct().collect()
     assert {r.reason for r in bad} <= {"missing_order_id", "missing_dt", "bad_value",
                                        "null_seller_id", "null_customer_id", "null_product_id"}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_read_orders_matches_duckdb_as_parsed_json(spark, data_root, table_set):
+    import os
+
+    from tests.compare import duck
+
+    folder = os.path.join(data_root, table_set)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {table_set} tables")
+    got = {
+        (r.path, r.position): (r.path_dt, r.offset, json.loads(r.order_json))
+        for r in bronze.read_orders(spark.read.schema(schemas.BRONZE_DOCS).parquet(f"{folder}/bronze_docs.parquet")).collect()
+    }
+    sql = wh.FILES_CTE.join(["WITH ", """
+SELECT f.path, f.path_dt, coalesce(try_cast(f.j ->> 'offset' AS BIGINT), 0) AS off, i::INT AS position,
+       ((f.j -> 'orders') -> i::INT)::VARCHAR AS e
+FROM files f, range(json_array_length(f.j -> 'orders')::BIGINT) r(i) WHERE f.status = 'ok'"""])
+    want = {(p, pos): (pdt, off, json.loads(e)) for p, pdt, off, pos, e in duck(folder).execute(sql).fetchall()}
+    assert got == want
