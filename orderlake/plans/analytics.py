@@ -228,7 +228,7 @@ def kpi_late_correction(spark: SparkSession, tables: str, ds: dt_.date = LATE_CO
     flags of later dates stay as stored even where their new mean moved.
     """
     lake = Lake(spark, scratch_lake(spark, "kpis-late"))
-    feed = sources.order_feed(spark, tables)
+    feed = sources.order_feed_by_order(spark, tables)
     early = merge.facts_from_feed(feed.where(F.col("batch_date") < F.lit(cutoff)))
     build_kpis(lake, early)
     run_kpis_daily(lake, merge.facts_from_feed(feed), ds)

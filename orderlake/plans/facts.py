@@ -107,7 +107,7 @@ def day_slice(facts: DataFrame, ds: dt_.date, days_before: int = 7) -> DataFrame
 
 def feed_facts(spark: SparkSession, tables: str) -> DataFrame:
     """The fact table of the whole delivered feed, as a lazy plan."""
-    return merge.facts_from_feed(sources.order_feed(spark, tables))
+    return merge.facts_from_feed(sources.order_feed_by_order(spark, tables))
 
 
 # ---------------------------------------------------------------- queries
@@ -116,7 +116,7 @@ def feed_facts(spark: SparkSession, tables: str) -> DataFrame:
 def feed_to_fact_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the whole order feed into an empty fact table and return the stored facts."""
     lake = Lake(spark, scratch_lake(spark, "facts"))
-    load_feed(lake, sources.order_feed(spark, tables))
+    load_feed(lake, sources.order_feed_by_order(spark, tables))
     return lake.read(FACT_TABLE, schemas.FACT_ORDERS)
 
 
