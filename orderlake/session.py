@@ -44,13 +44,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``; only when the session has
     none is one set: ``fallback`` when given (a folder on the same shared
-    storage as the tables), else a fresh local folder for a bare local run.
+    storage as the tables), else a fresh local folder, and that only for a
+    ``local`` master: executors on other machines cannot see it.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or fallback
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
