@@ -1,0 +1,31 @@
+"""Joins against a side that is small by construction, broadcast only after checking.
+
+A side such as "one row per batch date" is small because of what it is, not
+because of how much data there is, but a broadcast of an unexpectedly large
+side fails executors. The small side is therefore materialised once (it has
+to be computed anyway), its rows are counted, and it is broadcast only under
+a row limit; above it the join is an ordinary shuffled join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast without question: at a few dozen bytes per row this
+# stays well under the default broadcast size limits.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def checked_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` materialised, with a broadcast hint only when it has at most ``max_rows`` rows."""
+    staged = small.checkpoint()
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when its checked size allows."""
+    return big.join(checked_small(small, max_rows), list(on), how)
