@@ -82,7 +82,7 @@ class ApiReader(DataSourceReader):
             yield (day, seq, json.dumps(item, ensure_ascii=False))
 
 
-class MarketplaceApi(DataSource):
+class OrderApiSource(DataSource):
     """``spark.read.format("orderlake_api")``: orders per date, or a catalogue."""
 
     @classmethod
@@ -97,4 +97,4 @@ class MarketplaceApi(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    spark.dataSource.register(MarketplaceApi)
+    spark.dataSource.register(OrderApiSource)

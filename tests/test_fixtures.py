@@ -59,7 +59,7 @@ def test_rolling_average_flag_and_drop_detector(spark):
         assert drops.get(key) == (None if drop is None else pytest.approx(drop, rel=1e-9)), key
 
 
-def test_reference_threshold_cases(spark):
+def test_drop_threshold_boundary_cases(spark):
     # 70 against a baseline of 100 is a 0.30 drop and triggers; 90 is 0.10 and does not;
     # a zero baseline gives no value and no error.
     rows = [("A", D(2026, 1, 1), 100), ("A", D(2026, 1, 2), 70),
