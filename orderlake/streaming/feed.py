@@ -7,7 +7,8 @@ Lake tables maintained per micro-batch:
 * ``seller_revenue`` - per ``(seller_id, dt)`` the exact sum of amounts, the
   count of non-NULL amounts and the count of facts. A replaced fact retracts
   its old amount from its old seller-day and adds the new one, so a day's
-  revenue never double counts; a seller-day left without facts disappears.
+  revenue never double counts; a seller-day left without facts keeps a zero
+  row that readers skip.
 * ``anomalies`` - revenue-drop rows under ``metric=revenue_drop/dt=...``;
   a revised seller-day can change its own anomaly and those of the seven
   following days, so exactly those dates are recomputed.
@@ -124,13 +125,12 @@ class FeedStream:
                 F.sum("facts").alias("facts"),
             )
         )
+        # A seller-day whose facts all moved to another seller keeps a zero row
+        # (readers skip ``facts = 0``), so one partition write covers every
+        # touched date. The state is read from the table being rewritten, so
+        # the lineage is cut first.
         updated = summed.select(*REVENUE_STATE.fieldNames()).checkpoint()
-        kept = updated.where(F.col("facts") > 0)
-        lake.replace_partitions(kept, REVENUE, ["dt"])
-        # Days whose every seller lost its facts have no row left to rewrite them.
-        emptied = updated.groupBy("dt").agg(F.max("facts").alias("m")).where(F.col("m") <= 0).collect()
-        for row in emptied:
-            lake.replace_slice(self.lake.spark.createDataFrame([], REVENUE_STATE).drop("dt"), REVENUE, {"dt": row["dt"]})
+        lake.replace_partitions(updated, REVENUE, ["dt"])
 
     def _refresh_drops(self, delta: DataFrame) -> None:
         """Recompute anomalies of the revised seller-days and of the seven days after each."""
