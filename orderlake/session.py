@@ -3,6 +3,7 @@ work folder that lake tables and checkpoints live under."""
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -22,6 +23,35 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes per scan task and per shuffle partition: large enough to amortise
+# task start-up, small enough that one task's sort or hash table fits in an
+# executor's memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Initial shuffle partitions stay within these bounds: below, a cluster's
+# cores idle; above, shuffle bookkeeping (map outputs x reducers) dominates.
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for jobs reading about ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    The fact merge shuffles about as many bytes as it reads, so the initial
+    shuffle partition count follows the input size (at least three waves of
+    tasks over the cores); AQE then coalesces partitions that come out small
+    and splits skewed ones, since one seller may hold a large share of rows.
+    """
+    by_size = math.ceil(input_bytes / target_bytes)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, 3 * total_cores, by_size))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+    }
+
+
 def local_session(app: str = "orderlake", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the recommended settings, for tools and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

@@ -97,3 +97,15 @@ def test_small_side_is_broadcast_only_under_its_row_limit(spark):
     expected = sorted(r.id for r in big.where(F.col("k") < 5).collect())
     assert sorted(r.id for r in under.collect()) == expected
     assert sorted(r.id for r in over.collect()) == expected
+
+
+def test_cluster_settings_scale_with_input_within_bounds():
+    from orderlake.session import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, cluster_conf
+
+    small = cluster_conf(10 * 1024**3, total_cores=16)
+    assert int(small["spark.sql.shuffle.partitions"]) == MIN_SHUFFLE_PARTITIONS
+    big = cluster_conf(100 * 1024**4, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    mid = cluster_conf(5 * 1024**4, total_cores=8000)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 24000
+    assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.adaptive.skewJoin.enabled"] == "true"
