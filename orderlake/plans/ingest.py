@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators import envelopes
+from orderlake.operators import envelopes, joins
 from orderlake.plans.lake import DYNAMIC, Lake, rebalanced
 from orderlake.session import scratch_lake
 from orderlake.sources import tables as sources
@@ -37,14 +37,26 @@ def land_envelopes(lake: Lake, fetch: DataFrame, size: int = envelopes.ENVELOPE_
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed envelopes in the shape of bronze documents: ``(path, landed_at, body)``.
 
-    A JSON Lines file holds several envelopes, so ``path`` is the file path
-    followed by ``#`` and the envelope's offset, which keeps it unique.
+    Bronze arrival order is (path date, ``landed_at``, ``path``, array
+    position). A date's envelopes are written by one ingest run, possibly
+    into several files in any order, so every envelope of a date folder
+    gets that folder's newest file time as ``landed_at``, and ``path`` is
+    the folder followed by ``#`` and the zero-padded offset: sorting by path
+    then follows line order whichever file an envelope landed in.
     """
     lines = spark.read.text(root).select("value", "_metadata.file_path", "_metadata.file_modification_time")
     offset = F.coalesce(F.try_variant_get(F.try_parse_json("value"), "$.offset", "bigint"), F.lit(0))
-    return lines.select(
-        F.concat(F.col("file_path"), F.lit("#"), offset.cast("string")).alias("path"),
-        F.col("file_modification_time").alias("landed_at"),
+    rows = lines.select(
+        F.regexp_extract("file_path", "^(.*)/[^/]*$", 1).alias("folder"),
+        "file_modification_time",
+        offset.alias("offset"),
+        "value",
+    )
+    # One row per date folder, so the lookup is small however large a day is.
+    landed = rows.groupBy("folder").agg(F.max("file_modification_time").alias("landed_at"))
+    return joins.join_small(rows, landed, ["folder"]).select(
+        F.concat("folder", F.lit("#"), F.lpad(F.col("offset").cast("string"), 12, "0")).alias("path"),
+        "landed_at",
         F.col("value").alias("body"),
     )
 

@@ -48,3 +48,23 @@ def test_daily_ingest_is_repeatable_and_clears_an_empty_day(spark, small_tables,
     assert list(payload) == schemas.ORDER_KEYS
     ingest.ingest_daily(lake, feed.where(F.col("batch_date") != F.lit(day)), day)
     assert lake.read(ingest.RAW_TABLE, schemas.RAW_ORDERS).where(F.col("dt") == F.lit(day)).count() == 0
+
+
+def test_landed_envelopes_arrive_in_offset_order_across_files(spark, tmp_path):
+    # Two files of one date folder, written in the "wrong" order: the older file
+    # holds the later offset, and offset 1000 sorts before 200 as plain text.
+    import os
+
+    folder = tmp_path / "bronze" / "dt=2026-01-01"
+    folder.mkdir(parents=True)
+    envelope = '{{"date": "2026-01-01", "offset": {}, "orders": [{{"order_id": "O{}"}}]}}'
+    (folder / "b.txt").write_text(envelope.format(1000, 1000) + "\n")
+    (folder / "a.txt").write_text(envelope.format(0, 0) + "\n" + envelope.format(200, 200) + "\n")
+    os.utime(folder / "b.txt", (1_700_000_000, 1_700_000_000))
+    os.utime(folder / "a.txt", (1_700_000_500, 1_700_000_500))
+    landed = ingest.read_landed(spark, str(tmp_path / "bronze")).collect()
+    assert len({r.landed_at for r in landed}) == 1
+    ordered = [json.loads(r.body)["offset"] for r in sorted(landed, key=lambda r: (r.landed_at, r.path))]
+    assert ordered == [0, 200, 1000]
+    orders = bronze.read_orders(ingest.read_landed(spark, str(tmp_path / "bronze")))
+    assert {r.path_dt for r in orders.collect()} == {dt.date(2026, 1, 1)}
