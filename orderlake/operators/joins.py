@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpoint_dir
+
 # Largest side broadcast without question: at a few dozen bytes per row this
 # stays well under the default broadcast size limits.
 BROADCAST_MAX_ROWS = 100_000
@@ -21,6 +23,7 @@ BROADCAST_MAX_ROWS = 100_000
 
 def checked_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` materialised, with a broadcast hint only when it has at most ``max_rows`` rows."""
+    checkpoint_dir(small.sparkSession)
     staged = small.checkpoint()
     return F.broadcast(staged) if staged.count() <= max_rows else staged
 
