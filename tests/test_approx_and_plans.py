@@ -109,3 +109,31 @@ def test_cluster_settings_scale_with_input_within_bounds():
     mid = cluster_conf(5 * 1024**4, total_cores=8000)
     assert int(mid["spark.sql.shuffle.partitions"]) == 24000
     assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_cluster_session_without_checkpoint_folder_is_refused():
+    import pytest
+
+    from orderlake.session import checkpoint_dir
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+        def setCheckpointDir(self, path):
+            raise AssertionError(f"set {path}")
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext = Context()
+        conf = Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(Session())
+    with pytest.raises(AssertionError, match="set s3a://shared/ckpt"):
+        checkpoint_dir(Session(), fallback="s3a://shared/ckpt")
