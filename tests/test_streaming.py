@@ -57,3 +57,25 @@ def test_bronze_stream_matches_backfill_in_any_file_order(spark, data_root, tmp_
     assert rows(stream.facts()) == rows(batch.read("fact_orders", schemas.FACT_ORDERS))
     for spec in wh.DIMENSIONS:
         assert rows(stream.dimension(spec.table)) == rows(batch.read(spec.table, spec.schema)), spec.table
+
+
+def test_feed_stream_moves_revenue_when_a_resent_order_changes_seller(spark, tmp_path):
+    # Made-up deliveries: O1 first sent for seller S1, then re-sent for S2 on the same date,
+    # so S1's seller-day loses its only fact and must disappear from the revenue.
+    import datetime as dt
+    from decimal import Decimal
+
+    day = dt.date(2026, 2, 1)
+    base = dict(batch_date=day, customer_id="C1", product_id="P1", quantity=1, status="completed", dt=day)
+    first = dict(base, fetched_at=dt.datetime(2026, 2, 1, 6), line_no=0, order_id="O1", seller_id="S1",
+                 total_amount=Decimal("10.00"))
+    second = dict(base, fetched_at=dt.datetime(2026, 2, 2, 6), line_no=0, order_id="O1", seller_id="S2",
+                  total_amount=Decimal("12.00"))
+    landing = tmp_path / "landing"
+    for i, row in enumerate([first, second]):
+        frame = spark.createDataFrame([{f: row.get(f) for f in schemas.ORDER_FEED.fieldNames()}], schemas.ORDER_FEED)
+        frame.coalesce(1).write.parquet(str(landing / f"part={i:02d}"))
+        lake = Lake(spark, str(tmp_path / "lake"))
+        stream = feed_stream.run_feed_stream(spark, f"{landing}/part=*", lake, max_files_per_trigger=1)
+    assert [(r.seller_id, r.dt, r.revenue) for r in stream.revenue().collect()] == [("S2", day, Decimal("12.00"))]
+    assert [(r.order_id, r.seller_id) for r in stream.facts().collect()] == [("O1", "S2")]
