@@ -1,23 +1,30 @@
 """Byte-level BPE token ids for whole texts, with remembered words.
 
-Words repeat, so each one is encoded once and looked up after that. A text is
-cut only before a single space that stands between two other non-space
-characters. The tokenizer's own splitting rule always cuts there too, so the
-joined pieces are exactly the ids of the whole text.
+The tokenizer splits a text into pieces (words with the space before them,
+numbers, punctuation, white space) and merges bytes within each piece only.
+Pieces repeat, so each is merged once and looked up after that. Cutting a text
+at single spaces finds most pieces without running the splitting rule.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from array import array
 
-import numpy as np
+import regex
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Remembered words per Python worker, about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# The tokenizer's published splitting rule.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The vocabulary writes each byte as one printable character: bytes that print
+# in Latin-1 stand for themselves, the others take the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = dict(zip(_PRINTED, map(chr, _PRINTED))) | dict(
+    zip((b for b in range(256) if b not in _PRINTED), map(chr, range(256, 512)))
+)
 
 
 def default_vocabulary() -> str:
@@ -31,30 +38,56 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+class _Written(dict):
+    """Character to the vocabulary's characters for its UTF-8 bytes."""
+
+    def __missing__(self, character: str) -> str:
+        written = self[character] = "".join(_BYTE_CHARACTERS[b] for b in character.encode())
+        return written
+
+
 class _CannotCut(Exception):
     """The text has white space next to one of the spaces it was cut at."""
 
 
-class _Remembered(dict):
-    """Word (without its leading space) to its ids as little-endian 32-bit integers."""
+class _Words(dict):
+    """Word, without the space before it, to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, model):
         super().__init__()
-        self.tokenizer = tokenizer
-        self.marks = {mark: self.ids(mark) for mark in ".,"}
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.model = model
+        self.written = _Written()
+        self.pieces: dict[str, bytes] = {}
+
+    def merged(self, piece: str) -> bytes:
+        written = "".join(map(self.written.__getitem__, piece))
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def split(self, text: str) -> bytes:
+        """Ids of any text, by the splitting rule."""
+        found = []
+        for piece in _PIECES.findall(text):
+            if piece[0] == " " and piece[1:].isalpha():
+                found.append(self[piece[1:]])
+                continue
+            if piece not in self.pieces:
+                if len(self.pieces) >= REMEMBERED_WORDS // 4:
+                    self.pieces.clear()
+                self.pieces[piece] = self.merged(piece)
+            found.append(self.pieces[piece])
+        return b"".join(found)
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if word.isalpha():
+            ids = self.merged(" " + word)
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise _CannotCut
+        else:
+            ids = self.split(" " + word)
+            if "\n" in word:  # the end of one line and the start of the next rarely meet again
+                return ids
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word[-1] in self.marks and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            ids = self.ids(" " + word)
         self[word] = ids
         return ids
 
@@ -65,24 +98,20 @@ class TextEncoder:
     def __init__(self, vocabulary_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary_json)
-        tokenizer.encode_special_tokens = True
-        self.words = _Remembered(tokenizer)
+        self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        self.words = _Words(self.tokenizer.model)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
         first, *rest = text.split(" ")
-        try:
-            if first and first[-1].isspace():
-                raise _CannotCut
-            return self.words.ids(first) + b"".join(map(self.words.__getitem__, rest))
-        except _CannotCut:
-            first, *rest = _SINGLE_SPACE.split(text)
-            return self.words.ids(first) + b"".join(
-                self.words.ids(" " + word) if word[-1:].isspace() else self.words[word] for word in rest
-            )
+        if first and not first[-1].isspace():
+            try:
+                return self.words.split(first) + b"".join(map(self.words.__getitem__, rest))
+            except _CannotCut:
+                pass
+        return self.words.split(text)
 
 
 _encoders: dict[int, TextEncoder] = {}
