@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Characters handled at once; one longer text is handled alone.
 CHARACTERS_AT_ONCE = 2_000_000
@@ -35,3 +36,22 @@ def text_groups(batches: Iterable[pa.RecordBatch], most: int = CHARACTERS_AT_ONC
                 ids, texts, held = [], [], 0
     if ids:
         yield ids, texts
+
+
+def with_computed(docs: DataFrame, fields: str, compute: Callable[[list[str]], list[pa.Array]], text_col: str = "text") -> DataFrame:
+    """``docs`` with columns computed from its texts (null: empty), batch by batch.
+
+    ``fields`` declares the new columns, and ``compute`` returns one array for
+    each. All other columns pass through; one with a new column's name is replaced.
+    """
+    new = T.StructType.fromDDL(fields)
+    texts = docs.withColumn("__text", F.coalesce(F.col(text_col).cast("string"), F.lit(""))).drop(*new.fieldNames())
+    kept = [name for name in texts.columns if name != "__text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "__text"]
+            made = compute(batch.column(batch.schema.names.index("__text")).to_pylist())
+            yield pa.RecordBatch.from_arrays([*own, *made], names=[*kept, *new.fieldNames()])
+
+    return texts.mapInArrow(run, T.StructType([*texts.select(*kept).schema.fields, *new.fields]))
