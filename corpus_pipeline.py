@@ -8,18 +8,49 @@ before it kept, and returns a DataFrame. All but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.llm.packing import pack_documents
+from orderlake.llm import decontamination, jaccard_join, packing, personal_data, toxicity
 from orderlake.session import scratch_lake
 from orderlake.sources.tables import table_path
 
+TOXIC = 0.5
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Leave out documents that score as toxic; ``labels`` teach the score."""
+    model = toxicity.train(docs, spark.read.parquet(table_path(tables, "labels")))
+    return toxicity.with_toxicity(docs, model).where(F.col("toxicity") < TOXIC).drop("toxicity")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    components = jaccard_join.similar_documents(docs)
+    copies = components.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Leave out documents that hold an item of ``benchmark``."""
+    return decontamination.without_items(docs, spark.read.parquet(table_path(tables, "benchmark")))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Replace personal data by its kind, such as [EMAIL], and count the characters again."""
+    masked = personal_data.masked(docs, personal_data.fit(docs))
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    return packing.pack_documents(docs)
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_copies", drop_near_copies),
+    ("benchmark", drop_benchmark_items),
+    ("personal_data", mask_personal_data),
     ("packing", pack),
 ]
 
