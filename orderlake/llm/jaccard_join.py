@@ -8,11 +8,12 @@ change it. The steps:
    prefixes in any order that is the same for all; this one puts shingles last
    that repeat within a part of the corpus, so that common passages don't bring
    unrelated documents together.
-2. Each document is compared with the smallest document that shares most of
-   its prefix. That joins groups of near copies without looking at all pairs.
+2. Each shingle has a few hubs among its documents, and each document is
+   compared with the hubs of most of its prefix. That joins groups of near
+   copies without looking at all pairs.
 3. Where a shingle's documents still lie in different components, a count tree
    (see count_tree) finds all pairs across components that may be similar, and
-   their sets are compared.
+   their sets are compared. Shingles with the same documents count once.
 """
 
 from __future__ import annotations
@@ -178,22 +179,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies = linked.groupBy("set_hash").agg(F.min("doc_id").alias("kept"))
     firsts = linked.join(copies, (F.col("doc_id") == F.col("kept")) & (linked["set_hash"] == copies["set_hash"]), "left_semi")
     postings = firsts.select(F.explode("prefix").alias("shingle"), "doc_id", "size").repartition("shingle")
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    postings = stored(postings.join(shared.select("shingle", "least"), "shingle"), "postings")
+    hubs = F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max_by("doc_id", F.xxhash64("doc_id")))
+    shared = postings.groupBy("shingle").agg(hubs.alias("hubs")).where("hubs[0] < hubs[1]")
+    postings = stored(postings.join(shared, "shingle"), "postings")
 
     nearest = (
-        postings.where("doc_id > least").groupBy("doc_id", "least").count()
-        .groupBy("doc_id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("b"))
+        postings.select("doc_id", F.posexplode("hubs").alias("nth", "hub")).where("doc_id <> hub")
+        .groupBy("doc_id", "nth", "hub").count()
+        .groupBy("doc_id", "nth").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+        .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     )
     needed = postings.select("doc_id").distinct()
     sets = stored(stored_sets(texts.join(needed, "doc_id", "left_semi")), "sets")
-    links = stored(similar_pairs(nearest.select(F.col("doc_id").alias("a"), "b"), sets), "near-links")
+    links = stored(similar_pairs(nearest, sets), "near-links")
     near = stored(connected_components(links), "near-components")
 
     labelled = postings.join(near, F.col("doc_id") == F.col("node"), "left").select(
         "shingle", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
+    members = [F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("all")]
+    mixed = (
+        labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), *members).where("x < y")
+        .groupBy("n", "least", "most", "all").agg(F.min("shingle").alias("shingle")).select("shingle")
+    )
     across = labelled.join(mixed, "shingle").join(firsts.select("doc_id", "counts").dropDuplicates(["doc_id"]), "doc_id")
     more = stored(similar_pairs(stored(pairs_across(across), "pairs"), sets), "more-links")
     same_set = linked.join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
