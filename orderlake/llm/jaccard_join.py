@@ -28,7 +28,7 @@ from xxhash import xxh3_128_hexdigest
 
 from orderlake.llm.batches import text_groups, texts_of
 from orderlake.llm.components import connected_components
-from orderlake.llm.count_tree import candidate_pairs, group_counts, similar_enough
+from orderlake.llm.count_tree import candidate_pairs, folded, group_counts, similar_enough
 from orderlake.llm.words import SHINGLE_WORDS, WordHashes, runs, utf8
 from orderlake.session import scratch_lake
 from orderlake.sources.tables import table_path
@@ -132,6 +132,24 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
+def possible_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose group counts allow for enough shared shingles. Counts are far smaller than sets."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, x, m, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                x, y = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
+                groups = min(len(x), len(y))
+                keep.append(bool(similar_enough(np.minimum(folded(x, groups), folded(y, groups)).sum(dtype=np.int64), n, m)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    own = points.select(F.col("doc_id").alias("a"), F.col("size").alias("n"), F.col("counts").alias("x"))
+    other = points.select(F.col("doc_id").alias("b"), F.col("size").alias("m"), F.col("counts").alias("y"))
+    both = pairs.join(own, "a").join(other, "b").where("5 * n >= 4 * m and 5 * m >= 4 * n")
+    return both.select("a", "b", "n", "x", "m", "y").mapInArrow(compared, "a long, b long").distinct()
+
+
 def pairs_across(postings: DataFrame) -> DataFrame:
     """Pairs that may be similar among documents which share a shingle but no component.
 
@@ -178,6 +196,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     linked = all_sketches.where("size > 0 and doc_id is not null")
     copies = linked.groupBy("set_hash").agg(F.min("doc_id").alias("kept"))
     firsts = linked.join(copies, (F.col("doc_id") == F.col("kept")) & (linked["set_hash"] == copies["set_hash"]), "left_semi")
+    points = firsts.select("doc_id", "size", "counts")
     postings = firsts.select(F.explode("prefix").alias("shingle"), "doc_id", "size").repartition("shingle")
     hubs = F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max_by("doc_id", F.xxhash64("doc_id")))
     shared = postings.groupBy("shingle").agg(hubs.alias("hubs")).where("hubs[0] < hubs[1]")
@@ -191,7 +210,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     needed = postings.select("doc_id").distinct()
     sets = stored(stored_sets(texts.join(needed, "doc_id", "left_semi")), "sets")
-    links = stored(similar_pairs(nearest, sets), "near-links")
+    links = stored(similar_pairs(stored(possible_pairs(nearest, points), "near-pairs"), sets), "near-links")
     near = stored(connected_components(links), "near-components")
 
     labelled = postings.join(near, F.col("doc_id") == F.col("node"), "left").select(
@@ -202,7 +221,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), *members).where("x < y")
         .groupBy("n", "least", "most", "all").agg(F.min("shingle").alias("shingle")).select("shingle")
     )
-    across = labelled.join(mixed, "shingle").join(firsts.select("doc_id", "counts").dropDuplicates(["doc_id"]), "doc_id")
+    across = labelled.join(mixed, "shingle").join(points, ["doc_id", "size"])
     more = stored(similar_pairs(stored(pairs_across(across), "pairs"), sets), "more-links")
     same_set = linked.join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
     components = connected_components(links.union(more).union(same_set))
