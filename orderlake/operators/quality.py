@@ -93,8 +93,13 @@ def gate_report(
     expected_columns: Sequence[str] | None = None,
     check_nulls: bool = True,
     check_duplicates: bool = True,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """``(seq, check, violations, passed)`` for the enabled checks, in gate order."""
+    """``(seq, check, violations, passed)`` for the enabled checks, in gate order.
+
+    ``stored`` is the table as its files have it, for the schema check; ``df``
+    may have been read with a declared schema, which adds missing columns.
+    """
     parts = []
     if check_nulls:
         parts.append(
@@ -110,7 +115,7 @@ def gate_report(
         )
     if expected_columns:
         parts.append(
-            missing_columns(spark, df, expected_columns).agg(F.count(F.lit(1)).alias("violations")).select(
+            missing_columns(spark, df if stored is None else stored, expected_columns).agg(F.count(F.lit(1)).alias("violations")).select(
                 F.lit(3).alias("seq"), F.lit("schema").alias("check"), "violations"
             )
         )
@@ -129,14 +134,18 @@ def run_gate(
     expected_columns: Sequence[str] | None = None,
     check_nulls: bool = True,
     check_duplicates: bool = True,
+    stored: DataFrame | None = None,
 ) -> None:
-    """Run the enabled checks in the order nulls, duplicates, schema; raise at the first failure."""
+    """Run the enabled checks in the order nulls, duplicates, schema; raise at the first failure.
+
+    ``stored`` is as in :func:`gate_report`.
+    """
     if check_nulls:
         check_null_keys(df, table_name, keys)
     if check_duplicates:
         check_duplicate_keys(df, table_name, keys)
     if expected_columns:
-        check_schema(spark, df, table_name, expected_columns)
+        check_schema(spark, df if stored is None else stored, table_name, expected_columns)
 
 
 def key_report(df: DataFrame, table_name: str, keys: Sequence[str], primary: bool = True) -> DataFrame:

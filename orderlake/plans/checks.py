@@ -25,13 +25,14 @@ def dq_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def dq_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Expected fact columns missing from the landed feed."""
-    return quality.missing_columns(spark, sources.order_feed(spark, tables), schemas.FACT_COLUMNS)
+    return quality.missing_columns(spark, sources.as_stored(spark, tables, FEED_TABLE), schemas.FACT_COLUMNS)
 
 
 def dq_gate(spark: SparkSession, tables: str) -> DataFrame:
     """The null, duplicate and schema checks of the feed, in gate order."""
     return quality.gate_report(
-        spark, sources.order_feed(spark, tables), FEED_TABLE, schemas.FACT_KEY, schemas.FACT_COLUMNS
+        spark, sources.order_feed(spark, tables), FEED_TABLE, schemas.FACT_KEY, schemas.FACT_COLUMNS,
+        stored=sources.as_stored(spark, tables, FEED_TABLE),
     )
 
 

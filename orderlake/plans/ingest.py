@@ -9,6 +9,7 @@ hold the same orders.
 from __future__ import annotations
 
 import datetime as dt_
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +72,16 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
 def ingest_daily(lake: Lake, feed: DataFrame, ds: dt_.date) -> None:
     """Land the latest fetch of ``ds`` under ``dt=ds`` and replace ``ds`` in the raw table.
 
-    Repeated orders of the response stay separate raw rows; an empty
-    response clears the day.
+    Repeated orders of the response stay separate raw rows. An empty response
+    is a valid day: it clears the raw rows and lands one envelope without orders.
     """
     fetch = envelopes.latest_fetches(feed.where(F.col("batch_date") == F.lit(ds))).checkpoint()
-    land_envelopes(lake, fetch)
+    if fetch.isEmpty():
+        body = json.dumps({"date": ds.isoformat(), "offset": 0, "orders": []})
+        nothing = lake.spark.range(1).select(F.lit(body).alias("value"))
+        nothing.write.mode("overwrite").text(f"{lake.path(BRONZE_ZONE)}/dt={ds.isoformat()}")
+    else:
+        land_envelopes(lake, fetch)
     lake.replace_slice(envelopes.raw_rows(fetch).select("payload"), RAW_TABLE, {"dt": ds})
 
 

@@ -65,6 +65,15 @@ class Lake:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def as_stored(self, table: str) -> DataFrame | None:
+        """The table with the columns that its files have; None before its first write."""
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            return None
+
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         writer = rebalanced(df, partition_by).write.mode("overwrite")
         if partition_by:

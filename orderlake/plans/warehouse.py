@@ -38,7 +38,9 @@ PROGRESS_TABLE = "warehouse_progress"
 BAD_FILES_TABLE = "quarantine_files"
 BAD_ORDERS_TABLE = "quarantine_orders"
 
-PROGRESS = T.StructType([T.StructField("path_dt", T.DateType()), T.StructField("finished_at", T.TimestampType())])
+PROGRESS = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("path_dt", T.DateType()), T.StructField("finished_at", T.TimestampType())]
+)
 BAD_FILES = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("path_dt", T.DateType())]
 )
@@ -139,7 +141,7 @@ def build_daily(lake: Lake, docs: DataFrame, ds: dt_.date) -> None:
     day = docs.where(bronze.path_date(F.col("path")) == F.lit(ds))
     bronze.require_valid(day)
     stored = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
-    quality.run_gate(lake.spark, stored, FACT_TABLE, schemas.FACT_KEY, schemas.FACT_COLUMNS)
+    quality.run_gate(lake.spark, stored, FACT_TABLE, schemas.FACT_KEY, schemas.FACT_COLUMNS, stored=lake.as_stored(FACT_TABLE))
     orders = prepared_orders(day).checkpoint()
     missing = orders.where(_missing_dimension_key()).select("path", "position").limit(5).collect()
     if missing:
@@ -189,33 +191,41 @@ def finished_through(lake: Lake) -> dt_.date | None:
     return lake.read(PROGRESS_TABLE, PROGRESS).agg(F.max("path_dt")).collect()[0][0]
 
 
+def pending_files(lake: Lake, docs: DataFrame) -> DataFrame:
+    """The files from the first path date on that has an unfinished one, with that date as ``_path_dt``.
+
+    A file that arrives late for an earlier date brings the later dates with
+    it: loaded again in arrival order, their orders win over the late ones as
+    they would have in one run. Files without a date in their path come first.
+    """
+    with_dates = docs.withColumn("_path_dt", bronze.path_date(F.col("path")))
+    finished = lake.read(PROGRESS_TABLE, PROGRESS).select("path").distinct()
+    left = with_dates.join(finished, "path", "left_anti").agg(F.count("*"), F.count("_path_dt"), F.min("_path_dt")).first()
+    if left[0] == 0:
+        return with_dates.limit(0)
+    return with_dates if left[1] < left[0] else with_dates.where(F.col("_path_dt") >= F.lit(left[2]))
+
+
 def backfill(lake: Lake, docs: DataFrame, dates_per_run: int | None = None, stop_after: int | None = None) -> None:
-    """Load every path date after the last finished one, in ascending order.
+    """Load every file that is not finished, by path date in ascending order.
 
     ``dates_per_run`` bounds how many dates one set-based step loads (all
-    pending dates when None); each finished step is recorded, so a stop
-    between steps resumes after the last recorded date. ``stop_after`` ends
-    the run after that many steps (to pause a long backfill).
+    pending dates when None); the files of each finished step are recorded, so
+    a stop between steps resumes with the others. ``stop_after`` ends the run
+    after that many steps (to pause a long backfill).
     """
-    with_dates = docs.withColumn("_path_dt", bronze.path_date(F.col("path")))
-    done = finished_through(lake)
-    pending = with_dates.where(F.col("_path_dt").isNotNull())
-    if done is not None:
-        pending = pending.where(F.col("_path_dt") > F.lit(done))
-    if dates_per_run is None:
-        chunks = [None]
-    else:
-        dates = [r[0] for r in pending.select("_path_dt").distinct().orderBy("_path_dt").collect()]
-        chunks = [dates[i : i + dates_per_run] for i in range(0, len(dates), dates_per_run)]
-    for step, chunk in enumerate(chunks):
+    pending = pending_files(lake, docs)
+    dates = [r[0] for r in pending.select("_path_dt").distinct().orderBy(F.asc_nulls_first("_path_dt")).collect()]
+    size = dates_per_run or max(1, len(dates))
+    for step, first in enumerate(range(0, len(dates), size)):
         if stop_after is not None and step >= stop_after:
             return
-        part = pending if chunk is None else pending.where(F.col("_path_dt").isin(chunk))
+        chunk = dates[first : first + size]
+        wanted = F.col("_path_dt").isin([d for d in chunk if d])
+        part = pending.where(wanted | F.col("_path_dt").isNull() if None in chunk else wanted)
         load_tolerant(lake, part.drop("_path_dt"))
-        finished = part.select(F.col("_path_dt").alias("path_dt")).distinct().withColumn(
-            "finished_at", F.current_timestamp()
-        )
-        lake.append(finished, PROGRESS_TABLE)
+        finished = part.select("path", F.col("_path_dt").alias("path_dt")).distinct()
+        lake.append(finished.withColumn("finished_at", F.current_timestamp()), PROGRESS_TABLE)
 
 
 # ------------------------------------------------------------------- queries

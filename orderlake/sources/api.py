@@ -1,4 +1,4 @@
-"""The marketplace API as a Spark data source.
+"""The order API as a Spark data source.
 
 ``GET /orders?date=`` returns one day's orders; ``GET /sellers`` and
 ``GET /products`` return the catalogues. The source plans one input

@@ -42,8 +42,15 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Add ``v``: the body parsed to a variant (NULL when it is not JSON)."""
-    return spread(docs).withColumn("v", F.try_parse_json("body"))
+    """Add ``v``: the body parsed to a variant (NULL when it is not one JSON value).
+
+    The parser stops after the first value, so the body is read as the first
+    of two array elements: text after the value then makes the array invalid.
+    Of a repeated key the last value counts, which is a setting of the session.
+    """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    return spread(docs).withColumn("v", F.when(F.size(pair) == 2, pair[0]))
 
 
 def _orders_array(v: Column) -> Column:

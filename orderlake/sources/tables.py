@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with the columns that its files have, whatever is declared."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def clustered_if_small(scan: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition a scan by ``keys`` when it has fewer partitions than there are cores.
 

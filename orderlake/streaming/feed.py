@@ -61,17 +61,6 @@ DROPS = T.StructType(
 )
 
 
-def _contribution(facts: DataFrame, sign: int) -> DataFrame:
-    """What a set of facts adds to (``sign=1``) or removes from (``-1``) seller-day revenue."""
-    return facts.select(
-        "seller_id",
-        "dt",
-        (F.col("total_amount").cast("decimal(38,2)") * sign).alias("amount"),
-        (F.when(F.col("total_amount").isNotNull(), sign).otherwise(0)).cast("long").alias("amounts"),
-        F.lit(sign).cast("long").alias("facts"),
-    )
-
-
 class FeedStream:
     """The lake tables a streaming order feed maintains, and its micro-batch step."""
 
@@ -99,78 +88,37 @@ class FeedStream:
         merged = merged.checkpoint()
         quality.require_keys(merged, FACTS, schemas.FACT_KEY)
 
-        if self.with_revenue:
-            # Facts that changed: in the merged dates but not identical to a stored row.
-            before = touched.select(*STORED_FACTS.fieldNames())
-            after = merged
-            retract = before.exceptAll(after)
-            add = after.exceptAll(before)
-            delta = _contribution(retract, -1).unionByName(_contribution(add, 1)).checkpoint()
         lake.replace_partitions(merged, FACTS, ["dt"])
-
         if self.with_revenue:
-            self._apply_revenue(delta)
+            # From the merged facts alone, so a batch that is replayed after a crash gives the same tables.
+            self._replace_revenue(merged)
             if self.with_anomalies:
-                self._refresh_drops(delta)
-
-    def _apply_revenue(self, delta: DataFrame) -> None:
-        lake = self.lake
-        state = stored_of_dates(lake, REVENUE, REVENUE_STATE, batch_dates(delta)).select(*REVENUE_STATE.fieldNames())
-        summed = (
-            state.unionByName(delta.select(*REVENUE_STATE.fieldNames()))
-            .groupBy("seller_id", "dt")
-            .agg(
-                F.sum("amount").cast("decimal(38,2)").alias("amount"),
-                F.sum("amounts").alias("amounts"),
-                F.sum("facts").alias("facts"),
-            )
+                self._refresh_drops(batch_dates(new))
+
+    def _replace_revenue(self, merged: DataFrame) -> None:
+        """Sum the revenue of every date in ``merged``, which holds all facts of its dates."""
+        summed = merged.groupBy("seller_id", "dt").agg(
+            F.sum(F.col("total_amount").cast("decimal(38,2)")).cast("decimal(38,2)").alias("amount"),
+            F.count("total_amount").alias("amounts"),
+            F.count(F.lit(1)).alias("facts"),
         )
-        # A seller-day whose facts all moved to another seller keeps a zero row
-        # (readers skip ``facts = 0``), so one partition write covers every
-        # touched date. The state is read from the table being rewritten, so
-        # the lineage is cut first.
-        updated = summed.select(*REVENUE_STATE.fieldNames()).checkpoint()
-        lake.replace_partitions(updated, REVENUE, ["dt"])
-
-    def _refresh_drops(self, delta: DataFrame) -> None:
-        """Recompute anomalies of the revised seller-days and of the seven days after each."""
-        lake = self.lake
-        revised = delta.select("seller_id", "dt").where(F.col("seller_id").isNotNull()).distinct()
-        affected = revised.select(
-            "seller_id",
-            F.explode(F.sequence("dt", F.date_add("dt", anomaly_ops.BASELINE_DAYS))).alias("dt"),
-        ).distinct().checkpoint()
-        if affected.isEmpty():
+        self.lake.replace_partitions(summed.select(*REVENUE_STATE.fieldNames()), REVENUE, ["dt"])
+
+    def _refresh_drops(self, revised: list[dt_.date]) -> None:
+        """Recompute all anomalies of the revised dates and of the seven days after each."""
+        if not revised:
             return
-        bounds = affected.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).collect()[0]
-        lo = bounds["lo"] - dt_.timedelta(days=anomaly_ops.BASELINE_DAYS)
-        revenue = (
-            current_revenue(lake)
-            .where(F.col("dt").between(F.lit(lo), F.lit(bounds["hi"])))
-            .join(affected.select("seller_id").distinct(), "seller_id", "left_semi")
-        )
-        drops = anomaly_ops.revenue_drops(revenue).join(affected, ["seller_id", "dt"], "left_semi")
-        dates = [r[0] for r in affected.select("dt").distinct().collect()]
-        stored = (
-            lake.read(ANOMALIES, schemas.ANOMALIES)
-            .where((F.col("metric") == anomaly_ops.METRIC) & F.col("dt").isin(dates))
-            .checkpoint()
-        )
-        untouched = stored.join(affected, ["seller_id", "dt"], "left_anti")
-        rewritten = untouched.select(*schemas.ANOMALIES.fieldNames()).unionByName(
-            drops.select(*schemas.ANOMALIES.fieldNames())
-        )
-        staged = rewritten.drop("metric").checkpoint()
+        lake, table = self.lake, f"{ANOMALIES}/metric={anomaly_ops.METRIC}"
+        days = sorted({d + dt_.timedelta(days=n) for d in revised for n in range(anomaly_ops.BASELINE_DAYS + 1)})
+        since = days[0] - dt_.timedelta(days=anomaly_ops.BASELINE_DAYS)
+        revenue = current_revenue(lake).where(F.col("seller_id").isNotNull() & F.col("dt").between(F.lit(since), F.lit(days[-1])))
+        drops = anomaly_ops.revenue_drops(revenue).where(F.col("dt").isin(days)).select(*DROPS.fieldNames()).checkpoint()
+        stored = lake.read(ANOMALIES, schemas.ANOMALIES).where((F.col("metric") == anomaly_ops.METRIC) & F.col("dt").isin(days))
         had_rows = {r["dt"] for r in stored.select("dt").distinct().collect()}
-        lake.replace_partitions(staged, f"{ANOMALIES}/metric={anomaly_ops.METRIC}", ["dt"])
-        filled = {r["dt"] for r in staged.select("dt").distinct().collect()}
-        empty = DROPS.fieldNames()
+        lake.replace_partitions(drops, table, ["dt"])
+        filled = {r["dt"] for r in drops.select("dt").distinct().collect()}
         for day in sorted(had_rows - filled):
-            lake.replace_slice(
-                self.lake.spark.createDataFrame([], DROPS).select(*[c for c in empty if c != "dt"]),
-                f"{ANOMALIES}/metric={anomaly_ops.METRIC}",
-                {"dt": day},
-            )
+            lake.replace_slice(lake.spark.createDataFrame([], DROPS).drop("dt"), table, {"dt": day})
 
     # -- reading the maintained tables -------------------------------------
     def facts(self) -> DataFrame:
