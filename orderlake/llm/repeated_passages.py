@@ -144,12 +144,21 @@ def repeated_windows(place: np.ndarray, first: np.ndarray, words: list[bytes]) -
 
 
 def _searched(rows: pa.Table) -> pa.Table:
-    """Ranges of words to remove, from the stretches of one shard."""
+    """Ranges of words to remove, from the stretches of one shard. Only the first of equal stretches is searched."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("first", "ascending")])
+    places = list(zip(rows["doc_id"].to_pylist(), rows["first"].to_pylist()))
+    met: dict[bytes, tuple[int, int]] = {}
+    known = np.array([met.setdefault(w, at) < at for w, at in zip(rows["words"].to_pylist(), places)])
+    copies = rows.filter(pa.array(known))
+    rows = rows.filter(pa.array(~known))
     stretch, start = repeated_windows(rows["doc_id"].to_numpy(), rows["first"].to_numpy(), rows["words"].to_pylist())
     new = np.flatnonzero((np.diff(stretch, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
     last = np.append(new[1:], len(start))[: len(new)] - 1
-    kept = rows.select(["doc_id", "row_key"]).take(pa.array(stretch[new]))
-    return kept.append_column("start", pa.array(start[new])).append_column("end", pa.array(start[last] + WINDOW))
+    found = rows.select(["doc_id", "row_key"]).take(pa.array(stretch[new]))
+    found = found.append_column("start", pa.array(start[new])).append_column("end", pa.array(start[last] + WINDOW))
+    ends = pa.array(copies["end"].to_numpy() + (WINDOW - 1))
+    whole = copies.select(["doc_id", "row_key"]).append_column("start", copies["first"]).append_column("end", ends)
+    return pa.concat_tables([found, whole])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +188,9 @@ def repeated_ranges(docs: DataFrame, root: str) -> tuple[DataFrame, DataFrame, D
     summaries = stored(
         texts.mapInArrow(_summaries, "doc_id long, row_key long, n_words long, sha256 string, anchors array<long>"), "summaries"
     )
-    anchors = summaries.select(F.explode("anchors").alias("anchor"), "doc_id").repartition("anchor")
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Counts are summed before the shuffle, and Spark can split the join where an anchor is very common.
+    anchors = summaries.select(F.explode("anchors").alias("anchor"), "doc_id")
+    twice = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "twice")
     repeated = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
     affected = stored(texts.join(repeated, "doc_id").select("doc_id", "text", "repeated"), "affected")
 
