@@ -2,7 +2,8 @@
 
 The tokens of a set are hashed into groups, and the group counts are a point.
 Two sets share at most the sum of the smaller count of each group, and a tree
-node bounds that for all its points by the largest counts in it.
+node bounds that for all its points by the largest counts in it. The tree holds
+coarse points; the pairs that it finds are compared by all of their groups.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ import numpy as np
 
 NODE_POINTS = 16
 PAIRS_AT_ONCE = 8_192
-TOKENS_PER_GROUP, LEAST_GROUPS = 8, 16
+TOKENS_PER_GROUP, LEAST_GROUPS = 2, 16
+#: Groups of a point that are one in the tree.
+GROUPS_IN_TREE = 4
 
 
 def group_counts(tokens: np.ndarray) -> np.ndarray:
@@ -21,7 +24,7 @@ def group_counts(tokens: np.ndarray) -> np.ndarray:
 
 
 def folded(counts: np.ndarray, groups: int) -> np.ndarray:
-    return counts.reshape(-1, groups).sum(axis=0, dtype=np.uint16)
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=np.uint16)
 
 
 def similar_enough(shared: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -29,6 +32,13 @@ def similar_enough(shared: np.ndarray, size: np.ndarray, other: np.ndarray) -> n
     return 9 * shared >= 4 * (size + other)
 
 
+def may_be_similar(counts: np.ndarray, size: int, others: np.ndarray, other: int) -> bool:
+    """Whether the group counts of two sets allow for enough shared tokens."""
+    groups = min(len(counts), len(others))
+    shared = np.minimum(folded(counts, groups), folded(others, groups)).sum(dtype=np.int64)
+    return bool(similar_enough(shared, size, other))
+
+
 class CountTree:
     """A tree over points with their set sizes and labels; searches leave out points with the searcher's label."""
 
@@ -84,14 +94,17 @@ def candidate_pairs(counts: list[np.ndarray], sizes: np.ndarray, labels: np.ndar
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for g in np.unique(groups):
         own, longer = np.flatnonzero(groups == g), np.flatnonzero(groups == 2 * g)
-        points = np.stack([counts[i] for i in own])
+        coarse = max(LEAST_GROUPS, int(g) // GROUPS_IN_TREE)
+        points = np.stack([folded(counts[i], coarse) for i in own])
         tree = CountTree(points, sizes[own], labels[own])
         by, found = tree.search(points, sizes[own], labels[own])
         once = by < found
         left.append(own[by[once]])
         right.append(own[found[once]])
         if len(longer):
-            by, found = tree.search(np.stack([folded(counts[i], g) for i in longer]), sizes[longer], labels[longer])
+            by, found = tree.search(np.stack([folded(counts[i], coarse) for i in longer]), sizes[longer], labels[longer])
             left.append(longer[by])
             right.append(own[found])
-    return np.concatenate(left), np.concatenate(right)
+    a, b = np.concatenate(left), np.concatenate(right)
+    keep = np.array([may_be_similar(counts[i], sizes[i], counts[j], sizes[j]) for i, j in zip(a, b)], bool)
+    return a[keep], b[keep]

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_hexdigest
 
 from orderlake.llm.batches import text_groups, texts_of
 from orderlake.llm.components import connected_components
-from orderlake.llm.count_tree import candidate_pairs, folded, group_counts, similar_enough
+from orderlake.llm.count_tree import candidate_pairs, group_counts, may_be_similar, similar_enough
 from orderlake.llm.words import SHINGLE_WORDS, WordHashes, runs, utf8
 from orderlake.session import scratch_lake
 from orderlake.sources.tables import table_path
@@ -139,9 +139,7 @@ def possible_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for n, x, m, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                x, y = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
-                groups = min(len(x), len(y))
-                keep.append(bool(similar_enough(np.minimum(folded(x, groups), folded(y, groups)).sum(dtype=np.int64), n, m)))
+                keep.append(may_be_similar(np.frombuffer(x, np.uint16), n, np.frombuffer(y, np.uint16), m))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     own = points.select(F.col("doc_id").alias("a"), F.col("size").alias("n"), F.col("counts").alias("x"))
