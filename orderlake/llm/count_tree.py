@@ -15,6 +15,8 @@ PAIRS_AT_ONCE = 8_192
 TOKENS_PER_GROUP, LEAST_GROUPS = 2, 16
 #: Groups of a point that are one in the tree.
 GROUPS_IN_TREE = 4
+#: Group counts that are compared at once.
+GROUPS_AT_ONCE = 1_000_000
 
 
 def group_counts(tokens: np.ndarray) -> np.ndarray:
@@ -88,6 +90,15 @@ class CountTree:
         return keep
 
 
+def _still_possible(points, sizes, others, other_sizes, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs (a of ``points``, b of ``others``) those that may be similar by all groups."""
+    keep, step = np.zeros(len(a), bool), max(1, GROUPS_AT_ONCE // points.shape[1])
+    for i in range(0, len(a), step):
+        x, y = a[i : i + step], b[i : i + step]
+        keep[i : i + step] = similar_enough(np.minimum(points[x], others[y]).sum(axis=1, dtype=np.int64), sizes[x], other_sizes[y])
+    return a[keep], b[keep]
+
+
 def candidate_pairs(counts: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets with different labels that may be similar enough, each once."""
     groups = np.array([len(c) for c in counts])
@@ -95,16 +106,18 @@ def candidate_pairs(counts: list[np.ndarray], sizes: np.ndarray, labels: np.ndar
     for g in np.unique(groups):
         own, longer = np.flatnonzero(groups == g), np.flatnonzero(groups == 2 * g)
         coarse = max(LEAST_GROUPS, int(g) // GROUPS_IN_TREE)
-        points = np.stack([folded(counts[i], coarse) for i in own])
+        whole = np.stack([counts[i] for i in own])
+        points = whole.reshape(len(own), -1, coarse).sum(axis=1, dtype=np.uint16)
         tree = CountTree(points, sizes[own], labels[own])
         by, found = tree.search(points, sizes[own], labels[own])
         once = by < found
-        left.append(own[by[once]])
-        right.append(own[found[once]])
+        by, found = _still_possible(whole, sizes[own], whole, sizes[own], by[once], found[once])
+        left.append(own[by])
+        right.append(own[found])
         if len(longer):
-            by, found = tree.search(np.stack([folded(counts[i], coarse) for i in longer]), sizes[longer], labels[longer])
+            others = np.stack([folded(counts[i], int(g)) for i in longer])
+            by, found = tree.search(others.reshape(len(longer), -1, coarse).sum(axis=1, dtype=np.uint16), sizes[longer], labels[longer])
+            by, found = _still_possible(others, sizes[longer], whole, sizes[own], by, found)
             left.append(longer[by])
             right.append(own[found])
-    a, b = np.concatenate(left), np.concatenate(right)
-    keep = np.array([may_be_similar(counts[i], sizes[i], counts[j], sizes[j]) for i, j in zip(a, b)], bool)
-    return a[keep], b[keep]
+    return np.concatenate(left), np.concatenate(right)
