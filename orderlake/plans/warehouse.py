@@ -126,7 +126,8 @@ def upsert_facts(lake: Lake, typed_orders: DataFrame) -> None:
 
 
 def _missing_dimension_key() -> Column:
-    return F.col("seller_id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull()
+    seller, customer, product = (bronze.missing(V.field(F.col("order"), spec.key)) for spec in DIMENSIONS)
+    return seller | customer | product
 
 
 def build_daily(lake: Lake, docs: DataFrame, ds: dt_.date) -> None:

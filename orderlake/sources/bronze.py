@@ -144,7 +144,8 @@ ARRIVAL = ("path_dt", "landed_at", "path", "position")
 TEXT_FIELDS = ["order_id", "seller_id", "customer_id", "product_id", "status"]
 
 
-def _missing(raw: Column) -> Column:
+def missing(raw: Column) -> Column:
+    """Whether an order's field is absent or null; a value of another type is not missing."""
     return raw.isNull() | V.is_json_null(raw)
 
 
@@ -183,8 +184,8 @@ def typed(orders: DataFrame) -> DataFrame:
     for k in TEXT_FIELDS:
         bad = bad | V.text_failed(raw[k])
     error = (
-        F.when(_missing(raw["order_id"]), F.lit("missing_order_id"))
-        .when(_missing(raw["dt"]), F.lit("missing_dt"))
+        F.when(missing(raw["order_id"]), F.lit("missing_order_id"))
+        .when(missing(raw["dt"]), F.lit("missing_dt"))
         .when(bad, F.lit("bad_value"))
     )
     return cast.select(

@@ -132,6 +132,15 @@ def test_strict_daily_load_stops_at_the_failing_stage(spark, lake_root):
         wh.build_daily(lake, docs_of(spark, [body(order(customer_id=None))]), dt.date(2026, 4, 1))
 
 
+def test_id_of_another_type_stops_the_facts_but_not_the_dimensions(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    with pytest.raises(ValueError, match="fact_cast"):
+        wh.build_daily(lake, docs_of(spark, [body(order(seller_id=7))]), dt.date(2026, 4, 1))
+    assert lake.read("dim_customer", schemas.DIM_CUSTOMER).count() == 1
+    assert lake.read("dim_seller", schemas.DIM_SELLER).count() == 0
+    assert lake.read(FACT_TABLE, schemas.FACT_ORDERS).count() == 0
+
+
 def test_backfill_resumes_after_a_stop(spark, data_root, tmp_path):
     docs = spark.read.schema(schemas.BRONZE_DOCS).parquet(f"{data_root}/sf0.001/bronze_docs.parquet")
     whole = Lake(spark, str(tmp_path / "whole"))
