@@ -5,7 +5,8 @@ hash in it. Equal windows have equal anchors, so only text around anchors that
 occur twice can repeat, and an anchor's hash tells which shard looks at it.
 A shard builds a compressed index (see fm_index) over its stretches of text and
 searches it for each of their windows. The places where a window was found tell
-whether it also starts earlier.
+whether it also starts earlier. Text around an anchor with very many places is
+cut into its windows, and each window's own hash tells the shard.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ ANCHOR_WORDS = 5
 SYMBOL_WORDS = 4
 #: Stretches of text that a shard holds on average.
 STRETCHES_PER_SHARD = 40_000
+#: An anchor with more places than this has its windows dealt out one by one.
+COMMON_PLACES = STRETCHES_PER_SHARD // 4
+#: Stretches that a task remembers, so as to pass on the words of equal ones only once.
+REMEMBERED_STRETCHES = 200_000
 
 _hashes = WordHashes()
 
@@ -89,25 +94,37 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches around repeated anchors. Of equal ones met together only the first has words; the others repeat it."""
+    """Stretches around repeated anchors, and what deals them out: the anchor, or the window's hash at common anchors.
+
+    A stretch has no words where an equal one that stands earlier was met before.
+    """
+    met: dict[int, tuple[int, int]] = {}
     for batch in batches:
-        rows, met = [], {}
-        for doc_id, text, repeated in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[0]):
+        rows = []
+        for doc_id, text, repeated, common in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[0]):
             text = utf8(text)
             hashes = _hashes.of(text.split())
             anchors, first, end = window_anchors(hashes)
-            wanted = np.isin(anchors.view(np.int64), np.array(repeated, np.int64))
+            anchors = anchors.view(np.int64)
+            cut = np.isin(anchors, np.array(common, np.int64))
+            whole = np.isin(anchors, np.array(repeated, np.int64)) & ~cut
+            windows = np.flatnonzero(np.repeat(cut, end - first))
+            dealt = np.concatenate([anchors[whole], runs(hashes, WINDOW).view(np.int64)[windows]]).tolist()
+            starts = np.concatenate([first[whole], windows]).tolist()
+            ends = np.concatenate([end[whole], windows + 1]).tolist()
             # 40 bits for a word: five of its eight bytes.
             written = (hashes >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
             key = _row_key(text)
-            for anchor, a, b in zip(anchors.view(np.int64)[wanted].tolist(), first[wanted].tolist(), end[wanted].tolist()):
+            for by, a, b in zip(dealt, starts, ends):
                 words = written[5 * a : 5 * (b + WINDOW - 1)]
                 known = met.get(hash(words), (doc_id, a)) < (doc_id, a)
                 if not known:
                     met[hash(words)] = doc_id, a
-                rows.append((doc_id, key, anchor, a, b, None if known else words))
+                rows.append((doc_id, key, by, a, b, None if known else words))
+            if len(met) > REMEMBERED_STRETCHES:
+                met.clear()
         columns = list(zip(*rows)) if rows else [[]] * 6
-        yield _batch("doc_id row_key anchor first end words", [pa.int64()] * 5 + [pa.binary()], columns)
+        yield _batch("doc_id row_key dealt_by first end words", [pa.int64()] * 5 + [pa.binary()], columns)
 
 
 def repeated_windows(place: np.ndarray, first: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +192,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch("doc_id row_key n_removed sha256 kept", [pa.int64()] * 3 + [pa.string()] * 2, columns)
 
 
-def repeated_ranges(docs: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def repeated_ranges(docs: DataFrame, root: str, common_places: int = COMMON_PLACES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents' summaries, the texts with repeated anchors, and the ranges of words to remove from them."""
     spark = docs.sparkSession
 
@@ -190,33 +207,36 @@ def repeated_ranges(docs: DataFrame, root: str) -> tuple[DataFrame, DataFrame, D
     )
     # Counts are summed before the shuffle, and Spark can split the join where an anchor is very common.
     anchors = summaries.select(F.explode("anchors").alias("anchor"), "doc_id")
-    twice = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "twice")
-    repeated = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-    affected = stored(texts.join(repeated, "doc_id").select("doc_id", "text", "repeated"), "affected")
+    twice = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "twice")
+    repeated = anchors.join(twice, "anchor").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("repeated"), F.collect_set(F.when(F.col("n") > common_places, F.col("anchor"))).alias("common")
+    )
+    affected = stored(texts.join(repeated, "doc_id").select("doc_id", "text", "repeated", "common"), "affected")
 
-    schema = "doc_id long, row_key long, anchor long, first long, end long, words binary"
+    schema = "doc_id long, row_key long, dealt_by long, first long, end long, words binary"
     stretches = stored(affected.mapInArrow(_stretches, schema), "stretches")
     known = stretches.where("words is null").select("doc_id", "row_key", F.col("first").alias("start"), (F.col("end") + WINDOW - 1).alias("end"))
     distinct = stretches.where("words is not null")
     shards = max(1, -(-distinct.count() // STRETCHES_PER_SHARD))
     searched = (
-        distinct.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+        distinct.withColumn("shard", F.pmod("dealt_by", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(_searched, "doc_id long, row_key long, start long, end long")
     )
     return summaries, affected, searched.union(known)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, common_places: int = COMMON_PLACES) -> DataFrame:
     """Each document's words that stay: doc_id, n_words, n_removed, kept_sha256.
 
     A word goes if a window of 20 words around it also starts earlier: in a
     document with a smaller id, or earlier under the same id. Words are split
     at ASCII white space and compared as they are; windows are judged on the
     input. Documents of under 20 words stay whole. The checksum is of the kept
-    words joined by single spaces.
+    words joined by single spaces. ``common_places`` changes only how the work
+    is split (see COMMON_PLACES), never the result.
     """
-    summaries, affected, ranges = repeated_ranges(docs, scratch_lake(docs.sparkSession, "passages"))
+    summaries, affected, ranges = repeated_ranges(docs, scratch_lake(docs.sparkSession, "passages"), common_places)
     by_row = ranges.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     keyed = affected.select("doc_id", "text").mapInArrow(_with_key, "doc_id long, row_key long, text string")
     kept = (

@@ -167,7 +167,8 @@ def test_repeated_passages_match_a_table_of_all_windows(request, name):
                 gone |= set(range(i, i + 20))
         kept = b" ".join(w for i, w in enumerate(words) if i not in gone)
         want.append((doc_id, len(words), len(gone), hashlib.sha256(kept).hexdigest()))
-    assert sorted(map(tuple, repeated_passages.without_repeats(docs).collect()), key=str) == sorted(want, key=str)
+    for common_places in (repeated_passages.COMMON_PLACES, 3):
+        assert sorted(map(tuple, repeated_passages.without_repeats(docs, common_places).collect()), key=str) == sorted(want, key=str)
 
 
 def test_disguised_words_are_restored(small):
