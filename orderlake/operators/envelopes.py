@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators import joins, merge
+from orderlake.operators import merge
 
 # Orders per bronze envelope: bounds the size of one JSON line and of the
 # list collected per envelope, whatever the size of a day.
@@ -17,14 +17,12 @@ JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 def latest_fetches(feed: DataFrame) -> DataFrame:
     """Delivered rows of the latest fetch of every batch date (a later run replaces the day).
 
-    The latest ``fetched_at`` per date is an aggregate with one row per
-    calendar date, so its size is bounded by the calendar; after a row count
-    it is broadcast into a semi-join, and no task has to hold a whole day or
-    a whole fetch (one fetch may carry a large share of all rows).
+    The latest ``fetched_at`` per date has one row per calendar date, so Spark
+    broadcasts it once it has measured it. Only rows of latest fetches are
+    then shuffled to collapse their copies.
     """
-    rows = merge.delivered(feed)
     latest = feed.groupBy("batch_date").agg(F.max("fetched_at").alias("fetched_at"))
-    return joins.join_small(rows, latest, ["batch_date", "fetched_at"], "left_semi")
+    return merge.delivered(feed.join(latest, ["batch_date", "fetched_at"], "left_semi"))
 
 
 def order_object() -> Column:

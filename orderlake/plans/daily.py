@@ -1,11 +1,12 @@
-"""One day of the order platform: ingest, warehouse load, KPIs and anomalies, in order.
+"""Days of the order platform: ingest, warehouse load, KPIs and anomalies, in order.
 
 The four daily jobs normally run one after the other for a batch date: the
 fetched orders are landed as bronze envelopes and raw rows, the landed
 envelopes of that date are loaded into the star schema, and the KPI and
 anomaly tables are refreshed for that date from the warehouse's facts.
 :func:`run_day` chains them on one lake. Each stage replaces only what the
-date touches, so rerunning a day leaves the same tables.
+date touches, so rerunning a day leaves the same tables. :func:`run_dates`
+does the same for many dates at once.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.operators import envelopes
 from orderlake.plans import analytics, ingest, warehouse
 from orderlake.plans.facts import FACT_TABLE
 from orderlake.plans.lake import Lake
-from orderlake.session import scratch_lake
+from orderlake.session import checkpoint_dir, scratch_lake
 from orderlake.sources import bronze
 from orderlake.sources import tables as sources
 
@@ -48,15 +50,35 @@ def run_day(lake: Lake, feed: DataFrame, ds: dt_.date, strict: bool = True) -> N
     analytics.run_anomalies_daily(lake, facts, ds)
 
 
+def run_dates(lake: Lake, feed: DataFrame, first: dt_.date | None = None, last: dt_.date | None = None) -> None:
+    """Run the four jobs for all batch dates from ``first`` to ``last`` (by default every one), each job once.
+
+    Bad files and orders are set aside, and an order that several dates bring
+    keeps the values of the latest date. The KPI and anomaly tables are then
+    made anew from all facts, so that every date has its whole history.
+    """
+    day = F.col("batch_date")
+    wanted = feed.where((day >= F.lit(first) if first else F.lit(True)) & (day <= F.lit(last) if last else F.lit(True)))
+    checkpoint_dir(lake.spark)
+    fetches = envelopes.latest_fetches(wanted.where(day.isNotNull())).checkpoint()
+    if fetches.isEmpty():
+        return
+    ingest.land_envelopes(lake, fetches)
+    lake.replace_partitions(envelopes.raw_rows(fetches), ingest.RAW_TABLE, ["dt"])
+    docs = ingest.read_landed(lake.spark, lake.path(ingest.BRONZE_ZONE))
+    path_dt = bronze.path_date(F.col("path"))
+    dates = fetches.agg(F.min("batch_date"), F.max("batch_date")).first()
+    warehouse.load_tolerant(lake, docs.where(path_dt.between(F.lit(dates[0]), F.lit(dates[1]))))
+    facts = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
+    analytics.build_kpis(lake, facts)
+    analytics.build_anomalies(lake, facts)
+
+
 # ------------------------------------------------------------------- queries
 
 
 def daily_run(spark: SparkSession, tables: str) -> DataFrame:
-    """The last two batch dates of the feed run day by day, tolerating bad orders; returns the KPI table."""
+    """The daily jobs over every batch date of the feed, tolerating bad orders; returns the KPI table."""
     lake = Lake(spark, scratch_lake(spark, "daily-run"))
-    feed = sources.order_feed(spark, tables)
-    last = feed.agg(F.max("batch_date")).collect()[0][0]
-    if last is not None:
-        for ds in (last - dt_.timedelta(days=1), last):
-            run_day(lake, feed, ds, strict=False)
+    run_dates(lake, sources.order_feed(spark, tables))
     return lake.read(analytics.KPI_TABLE, schemas.SELLER_REVENUE_DAILY)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators import envelopes, joins
+from orderlake.operators import envelopes
 from orderlake.plans.lake import DYNAMIC, Lake, rebalanced
 from orderlake.session import scratch_lake
 from orderlake.sources import tables as sources
@@ -55,7 +55,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     )
     # One row per date folder, so the lookup is small however large a day is.
     landed = rows.groupBy("folder").agg(F.max("file_modification_time").alias("landed_at"))
-    return joins.join_small(rows, landed, ["folder"]).select(
+    return rows.join(landed, "folder").select(
         F.concat("folder", F.lit("#"), F.lpad(F.col("offset").cast("string"), 12, "0")).alias("path"),
         "landed_at",
         F.col("value").alias("body"),

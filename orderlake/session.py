@@ -27,10 +27,8 @@ RECOMMENDED_CONF = {
 # task start-up, small enough that one task's sort or hash table fits in an
 # executor's memory without heavy spilling.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Initial shuffle partitions stay within these bounds: below, a cluster's
-# cores idle; above, shuffle bookkeeping (map outputs x reducers) dominates.
+# With fewer initial shuffle partitions a cluster's cores idle.
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def cluster_conf(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
@@ -42,7 +40,7 @@ def cluster_conf(input_bytes: int, total_cores: int, target_bytes: int = TARGET_
     and splits skewed ones, since one seller may hold a large share of rows.
     """
     by_size = math.ceil(input_bytes / target_bytes)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, 3 * total_cores, by_size))
+    partitions = max(MIN_SHUFFLE_PARTITIONS, 3 * total_cores, by_size)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(target_bytes),

@@ -26,21 +26,6 @@ def path_date(path: Column) -> Column:
     return F.regexp_extract(path, PATH_DATE, 1).try_cast("date")
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores over all of them.
-
-    Parsing JSON is the CPU-heavy step of every bronze job. A large input
-    already has many partitions and is left as it is; a small one (a single
-    file or row group) would otherwise be parsed by one task. ``docs`` is a
-    scan (or a micro-batch of one), so its partition count is known without
-    running anything.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores)
-
-
 def parsed(docs: DataFrame) -> DataFrame:
     """Add ``v``: the body parsed to a variant (NULL when it is not one JSON value).
 
@@ -50,7 +35,7 @@ def parsed(docs: DataFrame) -> DataFrame:
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
-    return spread(docs).withColumn("v", F.when(F.size(pair) == 2, pair[0]))
+    return docs.withColumn("v", F.when(F.size(pair) == 2, pair[0]))
 
 
 def _orders_array(v: Column) -> Column:

@@ -26,34 +26,11 @@ def as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def clustered_if_small(scan: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a scan by ``keys`` when it has fewer partitions than there are cores.
-
-    A keyed aggregation on ``keys`` then reuses this partitioning, so a
-    sort-based merge runs on every core instead of on the one or two tasks a
-    small table (a single Parquet row group) is read with. Only for keys with
-    many distinct values, such as order keys; a large table keeps its natural
-    partitioning and the partial aggregation before the shuffle, which
-    collapses repeated deliveries map-side. ``scan`` must be a table read
-    (no shuffle), so that its partition count is known without running
-    anything.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(*keys)
-
-
 def order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines as the daily fetches delivered them (``fetched_at``, ``line_no`` = arrival)."""
     return read_table(spark, folder, "order_feed", schemas.ORDER_FEED)
 
 
-def order_feed_by_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The order feed, clustered by ``(order_id, dt)`` when the table is small (see :func:`clustered_if_small`)."""
-    return clustered_if_small(order_feed(spark, folder), schemas.FACT_KEY)
-
-
 def bronze_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Landed bronze files: ``path``, ``landed_at`` and the raw ``body`` text."""
     return read_table(spark, folder, "bronze_docs", schemas.BRONZE_DOCS)

@@ -83,29 +83,13 @@ def test_fact_merge_reads_only_touched_date_folders(spark, small_tables, lake_ro
     assert {r.dt for r in stored.select("dt").distinct().collect()} <= {dt.date(2026, 6, 1)}
 
 
-def test_small_side_is_broadcast_only_under_its_row_limit(spark):
-    from orderlake.operators import joins
-
-    big = spark.range(200).select((F.col("id") % 7).alias("k"), F.col("id"))
-    small = spark.range(5).select(F.col("id").alias("k"))
-    hinted = joins.checked_small(small)._jdf.queryExecution().analyzed().toString()
-    unhinted = joins.checked_small(small, max_rows=4)._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" in hinted and "strategy=broadcast" not in unhinted
-    under = joins.join_small(big, small, ["k"], "left_semi")
-    over = joins.join_small(big, small, ["k"], "left_semi", max_rows=4)
-    assert "BroadcastHashJoin" in _plan(under)
-    expected = sorted(r.id for r in big.where(F.col("k") < 5).collect())
-    assert sorted(r.id for r in under.collect()) == expected
-    assert sorted(r.id for r in over.collect()) == expected
-
-
-def test_cluster_settings_scale_with_input_within_bounds():
-    from orderlake.session import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, cluster_conf
+def test_cluster_settings_scale_with_input():
+    from orderlake.session import MIN_SHUFFLE_PARTITIONS, TARGET_PARTITION_BYTES, cluster_conf
 
     small = cluster_conf(10 * 1024**3, total_cores=16)
     assert int(small["spark.sql.shuffle.partitions"]) == MIN_SHUFFLE_PARTITIONS
     big = cluster_conf(100 * 1024**4, total_cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(big["spark.sql.shuffle.partitions"]) * TARGET_PARTITION_BYTES == 100 * 1024**4
     mid = cluster_conf(5 * 1024**4, total_cores=8000)
     assert int(mid["spark.sql.shuffle.partitions"]) == 24000
     assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -56,6 +56,16 @@ def test_two_days_load_the_latest_fetches_and_refresh_each_day(spark, small_tabl
         assert _rows(lake.read(name, schema), schema.fieldNames()) == before[name], name
 
 
+def test_all_dates_at_once_load_every_latest_fetch(spark, small_tables):
+    feed = spark.read.schema(schemas.ORDER_FEED).parquet(f"{small_tables}/order_feed.parquet")
+    days = [r.batch_date for r in feed.select("batch_date").distinct().collect()]
+    # The later batch date wins, whenever it was fetched.
+    by_date = envelopes.latest_fetches(feed).withColumn("fetched_at", F.col("batch_date").cast("timestamp"))
+    want = kpis.kpis_backfill(kpis.seller_revenue_daily(expected_facts(by_date, days)))
+    columns = schemas.SELLER_REVENUE_DAILY.fieldNames()
+    assert _rows(daily.daily_run(spark, small_tables), columns) == _rows(want, columns)
+
+
 def test_strict_day_stops_before_the_analytics_stages(spark, lake_root):
     # A made-up fetch of two orders; the second was sent without a customer id.
     day = dt.date(2026, 3, 2)
