@@ -93,14 +93,27 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _earlier(met: dict[int, tuple[int, int]], windows: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each window (its hash) was met at an earlier place, in ``met`` or among these, which are in order of ids."""
+    distinct, at, same = np.unique(windows, return_index=True, return_inverse=True)
+    places = zip(doc_ids[at].tolist(), starts[at].tolist())
+    first = [min(met.get(window, place), place) for window, place in zip(distinct.tolist(), places)]
+    met.update(zip(distinct.tolist(), first))
+    doc_id, start = np.array(first, np.int64).reshape(-1, 2)[same].T
+    return (doc_id < doc_ids) | (doc_id == doc_ids) & (start < starts)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches around repeated anchors, and what deals them out: the anchor, or the window's hash at common anchors.
 
     A stretch has no words where an equal one that stands earlier was met before.
     """
     met: dict[int, tuple[int, int]] = {}
+    met_windows: dict[int, tuple[int, int]] = {}
     for batch in batches:
-        rows = []
+        rows, texts = [], []
+        none = np.zeros(0, np.int64)
+        owners, starts, windows = [none], [none], [none]
         for doc_id, text, repeated, common in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[0]):
             text = utf8(text)
             hashes = _hashes.of(text.split())
@@ -108,21 +121,34 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchors = anchors.view(np.int64)
             cut = np.isin(anchors, np.array(common, np.int64))
             whole = np.isin(anchors, np.array(repeated, np.int64)) & ~cut
-            windows = np.flatnonzero(np.repeat(cut, end - first))
-            dealt = np.concatenate([anchors[whole], runs(hashes, WINDOW).view(np.int64)[windows]]).tolist()
-            starts = np.concatenate([first[whole], windows]).tolist()
-            ends = np.concatenate([end[whole], windows + 1]).tolist()
             # 40 bits for a word: five of its eight bytes.
             written = (hashes >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
             key = _row_key(text)
-            for by, a, b in zip(dealt, starts, ends):
+            for anchor, a, b in zip(anchors[whole].tolist(), first[whole].tolist(), end[whole].tolist()):
                 words = written[5 * a : 5 * (b + WINDOW - 1)]
                 known = met.get(hash(words), (doc_id, a)) < (doc_id, a)
                 if not known:
                     met[hash(words)] = doc_id, a
-                rows.append((doc_id, key, by, a, b, None if known else words))
-            if len(met) > REMEMBERED_STRETCHES:
-                met.clear()
+                rows.append((doc_id, key, anchor, a, b, None if known else words))
+            if cut.any():
+                starts.append(np.flatnonzero(np.repeat(cut, end - first)))
+                windows.append(runs(hashes, WINDOW).view(np.int64)[starts[-1]])
+                owners.append(np.full(len(starts[-1]), len(texts)))
+                texts.append((doc_id, key, written))
+        owner, start, window = np.concatenate(owners), np.concatenate(starts), np.concatenate(windows)
+        if len(owner):
+            known = _earlier(met_windows, window, np.array([t[0] for t in texts], np.int64)[owner], start)
+            for i, a, by in zip(owner[~known].tolist(), start[~known].tolist(), window[~known].tolist()):
+                rows.append((*texts[i][:2], by, a, a + 1, texts[i][2][5 * a : 5 * (a + WINDOW)]))
+            # Known windows that follow each other are one stretch.
+            owner, start = owner[known], start[known]
+            new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+            last = np.append(new[1:], len(start))[: len(new)] - 1
+            for i, a, b in zip(owner[new].tolist(), start[new].tolist(), start[last].tolist()):
+                rows.append((*texts[i][:2], None, a, b + 1, None))
+        for held in (met, met_windows):
+            if len(held) > REMEMBERED_STRETCHES:
+                held.clear()
         columns = list(zip(*rows)) if rows else [[]] * 6
         yield _batch("doc_id row_key dealt_by first end words", [pa.int64()] * 5 + [pa.binary()], columns)
 
