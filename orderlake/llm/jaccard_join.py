@@ -189,6 +189,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones of ``pairs``. Only documents that stand in one have their whole sets stored."""
+        pairs = stored(pairs, f"{name}-pairs")
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(stored_sets(texts.join(needed, "doc_id", "left_semi")), f"{name}-sets")
+        return stored(similar_pairs(pairs, sets), f"{name}-links")
+
     texts = texts_of(docs)
     all_sketches = stored(sketches(texts, common_shingles(texts)), "sketches")
     linked = all_sketches.where("size > 0 and doc_id is not null")
@@ -206,9 +213,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "nth").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
         .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     )
-    needed = postings.select("doc_id").distinct()
-    sets = stored(stored_sets(texts.join(needed, "doc_id", "left_semi")), "sets")
-    links = stored(similar_pairs(stored(possible_pairs(nearest, points), "near-pairs"), sets), "near-links")
+    links = verified(possible_pairs(nearest, points), "near")
     near = stored(connected_components(links), "near-components")
 
     labelled = postings.join(near, F.col("doc_id") == F.col("node"), "left").select(
@@ -220,7 +225,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .groupBy("n", "least", "most", "all").agg(F.min("shingle").alias("shingle")).select("shingle")
     )
     across = labelled.join(mixed, "shingle").join(points, ["doc_id", "size"])
-    more = stored(similar_pairs(stored(pairs_across(across), "pairs"), sets), "more-links")
+    more = verified(pairs_across(across), "more")
     same_set = linked.join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
     components = connected_components(links.union(more).union(same_set))
     return all_sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
