@@ -18,17 +18,20 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "<": "c",
 }
-#: Signs that may merely set letters apart.
-SEPARATORS = ".-_*~'^#&%"
 SWAP_COST, DROP_COST, REPEAT_COST = 1.0, 0.5, 0.5
+#: Cost of taking a letter written twice for one; a third and more cost REPEAT_COST.
+DOUBLE_COST = 2.0
+#: Cost of taking these signs for punctuation at either end of a word, where they hardly stand otherwise.
+UNUSUAL_MARKS, UNUSUAL_COST = "$@", 3.0
+#: Readings kept for each state of the lattice, and for a whole word.
+KEPT, READINGS = 4, 8
 
-#: Single characters set apart by spaces, four or more.
-SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
-_REPEATED = re.compile(r"(.)\1\1")
 _MARKS = string.punctuation + "¡¿«»“”„…"
-_OPENING_MARKS = "".join(c for c in _MARKS if c not in "$@")
-#: Longer words are left as they are.
-LONGEST = 40
+PLAIN_MARKS = "".join(c for c in _MARKS if c not in LOOKALIKES)
+_SET_APART = rf"[{re.escape(_MARKS)}]*+(?!\S)"
+#: Three or more characters set apart by spaces; each may be repeated, and marks may follow it.
+SPACED_OUT = re.compile(rf"(?<!\S)(\S)\1*+{_SET_APART}(?:\s++(\S)\2*+{_SET_APART}){{2,}}")
+_REPEATED = re.compile(r"(.)\1+")
 
 #: Character classes of the language model: 0 for what stands between words, a to z, and other letters.
 CLASSES = 28
@@ -60,29 +63,65 @@ def _class(letter: str) -> int:
 
 def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest reading of a lower-case word: its letters, without marks around it."""
-    # Signs after a word are punctuation; before it, some stand for its first letter.
-    word = word.rstrip(_MARKS).lstrip(_OPENING_MARKS)
-    if word.isalpha() and not _REPEATED.search(word):
-        return word
-    if not any(c.isalpha() for c in word) or len(word) > LONGEST:
-        return word
-    # Best path for each last two letters: its cost and the word so far.
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for sign in word:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-
-        def offer(state: tuple[int, int], cost: float, read: str) -> None:
-            if state not in following or cost < following[state][0]:
-                following[state] = cost, read
-
-        for (a, b), (cost, read) in paths.items():
-            for letter in sign if sign.isalpha() else LOOKALIKES.get(sign, ""):
-                c = _class(letter)
-                offer((b, c), cost + costs[a, b, c] + (0 if letter == sign else SWAP_COST), read + letter)
-            if read.endswith(sign):
-                offer((a, b), cost + REPEAT_COST, read)
-            elif sign in SEPARATORS or not (sign.isalpha() or sign in LOOKALIKES):
-                offer((a, b), cost + DROP_COST, read)
-        paths = following or paths
-    return min((cost + costs[a, b, 0], read) for (a, b), (cost, read) in paths.items())[1]
-
+    return readings(word, costs)[0]
+
+
+def squeezed(word: str) -> str:
+    """The word with every repeated letter once; all readings of a plain word share it."""
+    return _REPEATED.sub(r"\1", word)
+
+
+def readings(written: str, costs: np.ndarray) -> list[str]:
+    """What a lower-case word can stand for, the likeliest reading first.
+
+    In letters set apart by spaces, every space is a gap within a word or the
+    end of one, so a reading can have several words. Look-alikes at either end
+    are letters or punctuation.
+    """
+    written = written.strip(PLAIN_MARKS)
+    if written.isalpha() and not _REPEATED.search(written) or not any(c.isalpha() for c in written):
+        return [written.strip(_MARKS)]
+    first, last = len(written) - len(written.lstrip(_MARKS)), len(written.rstrip(_MARKS))
+    flat = memoryview(np.ascontiguousarray(costs, np.float64)).cast("B").cast("d")
+    # For each last two classes, the cheapest paths: by a hash of what was read, its cost and its letters as a linked list.
+    paths: dict[int, dict[int, tuple[float, tuple | None]]] = {0: {0: (0.0, None)}}
+    for place, sign in enumerate(written):
+        plain = sign.isalpha()
+        options = [(c, _class(c), 0.0 if plain else SWAP_COST) for c in (sign if plain else LOOKALIKES.get(sign, ""))]
+        dropped = None
+        if sign.isspace():
+            options, dropped = [(" ", 0, 0.0)], 0.0
+        elif not options:
+            dropped = DROP_COST
+        elif not plain and sign in _MARKS and not first <= place < last:
+            dropped = UNUSUAL_COST if sign in UNUSUAL_MARKS else DROP_COST
+        repeated = REPEAT_COST if written[max(0, place - 2) : place] == sign * 2 else DOUBLE_COST
+        following: dict[int, dict[int, tuple[float, tuple | None]]] = {}
+
+        def offer(state: int, key: int, cost: float, read: tuple | None) -> None:
+            held = following.setdefault(state, {})
+            if key not in held or cost < held[key][0]:
+                held[key] = cost, read
+
+        for state, held in paths.items():
+            for key, (cost, read) in held.items():
+                for letter, c, swap in options:
+                    offer(state % CLASSES * CLASSES + c, hash((key, letter)), cost + flat[state * CLASSES + c] + swap, (read, letter))
+                    if read and read[1] == letter:
+                        offer(state, key, cost + repeated + swap, read)
+                if dropped is not None:
+                    offer(state, key, cost + dropped, read)
+        for state, held in following.items():
+            if len(held) > KEPT:
+                following[state] = dict(sorted(held.items(), key=lambda path: path[1][0])[:KEPT])
+        paths = following
+    ends = [(cost + flat[state * CLASSES], read) for state, held in paths.items() for cost, read in held.values()]
+    return [_spelled(read) for _, read in sorted(ends, key=lambda end: end[0])[:READINGS]]
+
+
+def _spelled(read: tuple | None) -> str:
+    letters = []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return "".join(reversed(letters))

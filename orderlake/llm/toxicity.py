@@ -56,7 +56,9 @@ class ToxicityModel:
         return out
 
     def weight(self, word: str) -> float:
-        return max((self.lexicon.get(f, 0.0) for f in features(deobfuscation.restore(word, self.costs))), default=0.0)
+        """The largest weight among all that the written word can stand for."""
+        found = (f for reading in deobfuscation.readings(word, self.costs) for f in features(reading))
+        return max((self.lexicon.get(f, 0.0) for f in found), default=0.0)
 
 
 _remembered: dict[int, dict[str, float]] = {}
@@ -77,23 +79,31 @@ class _WordWeights(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
+        self.squeezed = {deobfuscation.squeezed(f) for f in model.lexicon}
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        weight = self[word] = self.model.weight(word)
+        weight = self[word] = self.model.weight(word) if self.may_weigh(word) else 0.0
         return weight
 
+    def may_weigh(self, word: str) -> bool:
+        """Whether a reading can be in the lexicon; tells without decoding for words of letters only."""
+        plain = deobfuscation.squeezed(word.strip(deobfuscation.PLAIN_MARKS))
+        if not plain.isalpha():
+            return True
+        return plain in self.squeezed or any(plain[:n] + "-" in self.squeezed for n in range(1, BEGINNINGS[-1] + 1))
+
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words of a text, and letters set apart by spaces as one word more."""
+    """Lower-case words of a text, and each run of letters set apart by spaces as one more."""
     text = text.lower()
-    return text.split() + [run.replace(" ", "") for run in deobfuscation.SPACED_OUT.findall(text)]
+    return text.split() + [" ".join(run[0].split()) for run in deobfuscation.SPACED_OUT.finditer(text)]
 
 
-def features(word: str) -> list[str]:
-    """A word, and its beginnings with a mark that they are not whole."""
-    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n)] if len(word) > 2 else []
+def features(reading: str) -> list[str]:
+    """Each word of a reading, and its beginnings with a mark that they are not whole."""
+    return [f for word in reading.split() if len(word) > 2 for f in (word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n))]
 
 
 def held_out(doc_id: Column) -> Column:

@@ -178,6 +178,18 @@ def test_disguised_words_are_restored(small):
         assert deobfuscation.restore(written, costs) == plain
 
 
+def test_insults_are_found_in_every_disguise(small):
+    # Insults and disguises made up for the test.
+    model = toxicity.ToxicityModel(toxicity.character_model(small), {"stupid": 3.0, "ass": 3.0, "scum": 3.0})
+    spaced = ["you are a s t u p i d person", "such a s s", "s c u m!", "he is s  t  u  p  i  d."]
+    drawn_out = ["stuupid", "st" + "u" * 60 + "pid", "sstupidd"]
+    for text in [*spaced, *drawn_out, "a$$", "you a$$!", "$cum"]:
+        assert model.evidence([text])[0, 2] == 3.0, text
+    for text in ["you are a person", "as a rule", "a b c", "x " * 60, "", "$$ !! 455"]:
+        assert model.evidence([text])[0, 2] == 0.0, text
+    assert deobfuscation.restore("stuupid", model.costs) == deobfuscation.restore("st" + "u" * 60 + "pid", model.costs) == "stupid"
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     rows = toxicity.toxicity_scores(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").collect()
