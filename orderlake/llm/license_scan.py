@@ -1,7 +1,8 @@
 """Find licenses in texts: by their names, and by notices that hold most of a template's words.
 
-The second part is an exact set-similarity join of text blocks (lines) with
-license templates. A block matches a template if it holds at least four fifths
+The second part is an exact set-similarity join of text blocks with license
+templates. Blocks are lines, and all runs of consecutive words a little longer
+than the template, as notices are mostly wrapped over several lines. A block matches a template if it holds at least four fifths
 of its distinct words. The template's words are put in order of how many
 documents hold them, rarest first. A matching block must hold one of the first
 fifth (its prefix), needs enough words at all (length), and enough of the
@@ -33,6 +34,8 @@ TEMPLATES = [
 ]
 #: Share of a template's distinct words that a block must hold, in percent.
 CONTAINED = 80
+#: Length of a run of words, in percent of the template's: leaves room for marks and names put in between.
+RUN_LENGTH = 125
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MARK = "\x01"
@@ -58,9 +61,22 @@ def by_rarity(low: DataFrame, templates: list[tuple[str, str]]) -> list[tuple[st
     return [(label, sorted(set(template.split()), key=lambda w: (counts.get(w, 0), w))) for label, template in templates]
 
 
-def containment(lines: Column, words: list[str]) -> Column:
-    """The largest share of the template's words in one of the lines, if large enough, else 0."""
-    need = -(-CONTAINED * len(words) // 100)
+def needed(words: list[str]) -> int:
+    """How many of a template's distinct words a block must hold."""
+    return -(-CONTAINED * len(words) // 100)
+
+
+def word_runs(text_words: Column, words: list[str], length: int) -> Column:
+    """All runs of so many consecutive words that start with one of the template's; none if the text lacks too many of them."""
+    every = F.array(*[F.lit(w) for w in words])
+    starts = F.filter(F.sequence(F.lit(1), F.size(text_words)), lambda i: F.array_contains(every, F.element_at(text_words, i)))
+    runs = F.transform(starts, lambda i: F.slice(text_words, i, length))
+    return F.when(F.size(F.array_intersect(every, text_words)) >= needed(words), runs).otherwise(F.array().cast("array<array<string>>"))
+
+
+def containment(blocks: Column, words: list[str]) -> Column:
+    """The largest share of the template's words in one of the blocks, if large enough, else 0."""
+    need = needed(words)
     prefix = F.array(*[F.lit(w) for w in words[: len(words) - need + 1]])
     every = F.array(*[F.lit(w) for w in words])
 
@@ -70,7 +86,7 @@ def containment(lines: Column, words: list[str]) -> Column:
         held = F.size(F.array_intersect(every, block))
         return F.when(enough, F.when(held >= need, held / len(words))).otherwise(F.lit(0.0))
 
-    return F.coalesce(F.array_max(F.transform(lines, share)), F.lit(0.0))
+    return F.coalesce(F.array_max(F.transform(blocks, share)), F.lit(0.0))
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -86,6 +102,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
         F.col("doc_id").cast("long").alias("doc_id"), F.translate(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), MARK, " ").alias("low")
     )
     ordered = by_rarity(low, templates)
+    lengths = [-(-RUN_LENGTH * len(template.split()) // 100) for _, template in templates]
     phrase = "(?<![0-9a-z\\x{80}-\\x{10FFFF}])(" + "|".join(p.replace(" ", GAP) for p in PHRASES.values()) + ")(?![0-9a-z\\x{80}-\\x{10FFFF}])"
     rare = F.array(*[F.lit(w) for w in sorted({w for _, words in ordered for w in words[: len(words) + -(-CONTAINED * len(words) // -100) + 1]})])
     words = low.withColumn("words", words_in(F.col("low")))
@@ -96,15 +113,20 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
         (F.size("words") - edges).cast("long").alias("n_words"),
         F.coalesce(parts, F.array(F.lit(""))).alias("parts"),
         F.when(F.arrays_overlap("words", rare), F.transform(F.split("low", "\n"), words_in)).alias("lines"),
+        F.when(F.arrays_overlap("words", rare), F.col("words")).alias("words"),
     )
     named = F.size("parts") > 1
 
     def stands(name: str) -> Column:
         return F.exists(F.slice("parts", 2, F.size("parts")), lambda part: F.startswith(part, F.lit(name.split()[0])))
 
+    def found(own: list[str], length: int) -> Column:
+        blocks = F.concat("lines", word_runs(F.col("words"), own, length))
+        return F.when(F.col("lines").isNotNull(), containment(blocks, own)).otherwise(F.lit(0.0))
+
     shares = marked.select(
         "*",
-        *[F.when(F.col("lines").isNotNull(), containment(F.col("lines"), own)).otherwise(F.lit(0.0)).alias(f"share_{i}") for i, (_, own) in enumerate(ordered)],
+        *[found(own, length).alias(f"share_{i}") for i, ((_, own), length) in enumerate(zip(ordered, lengths))],
         F.array_compact(F.array(*[F.when(stands(name), F.lit(label)) for label, name in PHRASES.items()])).alias("names"),
     )
     notices = F.array_compact(F.array(*[F.when(F.col(f"share_{i}") > 0, F.lit(label)) for i, (label, _) in enumerate(ordered)]))

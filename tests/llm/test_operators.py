@@ -278,6 +278,20 @@ def test_license_names_and_notices(spark, odd):
     assert license_scan.find_licenses(odd).count() == len(ODD_ROWS)
 
 
+def test_wrapped_license_notices(spark):
+    bsd = """/* Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following
+ * conditions are met: */"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    # The same words far apart are no notice.
+    scattered = "\n".join(word + " and so on" * 5 for word in bsd.split())
+    rows = [(1, f"x = 1\n{bsd}\ny = 2"), (2, mit), (3, mit.replace("\n", "\r\n# ")), (4, scattered), (5, "\n".join(bsd.split()))]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in got] == [("bsd", 1.0), ("mit", 1.0), ("mit", 1.0), ("", 0.0), ("bsd", 1.0)]
+
+
 def test_benchmark_items_are_found_also_when_changed(spark, odd):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "one two"), (3, None), (4, " ".join(f"other{i}" for i in range(30)))], "item_id long, text string")
     changed = PASSAGE.replace("word39", "another")
