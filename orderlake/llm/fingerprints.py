@@ -7,7 +7,7 @@ or subtracting its vector, without reading the rest of the document.
 
 A vector has two parts. The first ``IDENTITY`` lanes (modulo 2^64) come from a
 hash of the whole paragraph: equal sums mean equal paragraphs. The other
-``LIKENESS`` lanes (modulo 2^16) count the paragraph's word pairs in random
+``LIKENESS`` lanes (modulo 2^32, more than any text has words) count the paragraph's word pairs in random
 places with random signs, so that the angle between two fingerprints tells how
 much text two documents share.
 """
@@ -41,7 +41,7 @@ class Fingerprint:
 
     def __init__(self, identity: np.ndarray | None = None, likeness: np.ndarray | None = None):
         self.identity = np.zeros(IDENTITY, np.uint64) if identity is None else identity
-        self.likeness = np.zeros(LIKENESS, np.uint16) if likeness is None else likeness
+        self.likeness = np.zeros(LIKENESS, np.uint32) if likeness is None else likeness
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.identity + other.identity, self.likeness + other.likeness)
@@ -56,7 +56,7 @@ class Fingerprint:
         return hash(str(self))
 
     def __str__(self) -> str:
-        return base64.b64encode(self.identity.astype("<u8").tobytes() + self.likeness.astype("<u2").tobytes()).decode()
+        return base64.b64encode(self.identity.astype("<u8").tobytes() + self.likeness.astype("<u4").tobytes()).decode()
 
 
 class _WordHashes(dict):
@@ -88,14 +88,14 @@ def fingerprint(text: str | None) -> Fingerprint:
     mixed = (before * np.uint64(31) + hashed) * _MIX >> np.uint64(40)
     lane = (mixed % np.uint64(2 * LIKENESS)).astype(np.int64)
     counts = np.bincount(lane, minlength=2 * LIKENESS)
-    return Fingerprint(identity, (counts[:LIKENESS] - counts[LIKENESS:]).astype(np.uint16))
+    return Fingerprint(identity, (counts[:LIKENESS] - counts[LIKENESS:]).astype(np.uint32))
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
     """How alike two documents are, from 0 to 1, by their fingerprints alone."""
     if (a.identity == b.identity).all():
         return 1.0
-    x, y = a.likeness.view(np.int16).astype(np.float64), b.likeness.view(np.int16).astype(np.float64)
+    x, y = a.likeness.view(np.int32).astype(np.float64), b.likeness.view(np.int32).astype(np.float64)
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / size))) if size else 0.0
 

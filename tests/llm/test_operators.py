@@ -262,6 +262,12 @@ def test_fingerprints_add_up():
     assert whole - fingerprints.fingerprint("c d") == fingerprints.fingerprint("a b\nx y z")
 
 
+def test_likeness_of_long_repetitive_texts():
+    text = "word " * 40_000
+    own, edited = fingerprints.fingerprint(text), fingerprints.edited_text(text, "other " * 40_000)
+    assert fingerprints.likeness(own, fingerprints.edited_fingerprint(text, own, edited)) > 0.9
+
+
 def test_every_document_is_edited_with_the_next(odd):
     texts = [text for _, text in texts_by_id(odd)]
     want = sorted(hashlib.sha256(fingerprints.edited_text(a, b).encode()).hexdigest() for a, b in zip(texts, texts[1:] + texts[:1]))
