@@ -24,10 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    components = jaccard_join.similar_documents(docs)
-    copies = components.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows with the same id and text become one. Rows without an id take part
+    too, and are kept only if no near copy has an id.
+    """
+    # Keys from the text's hash, above all usual ids.
+    no_id = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn("copy_key", F.coalesce(F.col("doc_id").cast("long"), no_id))
+    components = jaccard_join.similar_documents(keyed.select(F.col("copy_key").alias("doc_id"), "text"))
+    copies = components.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_key")).distinct()
+    kept = keyed.join(copies.hint("shuffle_hash"), "copy_key", "left_anti")
+    return kept.dropDuplicates(["copy_key", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

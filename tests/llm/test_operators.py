@@ -307,6 +307,14 @@ def test_benchmark_items_are_found_also_when_changed(spark, odd):
     assert decontamination.without_items(odd, items).columns == odd.columns
 
 
+def test_copies_with_the_same_id_or_none_are_dropped(spark):
+    other = PASSAGE.replace("word", "term")
+    rows = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (2, PASSAGE), (None, other), (None, other), (None, "alone"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, PASSAGE), (None, other), (None, "alone"), (3, None)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     packed = corpus_pipeline.run(spark, small_tables)
