@@ -2,11 +2,11 @@
 
 A window of a document as long as an item is compared with the item in three
 steps. Only windows that hold a five-word shingle of the item can be similar,
-so the others are left out. The rest get a SimHash: 64 signs, each a majority
-over the window's shingles. Split into RADIUS + 1 blocks, two fingerprints
-that differ in at most RADIUS bits agree in a block at least, so equal blocks
-give all candidates. Their weighted shingle similarity is then computed
-exactly; a shingle weighs more the fewer items hold it.
+so an index of the items' shingles gives all candidates. Each gets a SimHash:
+64 signs, each a majority over the window's shingles. Those that differ from
+the item's in more than RADIUS bits are left out. The weighted shingle
+similarity of the rest is then computed exactly; a shingle weighs more the
+fewer items hold it.
 """
 
 from __future__ import annotations
