@@ -1,6 +1,8 @@
 """Find documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-The result is exact; only equal 64-bit hashes of different shingles could
+The result is each document's component, not the links within it: documents
+that are already in one component are not compared further. Components are
+exact; only equal 64-bit hashes of different shingles could
 change it. The steps:
 
 1. Documents with the same set become one. Each set keeps a prefix: its first
