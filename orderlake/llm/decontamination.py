@@ -54,9 +54,13 @@ def window_fingerprints(shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items, indexed by their shingles."""
+    """Benchmark items, indexed by their shingles.
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    If they are a part of the benchmark, ``shared`` tells how many items of all
+    hold a shingle, where it's more than one, and ``total`` how many there are.
+    """
+
+    def __init__(self, rows: list[tuple[int, str]], shared: dict[int, int] | None = None, total: int | None = None):
         self.ids: list[int] = []
         self.shingles: list[np.ndarray] = []
         self.lengths: list[int] = []
@@ -72,13 +76,13 @@ class Items:
                 self.holders[shingle].append(i)
         self.known = np.array(sorted(self.holders), np.uint64)
         self.short = any(n < SHINGLE_WORDS for n in self.lengths)
-        self.most = 1 + np.log(max(1, len(self.ids)))
+        self.shared = {s: len(held) for s, held in self.holders.items() if len(held) > 1} if shared is None else shared
+        self.most = 1 + np.log(max(1, len(self.ids) if total is None else total))
         self.fingerprints = [window_fingerprints(s, len(s))[0] for s in self.shingles]
         self.blocks = np.array_split(np.arange(64), RADIUS + 1)
 
     def weight(self, shingle: int) -> float:
-        held = len(self.holders.get(shingle, ()))
-        return self.most - np.log(held) if held else self.most
+        return self.most - np.log(self.shared.get(shingle, 1))
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weight of the shingles in both over the weight of those in either."""
@@ -143,12 +147,29 @@ def _stretches(hits: list[int], size: int) -> Iterator[tuple[int, int]]:
     yield first, last
 
 
+def shared_shingles(benchmark: DataFrame) -> tuple[dict[int, int], int]:
+    """How many items hold each shingle that several hold, and how many items have words."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_groups(batches):
+            own = [np.unique(runs(words, SHINGLE_WORDS)) for words in map(plain_words, texts) if len(words)]
+            shingles = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+            # A null for each item counts the items.
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(shingles), pa.nulls(len(own), pa.int64())])], names=["shingle"])
+
+    counts = benchmark.select("item_id", "text").mapInArrow(held, "shingle long").groupBy("shingle").count()
+    rows = counts.where("shingle is null or count > 1").collect()
+    return {s % 2**64: n for s, n in rows if s is not None}, sum(n for s, n in rows if s is None)
+
+
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The benchmark's items in blocks that fit in a task. Items without an id or words are left out."""
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().dropDuplicates()
     blocks = max(1, -(-rows.count() // ITEMS_PER_BLOCK))
+    shared, total = shared_shingles(rows) if blocks > 1 else (None, None)
     for block in range(blocks):
-        yield Items([tuple(r) for r in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()])
+        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield Items([tuple(r) for r in own], shared, total)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -307,6 +307,15 @@ def test_benchmark_items_are_found_also_when_changed(spark, odd):
     assert decontamination.without_items(odd, items).columns == odd.columns
 
 
+def test_similarity_does_not_depend_on_item_blocks(spark, odd, monkeypatch):
+    rows = [(i, f"{PASSAGE} own{i} end{i}") for i in range(4)] + [(9, " ".join(f"other{i}" for i in range(30)))]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{PASSAGE} own1 end1"), (2, f"{PASSAGE} own2 changed")], "doc_id long, text string")
+    whole = sorted(map(tuple, decontamination.find_items(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 2)
+    assert whole and sorted(map(tuple, decontamination.find_items(docs, items).collect())) == whole
+
+
 def test_copies_with_the_same_id_or_none_are_dropped(spark):
     other = PASSAGE.replace("word", "term")
     rows = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (2, PASSAGE), (None, other), (None, other), (None, "alone"), (3, None), (3, None)]
