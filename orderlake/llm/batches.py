@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +22,24 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
+def slices(batch: pa.RecordBatch, column: int, most: int = CHARACTERS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in parts of about ``most`` bytes of text in a column; a longer text is alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    start, held = 0, 0
+    for row, size in enumerate(sizes.tolist()):
+        if held + size > most and row > start:
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    yield batch.slice(start)
+
+
 def text_groups(batches: Iterable[pa.RecordBatch], most: int = CHARACTERS_AT_ONCE) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of the batches' first two columns, in groups of about ``most`` characters."""
     ids: list = []
     texts: list[str] = []
     held = 0
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch, 1, most)):
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids.append(doc_id)
             texts.append(text)
@@ -50,8 +63,9 @@ def with_computed(docs: DataFrame, fields: str, compute: Callable[[list[str]], l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "__text"]
-            made = compute(batch.column(batch.schema.names.index("__text")).to_pylist())
-            yield pa.RecordBatch.from_arrays([*own, *made], names=[*kept, *new.fieldNames()])
+            at = batch.schema.names.index("__text")
+            for part in slices(batch, at):
+                own = [part.column(i) for i in range(part.num_columns) if i != at]
+                yield pa.RecordBatch.from_arrays([*own, *compute(part.column(at).to_pylist())], names=[*kept, *new.fieldNames()])
 
     return texts.mapInArrow(run, T.StructType([*texts.select(*kept).schema.fields, *new.fields]))

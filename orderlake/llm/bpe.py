@@ -13,9 +13,9 @@ from array import array
 
 import regex
 
+from orderlake.llm.memory import Remembered, kept_by_worker
+
 VOCABULARY_FILE = "byte_bpe_50k.json"
-#: Remembered words per Python worker, about 200 bytes each.
-REMEMBERED_WORDS = 600_000
 
 # The tokenizer's published splitting rule.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -50,14 +50,14 @@ class _CannotCut(Exception):
     """The text has white space next to one of the spaces it was cut at."""
 
 
-class _Words(dict):
+class _Words(Remembered):
     """Word, without the space before it, to its ids as little-endian 32-bit integers."""
 
     def __init__(self, model):
         super().__init__()
         self.model = model
         self.written = _Written()
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Remembered()
 
     def merged(self, piece: str) -> bytes:
         written = "".join(map(self.written.__getitem__, piece))
@@ -70,11 +70,7 @@ class _Words(dict):
             if piece[0] == " " and piece[1:].isalpha():
                 found.append(self[piece[1:]])
                 continue
-            if piece not in self.pieces:
-                if len(self.pieces) >= REMEMBERED_WORDS // 4:
-                    self.pieces.clear()
-                self.pieces[piece] = self.merged(piece)
-            found.append(self.pieces[piece])
+            found.append(self.pieces[piece] if piece in self.pieces else self.pieces.keep(piece, self.merged(piece)))
         return b"".join(found)
 
     def __missing__(self, word: str) -> bytes:
@@ -86,10 +82,7 @@ class _Words(dict):
             ids = self.split(" " + word)
             if "\n" in word:  # the end of one line and the start of the next rarely meet again
                 return ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        return self.keep(word, ids)
 
 
 class TextEncoder:
@@ -114,13 +107,6 @@ class TextEncoder:
         return self.words.split(text)
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
 def worker_encoder(vocabulary_json: str) -> TextEncoder:
     """One encoder for each Python worker, so that its words stay remembered between tasks."""
-    key = hash(vocabulary_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(vocabulary_json)
-    return _encoders[key]
+    return kept_by_worker(hash(vocabulary_json), lambda: TextEncoder(vocabulary_json))

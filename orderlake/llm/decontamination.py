@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import text_groups, texts_of, with_computed
+from orderlake.llm.memory import kept_by_worker
 from orderlake.llm.words import SHINGLE_WORDS, WordHashes, runs, utf8
 from orderlake.sources.tables import table_path
 
@@ -33,12 +34,12 @@ ITEMS_PER_BLOCK = 50_000
 FOUND_SCHEMA = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
 _MARKS = string.punctuation.encode()
-_hashes = WordHashes(lambda word: word.strip(_MARKS))
 
 
 def plain_words(text: str | None) -> np.ndarray:
     """Hashes of a text's words in lower case, without the punctuation around them."""
-    hashed = _hashes.of(utf8((text or "").lower()).split())
+    hashes = kept_by_worker("plain words", lambda: WordHashes(lambda word: word.strip(_MARKS)))
+    hashed = hashes.of(utf8((text or "").lower()).split())
     return hashed[hashed != 0]
 
 

@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from orderlake.llm.batches import texts_of
+from orderlake.llm.memory import Remembered, kept_by_worker
 from orderlake.sources.tables import table_path
 
 IDENTITY, LIKENESS = 4, 256
-#: Remembered word hashes per Python worker.
-REMEMBERED_WORDS = 500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,17 +58,11 @@ class Fingerprint:
         return base64.b64encode(self.identity.astype("<u8").tobytes() + self.likeness.astype("<u4").tobytes()).decode()
 
 
-class _WordHashes(dict):
+class _WordHashes(Remembered):
     """Word to a 40-bit hash."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        hashed = self[word] = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 24
-        return hashed
-
-
-_word_hash = _WordHashes().__getitem__
+        return self.keep(word, xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 24)
 
 
 def fingerprint(text: str | None) -> Fingerprint:
@@ -79,7 +72,8 @@ def fingerprint(text: str | None) -> Fingerprint:
     identity = np.frombuffer(hashes, "<u8").reshape(-1, IDENTITY).sum(axis=0, dtype=np.uint64)
     words = [p.split() for p in paragraphs]
     ends = np.cumsum([len(w) for w in words])
-    hashed = np.fromiter((h for w in words for h in map(_word_hash, w)), np.uint64, int(ends[-1]))
+    word_hash = kept_by_worker("fingerprints", _WordHashes).__getitem__
+    hashed = np.fromiter((h for w in words for h in map(word_hash, w)), np.uint64, int(ends[-1]))
     if len(hashed) == 0:
         return Fingerprint(identity)
     # Each word with the one before it; a paragraph's first word stands alone.

@@ -31,7 +31,7 @@ from xxhash import xxh3_128_hexdigest
 from orderlake.llm.batches import text_groups, texts_of
 from orderlake.llm.components import connected_components
 from orderlake.llm.count_tree import candidate_pairs, group_counts, may_be_similar, similar_enough
-from orderlake.llm.words import SHINGLE_WORDS, WordHashes, runs, utf8
+from orderlake.llm.words import SHINGLE_WORDS, runs, utf8, word_hashes
 from orderlake.session import scratch_lake
 from orderlake.sources.tables import table_path
 
@@ -42,12 +42,10 @@ COUNTED_AT_ONCE = 8_000_000
 #: Documents of one shingle that are compared by one task; more are split into blocks, compared two by two.
 BLOCK_DOCUMENTS = 4_096
 
-_hashes = WordHashes()
-
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles, with A-Z in lower case and words split at ASCII white space."""
-    return np.unique(runs(_hashes.of(utf8(text).lower().split()), SHINGLE_WORDS))
+    return np.unique(runs(word_hashes(utf8(text).lower().split()), SHINGLE_WORDS))
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:

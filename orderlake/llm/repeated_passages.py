@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from orderlake.llm.batches import text_groups, texts_of
 from orderlake.llm.fm_index import FmIndex
-from orderlake.llm.words import WordHashes, runs, utf8
+from orderlake.llm.words import runs, utf8, word_hashes
 from orderlake.session import scratch_lake
 from orderlake.sources.tables import table_path
 
@@ -37,9 +37,6 @@ COMMON_PLACES = STRETCHES_PER_SHARD // 4
 #: Stretches that a task remembers, so as to pass on the words of equal ones only once.
 REMEMBERED_STRETCHES = 200_000
 
-_hashes = WordHashes()
-
-
 _RUNS = WINDOW - ANCHOR_WORDS + 1  # in a window
 
 
@@ -86,7 +83,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text in zip(doc_ids, map(utf8, texts)):
             words = text.split()
-            anchors = anchor_places(_hashes.of(words))
+            anchors = anchor_places(word_hashes(words))
             rows.append((doc_id, _row_key(text), len(words), sha256(b" ".join(words)).hexdigest(), anchors.view(np.int64)))
         yield _batch(
             "doc_id row_key n_words sha256 anchors", [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())], list(zip(*rows))
@@ -116,7 +113,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, starts, windows = [none], [none], [none]
         for doc_id, text, repeated, common in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[0]):
             text = utf8(text)
-            hashes = _hashes.of(text.split())
+            hashes = word_hashes(text.split())
             anchors, first, end = window_anchors(hashes)
             anchors = anchors.view(np.int64)
             cut = np.isin(anchors, np.array(common, np.int64))

@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from orderlake.llm import deobfuscation
 from orderlake.llm.batches import text_groups, texts_of, with_computed
+from orderlake.llm.memory import Remembered, kept_by_worker
 from orderlake.sources.tables import table_path
 
 #: Most labelled documents in each half of the training sample.
@@ -29,7 +30,6 @@ LEAST_TOXIC, LEAST_SHARE = 5, 0.8
 LEXICON_SIZE = 5_000
 BEGINNINGS = (4, 5, 6, 7)
 HELD_OUT_OF = 5
-REMEMBERED_WORDS = 500_000
 
 
 @dataclass
@@ -46,7 +46,7 @@ class ToxicityModel:
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """For each text: 1, the log of one more than the weights of its lexicon words, and the largest of them."""
-        weights = _Weights(self)
+        weights = kept_by_worker(hash((tuple(sorted(self.lexicon.items())), self.costs.tobytes())), lambda: _WordWeights(self))
         out = np.zeros((len(texts), 3))
         out[:, 0] = 1
         for i, text in enumerate(texts):
@@ -61,31 +61,16 @@ class ToxicityModel:
         return max((self.lexicon.get(f, 0.0) for f in found), default=0.0)
 
 
-_remembered: dict[int, dict[str, float]] = {}
+class _WordWeights(Remembered):
+    """Remembered weights of words under one model."""
 
-
-class _Weights:
-    """A worker's remembered weights of words under one model."""
-
-    def __new__(cls, model: ToxicityModel) -> dict:
-        key = hash((tuple(sorted(model.lexicon.items())), model.costs.tobytes()))
-        if key not in _remembered:
-            _remembered.clear()
-            _remembered[key] = _WordWeights(model)
-        return _remembered[key]
-
-
-class _WordWeights(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
         self.squeezed = {deobfuscation.squeezed(f) for f in model.lexicon}
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        weight = self[word] = self.model.weight(word) if self.may_weigh(word) else 0.0
-        return weight
+        return self.keep(word, self.model.weight(word) if self.may_weigh(word) else 0.0)
 
     def may_weigh(self, word: str) -> bool:
         """Whether a reading can be in the lexicon; tells without decoding for words of letters only."""

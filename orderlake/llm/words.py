@@ -7,13 +7,14 @@ from collections.abc import Callable
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-REMEMBERED_WORDS = 500_000
+from orderlake.llm.memory import Remembered, kept_by_worker
+
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """Word (as UTF-8) to a 64-bit hash of it, or of what ``normal`` makes of it; 0 if that is empty."""
 
     def __init__(self, normal: Callable[[bytes], bytes] | None = None):
@@ -21,16 +22,18 @@ class WordHashes(dict):
         self.normal = normal
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         kept = self.normal(word) if self.normal else word
-        hashed = self[word] = xxh3_64_intdigest(kept) | 1 if kept else 0
-        return hashed
+        return self.keep(word, xxh3_64_intdigest(kept) | 1 if kept else 0)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes of the words as they are."""
+    return kept_by_worker("word hashes", WordHashes).of(words)
+
+
 def utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
