@@ -36,7 +36,7 @@ def integer_parts(vectors: list, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width), np.float64)
     for row, vector in zip(out, vectors):
         row[: len(vector)] = vector
-    return np.clip(np.floor(out * SCALE), -LARGEST, LARGEST).astype(np.int64).reshape(len(vectors), PARTS, -1)
+    return np.clip(np.floor(out * SCALE), -LARGEST, LARGEST).astype(np.int64).reshape(len(vectors), PARTS, width // PARTS)
 
 
 def usable(vector: str) -> Column:
@@ -56,27 +56,26 @@ class Codebooks:
         found = [nearest_entries(parts[:, i], reach[:, i], own, self.reach[i]) for i, own in enumerate(self.entries)]
         return np.stack([entry for entry, _ in found], axis=1), np.stack([error for _, error in found], axis=1)
 
+    def nearest_to(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts of stored vectors, with what ``nearest`` gives for them."""
+        n, count = batch.num_rows, len(self.entries)
+        parts = np.frombuffer(b"".join(batch["parts"].to_pylist()), "<i4").astype(np.int64).reshape(n, count, self.entries.shape[2])
+        reach = np.frombuffer(b"".join(batch["reach"].to_pylist()), "<f4").reshape(n, count, len(self.pivots[0]))
+        return parts, *self.nearest(parts, reach)
+
     def checksum(self) -> str:
         return sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
 
-def _columns(batch: pa.RecordBatch, n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Parts and pivot distances of the stored vectors in a batch."""
-    parts = np.frombuffer(b"".join(batch["parts"].to_pylist()), "<i4").astype(np.int64)
-    reach = np.frombuffer(b"".join(batch["reach"].to_pylist()), "<f4")
-    return parts.reshape(batch.num_rows, PARTS, -1), reach.reshape(batch.num_rows, PARTS, n_pivots)
-
-
 def _moved(vectors: DataFrame, books: Codebooks) -> Codebooks:
     """Codebooks whose entries are the means of their parts, rounded down; unused entries stay."""
     count, size = books.entries.shape[1:]
-    n_pivots = len(books.pivots[0])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, used = np.zeros((PARTS * count, size), np.int64), np.zeros(PARTS * count, np.int64)
         for batch in batches:
-            parts, reach = _columns(batch, n_pivots)
-            entry = (books.nearest(parts, reach)[0] + np.arange(PARTS) * count).ravel()
+            parts, nearest, _ = books.nearest_to(batch)
+            entry = (nearest + np.arange(PARTS) * count).ravel()
             np.add.at(totals, entry, parts.reshape(-1, size))
             used += np.bincount(entry, minlength=PARTS * count)
         seen = np.flatnonzero(used)
@@ -121,8 +120,6 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
         entries = np.zeros((PARTS, 1, width // PARTS), np.int64)
     books = Codebooks(entries, [choose_pivots(own, PIVOTS) for own in entries])
     pivots = books.pivots
-    # All parts have equally many pivots: choose_pivots gives as many as there are entries, or PIVOTS.
-    n_pivots = len(pivots[0])
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +136,7 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entry, error = books.nearest(*_columns(batch, n_pivots))
+            _, entry, error = books.nearest_to(batch)
             codes = [row.tobytes().hex() for row in entry.astype(np.uint8)]
             columns = [batch["vec_id"], batch["label"], pa.array(codes, pa.string()), pa.array(error.sum(axis=1))]
             yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "code", "error"])
