@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from orderlake.llm import collocations
@@ -57,9 +56,12 @@ def test_odd_rows_match_plain_counts(odd):
         assert got and got == plain(ODD, least, top)
 
 
-def test_small_parts_merge_to_the_same_counts(odd, monkeypatch):
-    monkeypatch.setattr(collocations, "COUNTS_PER_TASK", 3)
-    assert sorted(map(tuple, collocations.find_collocations(odd.repartition(5), 2).collect())) == plain(ODD, 2, 2000)
+def test_small_shards_and_long_stripes_merge_to_the_same_counts(odd, lake_root):
+    found = []
+    for n, sizes in enumerate([{}, {"shard_bytes": 50, "at_once": 40, "long_stripe": 1}]):
+        phrases, words = collocations.phrase_counts(odd.repartition(5), f"{lake_root}/{n}", 2, **sizes)
+        found.append((sorted(map(tuple, phrases.collect())), sorted(map(tuple, words.collect()))))
+    assert found[0][0] and found[0] == found[1]
 
 
 def test_all_documents_match_plain_counts(spark, small_tables):
@@ -69,10 +71,3 @@ def test_all_documents_match_plain_counts(spark, small_tables):
 
 def test_no_documents(odd):
     assert collocations.find_collocations(odd.limit(0)).collect() == []
-
-
-def test_texts_are_counted_in_bounded_groups(monkeypatch):
-    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 9), pa.array([b"a b"] * 9)], names=["lang", "text"])
-    monkeypatch.setattr(collocations, "BYTES_AT_ONCE", 10)
-    stripes = [s for part in collocations._striped([batch] * 3) for s in part.to_pylist()]
-    assert len(stripes) > 2 and sum(s["counts"][0] for s in stripes if s["first"] == "a") == 27
