@@ -38,9 +38,9 @@ SCORE_SCALE = 1_000_000
 NO_LANGUAGE = "und"
 
 #: Bytes of text that a task counts before it hands on its stripes.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 3_000_000
 #: Bytes of text whose stripes a merging task holds on average.
-BYTES_PER_SHARD = 12_000_000
+BYTES_PER_SHARD = 5_000_000
 #: A stripe with more next words than this, in one group of texts, is merged in two steps, first in PARTS parts.
 LONG_STRIPE, PARTS = 256, 16
 
