@@ -63,18 +63,20 @@ def envelopes(fetch: DataFrame, size: int = ENVELOPE_ORDERS) -> DataFrame:
 
 
 def envelopes_from_payloads(rows: DataFrame, size: int = ENVELOPE_ORDERS) -> DataFrame:
-    """Envelopes ``(dt, offset, body)`` from ``(dt, seq, payload)`` rows of a fetched response.
+    """Envelopes ``(dt, offset, body)`` from ``(dt, seq, payload)`` rows of fetched responses.
 
-    Payloads are JSON object texts and are spliced into the body unchanged,
-    so the landed orders keep every key exactly as the source sent it.
+    Payloads are JSON texts and are spliced into the body unchanged, so the
+    landed orders keep every key exactly as the source sent it. A row with a
+    NULL payload stands for a day without orders and gives an empty envelope.
+    With a column ``response_id``, envelopes name the response they came from.
     """
-    chunked = rows.withColumn("offset", (F.floor(F.col("seq") / size) * size).cast("bigint"))
-    grouped = chunked.groupBy("dt", "offset").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "payload"))).alias("items")
-    )
+    chunked = rows.withColumn("offset", (F.floor(F.coalesce("seq", F.lit(0)) / size) * size).cast("bigint"))
+    listed = F.when(F.col("payload").isNotNull(), F.struct("seq", "payload"))
+    source = ["response_id"] if "response_id" in rows.columns else []
+    grouped = chunked.groupBy("dt", *source, "offset").agg(F.sort_array(F.collect_list(listed)).alias("items"))
     body = F.concat(
-        F.lit('{"date": "'), F.date_format("dt", "yyyy-MM-dd"), F.lit('", "offset": '),
-        F.col("offset").cast("string"), F.lit(', "orders": ['),
+        F.lit('{"date": "'), F.date_format("dt", "yyyy-MM-dd"), F.lit('", "offset": '), F.col("offset").cast("string"),
+        *[part for name in source for part in (F.lit(f', "{name}": '), F.col(name).cast("string"))], F.lit(', "orders": ['),
         F.array_join(F.transform("items", lambda item: item["payload"]), ", "), F.lit("]}"),
     )
     return grouped.select("dt", "offset", body.alias("body"))

@@ -51,15 +51,19 @@ def fact_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_id").isNotNull() & F.col("dt").isNotNull())
 
 
-def facts_from_feed(feed: DataFrame, order_by: Sequence[str | Column] = FEED_ARRIVAL) -> DataFrame:
+def facts_from_feed(
+    feed: DataFrame, order_by: Sequence[str | Column] = FEED_ARRIVAL, values: Sequence[str] = tuple(schemas.FACT_VALUES)
+) -> DataFrame:
     """The order fact table of a delivered feed: per ``(order_id, dt)`` the last delivery wins.
 
     Keys and text compare exactly. Rows with a NULL ``order_id`` or ``dt`` are
     not facts (see :func:`feed_quarantine`). An order re-sent under another
     ``dt`` is another fact; nothing is deleted and ``status`` is not filtered.
+    The merge reads and shuffles only the key and ``values``, so a report should
+    name those it needs.
     """
-    winners = latest_per_key(fact_rows(feed), schemas.FACT_KEY, order_by, schemas.FACT_VALUES)
-    return winners.select(*schemas.FACT_COLUMNS)
+    winners = latest_per_key(fact_rows(feed), schemas.FACT_KEY, order_by, list(values))
+    return winners.select(*[c for c in schemas.FACT_COLUMNS if c in winners.columns])
 
 
 QUARANTINE_REASONS = [

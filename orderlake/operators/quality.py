@@ -8,7 +8,8 @@ bounded sample (five keys) is ever brought to the driver, for the message.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +127,21 @@ def gate_report(
     return report.withColumn("passed", F.col("violations") == 0)
 
 
+def tables_report(tables: Mapping[str, tuple[DataFrame, Sequence[str], Sequence[str]]]) -> DataFrame:
+    """``(table_name, check, violations, passed)`` for several tables, each with its key and expected columns.
+
+    The frames must have the columns that are stored, not declared ones. A
+    table without a key has only the schema check.
+    """
+    reports = [
+        gate_report(df.sparkSession, df, name, keys, expected, check_nulls=bool(keys), check_duplicates=bool(keys)).select(
+            F.lit(name).alias("table_name"), "check", "violations", "passed"
+        )
+        for name, (df, keys, expected) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def run_gate(
     spark: SparkSession,
     df: DataFrame,

@@ -68,7 +68,7 @@ def top_sellers(totals: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def product_names(feed: DataFrame) -> DataFrame:
     """Product dimension of the feed: per product id, the name of its first delivery."""
-    rows = merge.delivered(feed).where(F.col("product_id").isNotNull())
+    rows = feed.where(F.col("product_id").isNotNull())
     return merge.earliest_per_key(rows, ["product_id"], merge.FEED_ARRIVAL, ["product_name"]).select(
         "product_id", F.col("product_name").alias("name")
     )

@@ -183,37 +183,37 @@ REFRESH_END = dt_.date(2026, 7, 1)
 
 def seller_revenue_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue per seller and order date over the fact table of the feed."""
-    return kpi_ops.seller_revenue_daily(feed_facts(spark, tables))
+    return kpi_ops.seller_revenue_daily(feed_facts(spark, tables, "seller_id", "total_amount"))
 
 
 def trailing_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Mean daily revenue of the previous seven calendar days for every seller-day."""
-    return anomaly_ops.trailing_baseline(kpi_ops.seller_revenue_daily(feed_facts(spark, tables)))
+    return anomaly_ops.trailing_baseline(kpi_ops.seller_revenue_daily(feed_facts(spark, tables, "seller_id", "total_amount")))
 
 
 def kpis_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The KPI table for every date, written partitioned by date and read back."""
     lake = Lake(spark, scratch_lake(spark, "kpis"))
-    build_kpis(lake, feed_facts(spark, tables))
+    build_kpis(lake, feed_facts(spark, tables, "seller_id", "total_amount"))
     return lake.read(KPI_TABLE, schemas.SELLER_REVENUE_DAILY)
 
 
 def anomalies_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue-drop anomalies for every seller-day, written partitioned by metric and date."""
     lake = Lake(spark, scratch_lake(spark, "anomalies"))
-    build_anomalies(lake, feed_facts(spark, tables))
+    build_anomalies(lake, feed_facts(spark, tables, "seller_id", "total_amount"))
     return lake.read(ANOMALY_TABLE, schemas.ANOMALIES)
 
 
 def detector_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Seller-days where the drop flag and the anomaly detector disagree."""
-    return disagreements(kpi_ops.seller_revenue_daily(feed_facts(spark, tables)))
+    return disagreements(kpi_ops.seller_revenue_daily(feed_facts(spark, tables, "seller_id", "total_amount")))
 
 
 def seller_kpis_daily(spark: SparkSession, tables: str, ds: dt_.date = DAILY_RUN_DATE) -> DataFrame:
     """The daily KPI run for 2026-06-01 over the table backfilled up to the day before."""
     lake = Lake(spark, scratch_lake(spark, "kpis-daily"))
-    facts = feed_facts(spark, tables)
+    facts = feed_facts(spark, tables, "seller_id", "total_amount")
     build_kpis(lake, facts.where(F.col("dt") < F.lit(ds)))
     run_kpis_daily(lake, facts, ds)
     return lake.read(KPI_TABLE, schemas.SELLER_REVENUE_DAILY)
@@ -239,7 +239,7 @@ def revenue_drop_daily(spark: SparkSession, tables: str, ds: dt_.date = DAILY_RU
     """The daily anomaly run for 2026-06-01 over the stored anomaly log."""
     lake = Lake(spark, scratch_lake(spark, "anomalies-daily"))
     load_anomaly_state(lake, sources.anomaly_log(spark, tables))
-    run_anomalies_daily(lake, feed_facts(spark, tables), ds)
+    run_anomalies_daily(lake, feed_facts(spark, tables, "seller_id", "total_amount"), ds)
     return lake.read(ANOMALY_TABLE, schemas.ANOMALIES)
 
 
@@ -248,13 +248,13 @@ def anomaly_replace_day_metric(spark: SparkSession, tables: str, start: dt_.date
     """Refresh the stored anomaly log's revenue-drop rows for every batch date."""
     lake = Lake(spark, scratch_lake(spark, "anomalies-refresh"))
     load_anomaly_state(lake, sources.anomaly_log(spark, tables))
-    refresh_anomalies(lake, feed_facts(spark, tables), start, end)
+    refresh_anomalies(lake, feed_facts(spark, tables, "seller_id", "total_amount"), start, end)
     return lake.read(ANOMALY_TABLE, schemas.ANOMALIES)
 
 
 def kpi_fact_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per date, whether the KPI table's revenue equals the fact table's revenue."""
-    facts = feed_facts(spark, tables)
+    facts = feed_facts(spark, tables, "seller_id", "total_amount")
     return reconcile(facts, kpi_ops.kpis_backfill(kpi_ops.seller_revenue_daily(facts)))
 
 

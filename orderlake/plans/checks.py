@@ -11,6 +11,13 @@ from orderlake.plans.facts import feed_facts
 from orderlake.sources import tables as sources
 
 FEED_TABLE = "order_feed"
+# For each stored table the key and the columns of the warehouse table that it feeds.
+STORED_TABLES = {
+    "order_feed": (schemas.FACT_KEY, schemas.FACT_COLUMNS),
+    "seller_catalog": (["seller_id"], schemas.DIM_SELLER.fieldNames()),
+    "product_catalog": (["product_id"], schemas.DIM_PRODUCT.fieldNames()),
+    "anomaly_log": ([], schemas.ANOMALIES.fieldNames()),
+}
 
 
 def dq_null_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,6 +43,11 @@ def dq_gate(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def dq_stored_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Null keys, repeated keys and missing columns of every stored table, by what its files hold."""
+    return quality.tables_report({name: (sources.as_stored(spark, tables, name), keys, expected) for name, (keys, expected) in STORED_TABLES.items()})
+
+
 def key_constraints(spark: SparkSession, tables: str) -> DataFrame:
     """Key checks of the merged fact table (primary key) and KPI table (unique key)."""
     facts = feed_facts(spark, tables)
@@ -66,6 +78,25 @@ SELECT 2, 'duplicate_keys', count(*), count(*) = 0 FROM ({DQ_DUPLICATE_KEYS_SQL}
 UNION ALL
 SELECT 3, 'schema', count(*), count(*) = 0 FROM ({DQ_SCHEMA_SQL})"""
 
+DQ_STORED_TABLES_SQL = """
+WITH expected(table_name, column_name) AS (VALUES
+  ('order_feed', 'order_id'), ('order_feed', 'seller_id'), ('order_feed', 'customer_id'), ('order_feed', 'product_id'),
+  ('order_feed', 'dt'), ('order_feed', 'quantity'), ('order_feed', 'total_amount'), ('order_feed', 'status'),
+  ('seller_catalog', 'seller_id'), ('seller_catalog', 'name'), ('seller_catalog', 'country'), ('seller_catalog', 'joined_date'),
+  ('product_catalog', 'product_id'), ('product_catalog', 'name'), ('product_catalog', 'category'), ('product_catalog', 'base_price'),
+  ('anomaly_log', 'seller_id'), ('anomaly_log', 'dt'), ('anomaly_log', 'metric'), ('anomaly_log', 'value'), ('anomaly_log', 'threshold')),
+found AS (
+  SELECT table_name, 'schema' AS "check", count(*) FILTER (column_name NOT IN (
+           SELECT c.column_name FROM information_schema.columns c WHERE c.table_name = e.table_name)) AS violations
+  FROM expected e GROUP BY table_name
+  UNION ALL SELECT 'order_feed', 'null_keys', count(*) FROM order_feed WHERE order_id IS NULL OR dt IS NULL
+  UNION ALL SELECT 'order_feed', 'duplicate_keys', count(*) FROM (SELECT 1 FROM order_feed GROUP BY order_id, dt HAVING count(*) > 1)
+  UNION ALL SELECT 'seller_catalog', 'null_keys', count(*) FROM seller_catalog WHERE seller_id IS NULL
+  UNION ALL SELECT 'seller_catalog', 'duplicate_keys', count(*) FROM (SELECT 1 FROM seller_catalog GROUP BY seller_id HAVING count(*) > 1)
+  UNION ALL SELECT 'product_catalog', 'null_keys', count(*) FROM product_catalog WHERE product_id IS NULL
+  UNION ALL SELECT 'product_catalog', 'duplicate_keys', count(*) FROM (SELECT 1 FROM product_catalog GROUP BY product_id HAVING count(*) > 1))
+SELECT table_name, "check", violations, violations = 0 AS passed FROM found"""
+
 KEY_CONSTRAINTS_SQL = f"""WITH {KPIS_CTE}
 SELECT 'fact_orders' AS table_name,
        (SELECT count(*) FROM facts WHERE order_id IS NULL OR dt IS NULL) AS null_keys,

@@ -1,17 +1,15 @@
 """Order facts from the delivered feed: merge job, slices and quarantine.
 
 The merge is set-based: per ``(order_id, dt)`` the last delivery in arrival
-order wins (one aggregation, partial before the shuffle); stored facts of the
-touched dates that the batch does not replace are kept, and only those dates
-are rewritten. Rows that cannot become facts go to a quarantine table.
+order wins (one aggregation over stored and new rows, partial before the
+shuffle), and only the dates that a batch touches are read and rewritten. Rows that cannot become facts go to a quarantine table.
 """
 
 from __future__ import annotations
 
 import datetime as dt_
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +22,17 @@ from orderlake.sources import tables as sources
 FACT_TABLE = "fact_orders"
 QUARANTINE_TABLE = "feed_quarantine"
 
+# What orders the deliveries of a fact: for bronze files the date folder, landing time, file and array
+# position; for the feed the fetch time and line.
+ARRIVAL = ["path_dt", "landed_at", "path", "position"]
+STORED_FACTS = schemas.with_fields(
+    schemas.FACT_ORDERS,
+    T.StructField("path_dt", T.DateType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+)
+
 QUARANTINE = T.StructType(
     [
         T.StructField("fetched_at", T.TimestampType()),
@@ -46,34 +55,24 @@ def stored_of_dates(lake: Lake, table: str, schema: T.StructType, dates: list[dt
     return lake.read(table, schema).where(F.col("dt").isin(dates))
 
 
-def merge_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of the dates ``batch`` touches after upserting it into ``stored``.
-
-    ``stored`` holds the stored facts of those dates; ``batch`` holds one row
-    per key and arrived after everything stored, so its rows replace stored
-    rows with the same key, and stored rows of the same dates with other keys
-    stay.
-    """
-    kept = stored.join(batch.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
-    return kept.select(*schemas.FACT_COLUMNS).unionByName(batch.select(*schemas.FACT_COLUMNS))
-
-
-def write_facts(lake: Lake, merged: DataFrame, table: str = FACT_TABLE) -> None:
-    """Check the primary key of the merged dates, then rewrite only those dates."""
-    staged = merged.checkpoint()
-    quality.require_keys(staged, table, schemas.FACT_KEY, primary=True)
-    lake.replace_partitions(staged, table, ["dt"])
-
-
-def upsert_batch(lake: Lake, batch: DataFrame, table: str = FACT_TABLE) -> None:
-    """Upsert a batch of facts (one row per key, newer than the stored ones).
+def upsert_facts(lake: Lake, rows: DataFrame, table: str = FACT_TABLE) -> None:
+    """Upsert orders into the stored facts: per ``(order_id, dt)`` the last arrival wins every column.
 
-    The batch is materialised once; its dates select the stored partitions
-    to merge with, and only those dates are rewritten.
+    ``rows`` have the fact columns and ARRIVAL, in any order and number per key.
+    Stored facts keep the arrival of the order that won, so files can be loaded
+    in any order, and loading one again changes nothing. Stored and new rows go
+    through one keyed aggregation, and only the dates of new rows are read and
+    rewritten. A NULL key refuses the write; a repeated one can't come out.
     """
-    batch = batch.checkpoint()
-    stored = stored_of_dates(lake, table, schemas.FACT_ORDERS, batch_dates(batch))
-    write_facts(lake, merge_facts(stored, batch), table)
+    # Two small columns: the dates are bounded by the calendar.
+    by_date = rows.groupBy("dt").agg(F.count_if(F.col("order_id").isNull() | F.col("dt").isNull()).alias("broken")).collect()
+    if any(r["broken"] for r in by_date):
+        quality.check_null_keys(rows, table, schemas.FACT_KEY)
+    stored = stored_of_dates(lake, table, STORED_FACTS, [r["dt"] for r in by_date])
+    both = stored.unionByName(rows.select(*STORED_FACTS.fieldNames()))
+    merged = merge.latest_per_key(both, schemas.FACT_KEY, ARRIVAL, [*schemas.FACT_VALUES, *ARRIVAL])
+    # The old folders are replaced when all new files are written, so they can be read until then.
+    lake.replace_partitions(merged.select(*STORED_FACTS.fieldNames()), table, ["dt"])
 
 
 def merge_quarantine(lake: Lake, rows: DataFrame) -> None:
@@ -89,14 +88,16 @@ def merge_quarantine(lake: Lake, rows: DataFrame) -> None:
     lake.replace_partitions(merged.checkpoint(), QUARANTINE_TABLE, ["batch_date"])
 
 
-def load_feed(lake: Lake, feed: DataFrame, order_by: Sequence[str | Column] = merge.FEED_ARRIVAL) -> None:
+def load_feed(lake: Lake, feed: DataFrame) -> None:
     """Merge a delivered feed batch into the lake's fact table.
 
     Rows with a NULL key go to the quarantine table; the rest merge on
     ``(order_id, dt)``. Loading the same batch again changes neither table.
     """
     merge_quarantine(lake, merge.feed_quarantine(feed))
-    upsert_batch(lake, merge.facts_from_feed(feed, order_by))
+    arrival = [F.lit(None).cast("date").alias("path_dt"), F.col("fetched_at").alias("landed_at")]
+    arrival += [F.lit(None).cast("string").alias("path"), F.col("line_no").alias("position")]
+    upsert_facts(lake, merge.fact_rows(feed).select(*schemas.FACT_COLUMNS, *arrival))
 
 
 def day_slice(facts: DataFrame, ds: dt_.date, days_before: int = 7) -> DataFrame:
@@ -105,9 +106,9 @@ def day_slice(facts: DataFrame, ds: dt_.date, days_before: int = 7) -> DataFrame
     return facts.where(F.col("dt").between(F.lit(start), F.lit(ds)))
 
 
-def feed_facts(spark: SparkSession, tables: str) -> DataFrame:
-    """The fact table of the whole delivered feed, as a lazy plan."""
-    return merge.facts_from_feed(sources.order_feed(spark, tables))
+def feed_facts(spark: SparkSession, tables: str, *values: str) -> DataFrame:
+    """The fact table of the whole delivered feed, as a lazy plan; with ``values``, only those besides the key."""
+    return merge.facts_from_feed(sources.order_feed(spark, tables), values=values or schemas.FACT_VALUES)
 
 
 # ---------------------------------------------------------------- queries

@@ -29,8 +29,12 @@ INGEST_DATE = dt_.date(2026, 6, 1)
 
 def land_envelopes(lake: Lake, fetch: DataFrame, size: int = envelopes.ENVELOPE_ORDERS) -> None:
     """Write envelopes of ``fetch`` as JSON lines; a date written again is replaced whole."""
-    rows = envelopes.envelopes(fetch, size).select("body", "dt")
-    rebalanced(rows, ["dt"]).write.mode("overwrite").options(**DYNAMIC).partitionBy("dt").text(
+    write_envelopes(lake, envelopes.envelopes(fetch, size))
+
+
+def write_envelopes(lake: Lake, rows: DataFrame) -> None:
+    """Replace the dates of ``(dt, offset, body)`` rows in the bronze zone."""
+    rebalanced(rows.select("body", "dt"), ["dt"]).write.mode("overwrite").options(**DYNAMIC).partitionBy("dt").text(
         lake.path(BRONZE_ZONE)
     )
 

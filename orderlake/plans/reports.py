@@ -20,7 +20,7 @@ DIM_DATE_TABLE = "dim_date"
 
 def kpi_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The KPI table of the feed (every date), as a lazy plan."""
-    return kpi_ops.kpis_backfill(kpi_ops.seller_revenue_daily(feed_facts(spark, tables)))
+    return kpi_ops.kpis_backfill(kpi_ops.seller_revenue_daily(feed_facts(spark, tables, "seller_id", "total_amount")))
 
 
 def headline_kpis(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,7 +46,7 @@ def top_sellers(spark: SparkSession, tables: str) -> DataFrame:
 def product_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue per product name through the feed's product dimension."""
     feed = sources.order_feed(spark, tables)
-    return reports.product_revenue(feed_facts(spark, tables), reports.product_names(feed))
+    return reports.product_revenue(feed_facts(spark, tables, "product_id", "total_amount"), reports.product_names(feed))
 
 
 def top_products(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,27 +113,27 @@ def _per_day_attribute(facts: DataFrame, key: str, catalog: DataFrame, attribute
 
 def category_revenue_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily revenue per catalogue product category (unknown products under NULL)."""
-    return _per_day_attribute(feed_facts(spark, tables), "product_id", sources.product_catalog(spark, tables), "category")
+    return _per_day_attribute(feed_facts(spark, tables, "product_id", "total_amount"), "product_id", sources.product_catalog(spark, tables), "category")
 
 
 def country_revenue_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily revenue per catalogue seller country (unknown sellers under NULL)."""
-    return _per_day_attribute(feed_facts(spark, tables), "seller_id", sources.seller_catalog(spark, tables), "country")
+    return _per_day_attribute(feed_facts(spark, tables, "seller_id", "total_amount"), "seller_id", sources.seller_catalog(spark, tables), "country")
 
 
 def approx_active_sellers_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct active sellers per day."""
-    return approx.active_sellers_daily(feed_facts(spark, tables))
+    return approx.active_sellers_daily(feed_facts(spark, tables, "seller_id"))
 
 
 def approx_customers_per_seller(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct customers per seller."""
-    return approx.customers_per_seller(feed_facts(spark, tables))
+    return approx.customers_per_seller(feed_facts(spark, tables, "seller_id", "customer_id"))
 
 
 def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
     """Products holding at least 1% of all facts."""
-    return approx.heavy_products(feed_facts(spark, tables))
+    return approx.heavy_products(feed_facts(spark, tables, "product_id"))
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

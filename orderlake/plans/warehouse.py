@@ -1,7 +1,7 @@
 """Bronze to star schema: dimension inserts, fact upserts, daily and backfill loads.
 
 Arrival order of bronze orders is (path date, landing time, path, array
-position). Dimensions keep the first arrival per id and are insert-only;
+position). Dimensions keep the first row loaded per id and are insert-only;
 facts keep the last arrival per ``(order_id, dt)`` and rewrite only the fact
 dates they touch.
 
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from orderlake import schemas
 from orderlake.functions import variants as V
 from orderlake.operators import dimensions, merge, quality
-from orderlake.plans.facts import FACT_TABLE, upsert_batch
+from orderlake.plans.facts import FACT_TABLE, upsert_facts
 from orderlake.plans.lake import Lake
 from orderlake.session import checkpoint_dir, scratch_lake
 from orderlake.sources import bronze
@@ -37,9 +37,16 @@ log = logging.getLogger(__name__)
 PROGRESS_TABLE = "warehouse_progress"
 BAD_FILES_TABLE = "quarantine_files"
 BAD_ORDERS_TABLE = "quarantine_orders"
+# Path dates that a backfill loads in one step; a stop loses at most one step's work.
+DATES_PER_STEP = 92
 
 PROGRESS = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("path_dt", T.DateType()), T.StructField("finished_at", T.TimestampType())]
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("path_dt", T.DateType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
 )
 BAD_FILES = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("path_dt", T.DateType())]
@@ -91,7 +98,11 @@ def prepared_orders(docs: DataFrame, files: DataFrame | None = None) -> DataFram
     so their bodies are not parsed again. The ``order`` variant is kept, so
     the JSON text is only produced for the few orders that are set aside.
     """
-    orders = bronze.unnested_from(files if files is not None else bronze.classified(docs))
+    return with_attributes(bronze.unnested_from(files if files is not None else bronze.classified(docs)))
+
+
+def with_attributes(orders: DataFrame) -> DataFrame:
+    """Unnested orders with fact columns, ``error`` and dimension attributes."""
     o = F.col("order")
     attrs = [
         V.attribute_or_unknown(V.field(o, src)).alias(f"_{src}")
@@ -120,12 +131,8 @@ def load_dimensions(lake: Lake, orders: DataFrame) -> None:
         lake.append(new, spec.table)
 
 
-def upsert_facts(lake: Lake, typed_orders: DataFrame) -> None:
-    """Upsert loadable typed orders: per ``(order_id, dt)`` the last arrival wins every column."""
-    upsert_batch(lake, merge.latest_per_key(typed_orders, schemas.FACT_KEY, bronze.ARRIVAL, schemas.FACT_VALUES))
-
-
-def _missing_dimension_key() -> Column:
+def missing_dimension_key() -> Column:
+    """Whether an order lacks a seller, customer or product id, or has null there."""
     seller, customer, product = (bronze.missing(V.field(F.col("order"), spec.key)) for spec in DIMENSIONS)
     return seller | customer | product
 
@@ -144,7 +151,7 @@ def build_daily(lake: Lake, docs: DataFrame, ds: dt_.date) -> None:
     stored = lake.read(FACT_TABLE, schemas.FACT_ORDERS)
     quality.run_gate(lake.spark, stored, FACT_TABLE, schemas.FACT_KEY, schemas.FACT_COLUMNS, stored=lake.as_stored(FACT_TABLE))
     orders = prepared_orders(day).checkpoint()
-    missing = orders.where(_missing_dimension_key()).select("path", "position").limit(5).collect()
+    missing = orders.where(missing_dimension_key()).select("path", "position").limit(5).collect()
     if missing:
         shown = ", ".join(f"{r['path']}#{r['position']}" for r in missing)
         raise quality.DataQualityError(f"dimension_keys check failed: orders without a dimension id: {shown}")
@@ -166,23 +173,62 @@ def order_reason() -> Column:
     )
 
 
+def replace_quarantine(lake: Lake, table: str, schema: T.StructType, bad: DataFrame, loaded: DataFrame) -> None:
+    """Put the loaded files' bad rows in place of those that their earlier versions left.
+
+    ``loaded`` has the loaded files' ``path`` and ``path_dt``. Rows of other
+    files stay. A date whose last bad row is gone is cleared.
+    """
+    dates = [r[0] for r in loaded.select("path_dt").distinct().collect()]
+    same_dates = F.col("path_dt").isin([d for d in dates if d]) | (F.col("path_dt").isNull() if None in dates else F.lit(False))
+    stored = lake.read(table, schema).where(same_dates)
+    rows = stored.join(loaded.select("path"), "path", "left_anti").unionByName(bad.select(*schema.fieldNames())).checkpoint()
+    before = {r[0] for r in stored.select("path_dt").distinct().collect()}
+    lake.replace_partitions(rows, table, ["path_dt"])
+    for date in before - {r[0] for r in rows.select("path_dt").distinct().collect()}:
+        lake.replace_slice(rows.limit(0).drop("path_dt"), table, {"path_dt": date or "__HIVE_DEFAULT_PARTITION__"})
+
+
+def listed_orders(docs: DataFrame) -> DataFrame:
+    """One typed row for each order of every file, and one with a NULL position for each file without orders."""
+    files = bronze.classified(docs)
+    # The array is chosen before it is exploded, so each body is parsed once.
+    orders = F.when(F.col("status") == bronze.OK, F.col("_orders"))
+    return with_attributes(
+        files.select(
+            "path", bronze.path_date(F.col("path")).alias("path_dt"), "landed_at", F.col("status").alias("file_status"),
+            F.posexplode_outer(orders).alias("position", "order"),
+        )
+    )
+
+
 def load_tolerant(lake: Lake, docs: DataFrame) -> None:
     """Load a set of files, setting invalid files and bad orders aside.
 
-    Quarantine tables are partitioned by path date and rewritten per date,
-    so loading the same dates again leaves them unchanged.
+    A file that was loaded before is loaded again: its orders win over those of
+    its earlier version, and its old quarantine rows go. Orders that only the
+    earlier version had stay, as nothing is ever deleted from the facts.
     """
-    classified = bronze.classified(docs).checkpoint()
-    files = classified.select(
-        "path", F.col("status").alias("reason"), bronze.path_date(F.col("path")).alias("path_dt")
-    )
-    lake.replace_partitions(files.where(F.col("reason").isin(*bronze.INVALID)), BAD_FILES_TABLE, ["path_dt"])
-    orders = prepared_orders(docs, classified).withColumn("_reason", order_reason()).checkpoint()
-    bad = orders.where(F.col("_reason").isNotNull()).select(
-        "path", "position", F.to_json("order").alias("order_json"), F.col("_reason").alias("reason"), "path_dt"
-    )
-    lake.replace_partitions(bad, BAD_ORDERS_TABLE, ["path_dt"])
-    kept = orders.where(F.col("_reason").isNull())
+    load_listed(lake, listed_orders(docs))
+
+
+def load_listed(lake: Lake, rows: DataFrame, arrival: dict[str, Column] | None = None) -> None:
+    """:func:`load_tolerant` for rows as :func:`listed_orders` gives them.
+
+    ``arrival`` may replace columns that order the deliveries. If a file comes
+    in several versions, all are loaded and the last one's bad rows are kept.
+    """
+    is_order = F.col("position").isNotNull()
+    typed = rows.withColumn("_reason", order_reason())
+    text = F.when(is_order & F.col("_reason").isNotNull(), F.to_json("order"))
+    staged = typed.withColumn("order_json", text).drop("order").checkpoint()
+    loaded = staged.groupBy("path", "path_dt").agg(F.max("landed_at").alias("landed_at"))
+    current = staged.join(loaded, ["path", "landed_at"], "left_semi")
+    bad_files = current.where(F.col("file_status").isin(*bronze.INVALID)).withColumn("reason", F.col("file_status"))
+    replace_quarantine(lake, BAD_FILES_TABLE, BAD_FILES, bad_files, loaded)
+    bad_orders = current.where(is_order & F.col("_reason").isNotNull()).withColumn("reason", F.col("_reason"))
+    replace_quarantine(lake, BAD_ORDERS_TABLE, BAD_ORDERS, bad_orders, loaded)
+    kept = staged.where(is_order & F.col("_reason").isNull()).withColumns(arrival or {})
     load_dimensions(lake, kept)
     upsert_facts(lake, kept)
 
@@ -193,39 +239,35 @@ def finished_through(lake: Lake) -> dt_.date | None:
 
 
 def pending_files(lake: Lake, docs: DataFrame) -> DataFrame:
-    """The files from the first path date on that has an unfinished one, with that date as ``_path_dt``.
+    """The files that no backfill has finished in their present version, with their path date as ``_path_dt``.
 
-    A file that arrives late for an earlier date brings the later dates with
-    it: loaded again in arrival order, their orders win over the late ones as
-    they would have in one run. Files without a date in their path come first.
+    A file landed again at the same path has another ``landed_at`` and is
+    pending once more. Facts keep their arrival, so a late or corrected file
+    does not bring later dates with it.
     """
-    with_dates = docs.withColumn("_path_dt", bronze.path_date(F.col("path")))
-    finished = lake.read(PROGRESS_TABLE, PROGRESS).select("path").distinct()
-    left = with_dates.join(finished, "path", "left_anti").agg(F.count("*"), F.count("_path_dt"), F.min("_path_dt")).first()
-    if left[0] == 0:
-        return with_dates.limit(0)
-    return with_dates if left[1] < left[0] else with_dates.where(F.col("_path_dt") >= F.lit(left[2]))
+    finished = lake.read(PROGRESS_TABLE, PROGRESS).select("path", "landed_at").distinct()
+    return docs.join(finished, ["path", "landed_at"], "left_anti").withColumn("_path_dt", bronze.path_date(F.col("path")))
 
 
-def backfill(lake: Lake, docs: DataFrame, dates_per_run: int | None = None, stop_after: int | None = None) -> None:
-    """Load every file that is not finished, by path date in ascending order.
+def backfill(lake: Lake, docs: DataFrame, dates_per_run: int = DATES_PER_STEP, stop_after: int | None = None) -> None:
+    """Load every file that is not finished, by path date in ascending order, undated ones first.
 
-    ``dates_per_run`` bounds how many dates one set-based step loads (all
-    pending dates when None); the files of each finished step are recorded, so
-    a stop between steps resumes with the others. ``stop_after`` ends the run
-    after that many steps (to pause a long backfill).
+    ``dates_per_run`` bounds how many dates one set-based step loads; the files
+    of each finished step are recorded, so a stop between steps resumes with
+    the others. ``stop_after`` ends the run after that many steps (to pause a
+    long backfill).
     """
-    pending = pending_files(lake, docs)
+    pending = pending_files(lake, docs.select(*schemas.BRONZE_DOCS.fieldNames()))
     dates = [r[0] for r in pending.select("_path_dt").distinct().orderBy(F.asc_nulls_first("_path_dt")).collect()]
-    size = dates_per_run or max(1, len(dates))
-    for step, first in enumerate(range(0, len(dates), size)):
+    for step, first in enumerate(range(0, len(dates), dates_per_run)):
         if stop_after is not None and step >= stop_after:
             return
-        chunk = dates[first : first + size]
+        chunk = dates[first : first + dates_per_run]
         wanted = F.col("_path_dt").isin([d for d in chunk if d])
-        part = pending.where(wanted | F.col("_path_dt").isNull() if None in chunk else wanted)
-        load_tolerant(lake, part.drop("_path_dt"))
-        finished = part.select("path", F.col("_path_dt").alias("path_dt")).distinct()
+        # The progress table grows below, so each step's files are settled first.
+        part = pending.where(wanted | F.col("_path_dt").isNull() if None in chunk else wanted).select("path", "landed_at", "_path_dt").checkpoint()
+        load_tolerant(lake, docs.join(part.select("path", "landed_at"), ["path", "landed_at"], "left_semi"))
+        finished = part.select("path", "landed_at", F.col("_path_dt").alias("path_dt")).distinct()
         lake.append(finished.withColumn("finished_at", F.current_timestamp()), PROGRESS_TABLE)
 
 
@@ -269,7 +311,7 @@ def orders_typed(spark: SparkSession, tables: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Loadable bronze orders upserted into an empty fact table."""
     lake = Lake(spark, scratch_lake(spark, "fact-upsert"))
-    orders = bronze.typed(bronze.unnested(sources.bronze_docs(spark, tables)))
+    orders = bronze.typed(bronze.unnested(sources.bronze_docs(spark, tables))).drop("order").checkpoint()
     upsert_facts(lake, orders.where(F.col("error").isNull()))
     return lake.read(FACT_TABLE, schemas.FACT_ORDERS)
 

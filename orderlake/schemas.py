@@ -59,6 +59,17 @@ BRONZE_DOCS = T.StructType(
     ]
 )
 
+API_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("request_date", T.DateType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 SELLER_CATALOG = T.StructType(
     [
         T.StructField("seller_id", T.StringType()),
@@ -140,6 +151,14 @@ DIM_PRODUCT = T.StructType(
     ]
 )
 
+PRODUCT_HISTORY = T.StructType(
+    [
+        *PRODUCT_CATALOG.fields,
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
 DIM_DATE = T.StructType(
     [
         T.StructField("dt", T.DateType()),

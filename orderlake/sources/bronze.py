@@ -31,11 +31,14 @@ def parsed(docs: DataFrame) -> DataFrame:
 
     The parser stops after the first value, so the body is read as the first
     of two array elements: text after the value then makes the array invalid.
+    The second element is a hash of the body, which no body can hold of itself
+    to end the array early.
     Of a repeated key the last value counts, which is a setting of the session.
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
-    return docs.withColumn("v", F.when(F.size(pair) == 2, pair[0]))
+    seal = F.sha2("body", 256)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]'))), "$", "array<variant>")
+    return docs.withColumn("v", F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "string") == seal), pair[0]))
 
 
 def _orders_array(v: Column) -> Column:

@@ -36,6 +36,11 @@ def bronze_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_docs", schemas.BRONZE_DOCS)
 
 
+def api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded responses of the source API, failed ones included."""
+    return read_table(spark, folder, "api_responses", schemas.API_RESPONSES)
+
+
 def seller_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "seller_catalog", schemas.SELLER_CATALOG)
 

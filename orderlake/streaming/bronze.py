@@ -22,22 +22,14 @@ from pyspark.sql import types as T
 from orderlake import schemas
 from orderlake.operators import merge, quality
 from orderlake.plans import warehouse as wh
-from orderlake.plans.facts import batch_dates, stored_of_dates
+from orderlake.plans.facts import ARRIVAL, FACT_TABLE, STORED_FACTS, upsert_facts
 from orderlake.plans.lake import Lake
 from orderlake.session import scratch_lake
 from orderlake.sources import bronze
 from orderlake.sources import tables as sources
 from orderlake.streaming.runner import run_available
 
-FACTS = "fact_orders"
-ARRIVAL = list(bronze.ARRIVAL)
-ARRIVAL_FIELDS = [
-    T.StructField("path_dt", T.DateType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("position", T.IntegerType()),
-]
-STORED_FACTS = schemas.with_fields(schemas.FACT_ORDERS, *ARRIVAL_FIELDS)
+ARRIVAL_FIELDS = [STORED_FACTS[name] for name in ARRIVAL]
 # Dimension rows are spread over this many hash buckets of their id.
 DIMENSION_BUCKETS = 64
 
@@ -69,7 +61,7 @@ class BronzeStream:
         kept = orders.where(F.col("_reason").isNull())
         for spec in wh.DIMENSIONS:
             self._merge_dimension(kept, spec)
-        self._merge_facts(kept)
+        upsert_facts(lake, kept)
 
     def _merge_dimension(self, orders: DataFrame, spec: wh.DimensionSpec) -> None:
         lake = self.lake
@@ -93,22 +85,8 @@ class BronzeStream:
         quality.require_keys(staged, spec.table, [spec.key])
         lake.replace_partitions(staged, spec.table, ["bucket"])
 
-    def _merge_facts(self, orders: DataFrame) -> None:
-        lake = self.lake
-        new = merge.latest_per_key(orders, schemas.FACT_KEY, ARRIVAL, schemas.FACT_VALUES + ARRIVAL).checkpoint()
-        touched = stored_of_dates(lake, FACTS, STORED_FACTS, batch_dates(new))
-        merged = merge.latest_per_key(
-            touched.unionByName(new.select(*STORED_FACTS.fieldNames())),
-            schemas.FACT_KEY,
-            ARRIVAL,
-            schemas.FACT_VALUES + ARRIVAL,
-        ).select(*STORED_FACTS.fieldNames())
-        staged = merged.checkpoint()
-        quality.require_keys(staged, FACTS, schemas.FACT_KEY)
-        lake.replace_partitions(staged, FACTS, ["dt"])
-
     def facts(self) -> DataFrame:
-        return self.lake.read(FACTS, STORED_FACTS).select(*schemas.FACT_COLUMNS)
+        return self.lake.read(FACT_TABLE, schemas.FACT_ORDERS)
 
     def dimension(self, table: str) -> DataFrame:
         spec = wh.DIMENSION_BY_TABLE[table]

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "order_feed", "bronze_docs", "seller_catalog", "product_catalog", "anomaly_log",
+    "order_feed", "bronze_docs", "seller_catalog", "product_catalog", "anomaly_log", "api_responses",
     "lineitem", "orders", "supplier", "nation", "part", "customer", "region",
 ]
 

@@ -144,7 +144,7 @@ def test_id_of_another_type_stops_the_facts_but_not_the_dimensions(spark, lake_r
 def test_backfill_resumes_after_a_stop(spark, data_root, tmp_path):
     docs = spark.read.schema(schemas.BRONZE_DOCS).parquet(f"{data_root}/sf0.001/bronze_docs.parquet")
     whole = Lake(spark, str(tmp_path / "whole"))
-    wh.backfill(whole, docs)
+    wh.backfill(whole, docs, dates_per_run=400)
     paused = Lake(spark, str(tmp_path / "paused"))
     wh.backfill(paused, docs, dates_per_run=4, stop_after=2)
     assert wh.finished_through(paused) is not None

@@ -44,7 +44,30 @@ def test_undated_and_late_files_are_loaded(spark, tmp_path):
     assert warehouse.pending_files(lake, docs[-1]).count() == 0
 
 
+def test_corrected_files_replace_their_earlier_version(spark, tmp_path):
+    def quarantine(lake):
+        orders = lake.read(warehouse.BAD_ORDERS_TABLE, warehouse.BAD_ORDERS).collect()
+        files = lake.read(warehouse.BAD_FILES_TABLE, warehouse.BAD_FILES).collect()
+        return sorted((r.path, r.reason) for r in [*orders, *files])
+
+    keyless = order("8") | {"seller_id": None}
+    first = [file("dt=2026-01-02/a", [order("1", amount=10.0), keyless], 1), file("dt=2026-01-02/b", [keyless], 1), file("dt=2026-01-03/c", [order("3", amount=3.0)], 1)]
+    first.append(("bronze/orders/dt=2026-01-04/d.json", dt.datetime(2026, 1, 5, 1), "cut sho"))
+    # The same paths landed again: one corrected order is also newer in a later date's file, which is not loaded again.
+    again = [file("dt=2026-01-02/a", [order("1", amount=99.0), order("2"), order("3", amount=0.5)], 9), *first[1:3], file("dt=2026-01-04/d", [order("4")], 9)]
+    lake, fresh = Lake(spark, str(tmp_path / "corrected")), Lake(spark, str(tmp_path / "fresh"))
+    warehouse.backfill(lake, spark.createDataFrame(first, schemas.BRONZE_DOCS))
+    assert quarantine(lake) == [(first[0][0], "null_seller_id"), (first[1][0], "null_seller_id"), (first[3][0], "not_object")]
+    docs = spark.createDataFrame(again, schemas.BRONZE_DOCS)
+    assert sorted(r.path for r in warehouse.pending_files(lake, docs).collect()) == [again[0][0], again[3][0]]
+    warehouse.backfill(lake, docs)
+    warehouse.backfill(fresh, docs)
+    assert facts(lake) == facts(fresh) == [("1", 99.0), ("2", 5.0), ("3", 3.0), ("4", 5.0)]
+    assert quarantine(lake) == quarantine(fresh) == [(first[1][0], "null_seller_id")]
+
+
 @pytest.mark.parametrize("body, status", [
+    ('{"orders":[{"a":1}]},0] junk', "not_object"), ('{"orders":[]},{"orders":[]}]', "not_object"),
     ('{"orders": [{"order_id": "1", "order_id": "2"}]}', "ok"), ('{"orders": [{}]} trailing', "not_object"),
     ('{"orders": [{}]}{}', "not_object"), ('{"orders": []}', "empty"), ("", "not_object"),
 ])

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from orderlake.plans import analytics, audits, checks, facts, ingest, reports, warehouse
+from orderlake.plans import analytics, audits, checks, facts, ingest, readiness, reports, responses, trends, warehouse
 from orderlake.streaming import bronze as bronze_stream
 from orderlake.streaming import feed as feed_stream
 from tests.compare import assert_same, duck
@@ -49,6 +49,7 @@ CASES = [
     (checks.dq_duplicate_keys, checks.DQ_DUPLICATE_KEYS_SQL),
     (checks.dq_schema, checks.DQ_SCHEMA_SQL),
     (checks.dq_gate, checks.DQ_GATE_SQL),
+    (checks.dq_stored_tables, checks.DQ_STORED_TABLES_SQL),
     (checks.key_constraints, checks.KEY_CONSTRAINTS_SQL),
     (warehouse.bronze_validate, warehouse.BRONZE_VALIDATE_SQL),
     (warehouse.bronze_date_mismatch, warehouse.BRONZE_DATE_MISMATCH_SQL),
@@ -58,6 +59,12 @@ CASES = [
     (warehouse.dim_customer, warehouse.DIM_CUSTOMER_SQL),
     (warehouse.dim_product, warehouse.DIM_PRODUCT_SQL),
     (warehouse.warehouse_backfill, warehouse.WAREHOUSE_BACKFILL_SQL),
+    (readiness.warehouse_load_readiness, readiness.WAREHOUSE_LOAD_READINESS_SQL),
+    (readiness.bronze_schema_drift, readiness.BRONZE_SCHEMA_DRIFT_SQL),
+    (responses.api_catalog_landing, responses.API_CATALOG_LANDING_SQL),
+    (responses.dim_product_history, responses.DIM_PRODUCT_HISTORY_SQL),
+    (trends.restatements, trends.REVENUE_RESTATEMENTS_SQL),
+    (trends.cohorts, trends.CUSTOMER_COHORTS_SQL),
     (ingest.raw_orders_load, ingest.RAW_ORDERS_LOAD_SQL),
     (ingest.ingest_orders_daily, ingest.INGEST_ORDERS_DAILY_SQL),
     (ingest.catalog_ingest, ingest.CATALOG_INGEST_SQL),
