@@ -181,10 +181,12 @@ def written(spans: list[Span]) -> str:
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Tagger | None:
     """Train a tagger on the rules' spans in at most ``sample_rows`` documents that have some."""
-    texts = texts_of(docs).where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}"))
+    texts = texts_of(docs).where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}")).withColumn("hash", F.xxhash64("text"))
+    # Hashes choose about twice as many texts as needed, so tasks send few rows however many there are.
+    chosen = texts.where(F.pmod("hash", F.lit(max(1, texts.count()))) < 2 * sample_rows)
     # The surroundings of the first signs do; a whole text can be very long.
-    short = texts.orderBy(F.xxhash64("text"), "text").limit(sample_rows).select(F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[0-9@].{0,80}"), F.lit(0)).alias("parts"))
-    rows = short.select(F.concat_ws("\n", F.slice("parts", 1, WINDOWS_PER_DOCUMENT)).alias("text")).collect()
+    parts = F.slice(F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[0-9@].{0,80}"), F.lit(0)), 1, WINDOWS_PER_DOCUMENT)
+    rows = chosen.select("hash", F.concat_ws("\n", parts).alias("text")).orderBy("hash", "text").limit(sample_rows).collect()
     return train_tagger([row.text for row in rows])
 
 

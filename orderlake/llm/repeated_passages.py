@@ -220,7 +220,7 @@ def repeated_ranges(docs: DataFrame, root: str, common_places: int = COMMON_PLAC
     spark = docs.sparkSession
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{root}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     # Rows without an id come before all others.

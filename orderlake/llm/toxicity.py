@@ -185,9 +185,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float,
     return tuple(map(float, b))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a toxicity score from 0 to 1; empty texts have one too."""
-    return with_computed(docs, "toxicity double", lambda texts: [pa.array(model.scores(texts))])
+def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a toxicity score from 0 to 1 in ``column``; empty texts have one too."""
+    return with_computed(docs, f"{column} double", lambda texts: [pa.array(model.scores(texts))])
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
