@@ -43,6 +43,8 @@ BYTES_AT_ONCE = 3_000_000
 BYTES_PER_SHARD = 5_000_000
 #: A stripe with more next words than this, in one group of texts, is merged in two steps, first in PARTS parts.
 LONG_STRIPE, PARTS = 256, 16
+#: Parts of a language's phrases that are ranked before the best of all.
+RANKED_PARTS = 64
 
 # A-Z in lower case, tabs as spaces, and what stands between pieces as a byte that UTF-8 never has.
 _BREAK = b"\xff"
@@ -258,8 +260,12 @@ def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP)
         .withColumn("score", score)
     )
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(best).cast("long"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each part first, so that no task ranks all phrases of a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
+    first = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("in_part", in_part).where(F.col("in_part") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
     return ranked.where(F.col("rank") <= top).join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
