@@ -53,7 +53,8 @@ def run_kpis_daily(lake: Lake, facts: DataFrame, ds: dt_.date) -> None:
     Replaces the rows of ``ds`` with that day's revenue per seller (clearing
     the day when it has no facts), recomputes ``avg_7d`` of every stored row
     and ``drop_flag`` of ``ds`` only; flags of other dates stay as stored.
-    Only ``ds`` and the dates whose stored values changed are rewritten.
+    Only changed rows are staged, and only ``ds`` and the dates that hold such
+    rows are rewritten.
     """
     stored = lake.read(KPI_TABLE, schemas.SELLER_REVENUE_DAILY)
     day = kpi_ops.seller_revenue_daily(facts.where(F.col("dt") == F.lit(ds)))
@@ -81,15 +82,18 @@ def run_kpis_daily(lake: Lake, facts: DataFrame, ds: dt_.date) -> None:
             F.when(F.col("dt") == F.lit(ds), kpi_ops.flag_from_parts()).otherwise(F.col("drop_flag")).alias("drop_flag"),
             "_old_avg",
         )
+        .where((F.col("dt") == F.lit(ds)) | ~F.col("avg_7d").eqNullSafe(F.col("_old_avg")))
+        .drop("_old_avg")
         .checkpoint()
     )
-    changed = refreshed.where((F.col("dt") != F.lit(ds)) & ~F.col("avg_7d").eqNullSafe(F.col("_old_avg")))
-    changed_dates = [r[0] for r in changed.select("dt").distinct().collect()]  # bounded by the calendar
-    today = refreshed.where(F.col("dt") == F.lit(ds))
+    today, others = refreshed.where(F.col("dt") == F.lit(ds)), refreshed.where(F.col("dt") != F.lit(ds))
+    changed_dates = [r[0] for r in others.select("dt").distinct().collect()]  # bounded by the calendar
     quality.require_keys(today, KPI_TABLE, KPI_KEY, primary=False)
     lake.replace_slice(today.select("seller_id", "revenue", "avg_7d", "drop_flag"), KPI_TABLE, {"dt": ds})
     if changed_dates:
-        rest = refreshed.where(F.col("dt").isin(changed_dates))
+        # The other rows of a changed date go from its old files to the new ones.
+        same = stored.where(F.col("dt").isin(changed_dates)).join(others.select(*KPI_KEY), KPI_KEY, "left_anti")
+        rest = same.unionByName(others)
         lake.replace_partitions(rest.select(*schemas.SELLER_REVENUE_DAILY.fieldNames()), KPI_TABLE, ["dt"])
 
 

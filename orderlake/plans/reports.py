@@ -83,15 +83,16 @@ def dim_date(spark: SparkSession, tables: str) -> DataFrame:
 
 def monthly_seller_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue, orders and active days per seller and calendar month, via the date dimension."""
-    facts = feed_facts(spark, tables)
-    calendar = dimensions.dim_date(facts)
+    facts = feed_facts(spark, tables, "seller_id", "total_amount")
+    # One row per seller and day meets the calendar, not every order.
+    daily = facts.groupBy("seller_id", "dt").agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("orders"))
     return (
-        facts.join(calendar, "dt")
+        daily.join(dimensions.dim_date(facts), "dt")
         .groupBy("seller_id", "year", "month")
         .agg(
-            F.sum("total_amount").cast(schemas.REVENUE).alias("revenue"),
-            F.count(F.lit(1)).alias("orders"),
-            F.countDistinct("dt").alias("active_days"),
+            F.sum("amount").cast(schemas.REVENUE).alias("revenue"),
+            F.sum("orders").alias("orders"),
+            F.count(F.lit(1)).alias("active_days"),
         )
     )
 

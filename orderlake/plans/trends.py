@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators import merge
+from orderlake.operators.anomalies import BASELINE_DAYS
+from orderlake.operators.kpis import seller_revenue_daily
 from orderlake.plans.facts import FACTS_CTE, feed_facts
 from orderlake.session import checkpoint_dir
 from orderlake.sources import tables as sources
@@ -125,6 +127,29 @@ def revenue_forecast(facts: DataFrame) -> DataFrame:
     )
 
 
+def seller_outages(facts: DataFrame) -> DataFrame:
+    """Every stretch of days without orders of a seller, with the revenue usual before it.
+
+    A stretch lies between two dates with facts, or between a seller's last one
+    and the last date of all facts; then it is ``ongoing``. ``usual_revenue`` is
+    the mean of the daily revenues on the seven calendar days before it.
+    """
+    daily = seller_revenue_daily(facts.where(F.col("seller_id").isNotNull()))
+    # The day itself belongs to the week before an outage that starts the next day.
+    week = Window.partitionBy("seller_id").orderBy(F.unix_date("dt")).rangeBetween(1 - BASELINE_DAYS, 0)
+    by_date = Window.partitionBy("seller_id").orderBy("dt")
+    last = facts.agg(F.max("dt").alias("last")).scalar()
+    sold_again = F.lead("dt").over(by_date)
+    runs = daily.select(
+        "seller_id", F.date_add("dt", 1).alias("first_day"), F.coalesce(F.date_sub(sold_again, 1), last).alias("last_day"),
+        sold_again.isNull().alias("ongoing"), F.sum("revenue").over(week).alias("total"), F.count("revenue").over(week).alias("days_known"),
+    ).where(F.col("last_day") >= F.col("first_day"))
+    return runs.select(
+        "seller_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"), "ongoing",
+        F.try_divide(F.col("total").cast("double"), F.col("days_known")).alias("usual_revenue"),
+    )
+
+
 # ------------------------------------------------------------------- queries
 
 
@@ -144,8 +169,23 @@ def seller_revenue_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return revenue_forecast(feed_facts(spark, tables, "seller_id", "total_amount"))
 
 
+def outages(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of days without orders, for every seller of the feed's facts."""
+    return seller_outages(feed_facts(spark, tables, "seller_id", "total_amount"))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
+SELLER_OUTAGES_SQL = f"""WITH {FACTS_CTE},
+daily AS (SELECT seller_id, dt, sum(total_amount) AS revenue FROM facts WHERE seller_id IS NOT NULL GROUP BY seller_id, dt),
+gaps AS (
+  SELECT seller_id, dt + 1 AS first_day, lead(dt) OVER (PARTITION BY seller_id ORDER BY dt) AS again, (SELECT max(dt) FROM facts) AS last
+  FROM daily)
+SELECT seller_id, first_day, coalesce(again - 1, last) AS last_day, (coalesce(again - 1, last) - first_day + 1)::INT AS days,
+       again IS NULL AS ongoing,
+       (SELECT avg(revenue) FROM daily d WHERE d.seller_id = gaps.seller_id AND d.dt BETWEEN first_day - 7 AND first_day - 1) AS usual_revenue
+FROM gaps WHERE coalesce(again - 1, last) >= first_day"""
+
 # Every order as known after each fetch that touched its date.
 REVENUE_RESTATEMENTS_SQL = """WITH
 lines AS (

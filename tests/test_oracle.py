@@ -65,6 +65,7 @@ CASES = [
     (responses.dim_product_history, responses.DIM_PRODUCT_HISTORY_SQL),
     (trends.restatements, trends.REVENUE_RESTATEMENTS_SQL),
     (trends.cohorts, trends.CUSTOMER_COHORTS_SQL),
+    (trends.outages, trends.SELLER_OUTAGES_SQL),
     (ingest.raw_orders_load, ingest.RAW_ORDERS_LOAD_SQL),
     (ingest.ingest_orders_daily, ingest.INGEST_ORDERS_DAILY_SQL),
     (ingest.catalog_ingest, ingest.CATALOG_INGEST_SQL),
