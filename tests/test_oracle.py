@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from orderlake.plans import analytics, audits, checks, facts, ingest, readiness, reports, responses, trends, warehouse
+from orderlake.plans import analytics, audits, checks, facts, ingest, products, readiness, reports, responses, retention, trends, warehouse
 from orderlake.streaming import bronze as bronze_stream
 from orderlake.streaming import feed as feed_stream
 from tests.compare import assert_same, duck
@@ -66,6 +66,8 @@ CASES = [
     (trends.restatements, trends.REVENUE_RESTATEMENTS_SQL),
     (trends.cohorts, trends.CUSTOMER_COHORTS_SQL),
     (trends.outages, trends.SELLER_OUTAGES_SQL),
+    (products.revenue_drop_drivers, products.REVENUE_DROP_DRIVERS_SQL),
+    (retention.customer_data_retention, retention.CUSTOMER_DATA_RETENTION_SQL),
     (ingest.raw_orders_load, ingest.RAW_ORDERS_LOAD_SQL),
     (ingest.ingest_orders_daily, ingest.INGEST_ORDERS_DAILY_SQL),
     (ingest.catalog_ingest, ingest.CATALOG_INGEST_SQL),
