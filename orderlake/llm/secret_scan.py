@@ -37,7 +37,6 @@ MORE_RULES = [
 RULES = BASE_RULES + MORE_RULES
 #: A character that no pattern matches, to mark matches with.
 MARK, OTHER = "\x01", "\x02"
-NO_ID = -(2**63)
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -97,18 +96,41 @@ def candidates(index: DataFrame, rules: list[tuple[str, str, int]] = RULES) -> D
     )
 
 
-def matches(parts: Column, kind: str, order: int, pattern: str, least: int) -> Column:
+def running_ends(lengths: Column, before: Column) -> Column:
+    """Where each of consecutive parts ends, by their lengths and what stands before them."""
+    start = F.struct(before.cast("int").alias("at"), F.expr("cast(array() as array<int>)").alias("ends"))
+
+    def step(held: Column, length: Column) -> Column:
+        return F.struct((held["at"] + length).alias("at"), F.array_append(held["ends"], held["at"] + length).alias("ends"))
+
+    return F.aggregate(lengths, start, step, lambda held: held["ends"])
+
+
+def part_ends(parts: Column) -> Column:
+    """Where each part of a text ends, in code points.
+
+    An array is copied whenever a value is appended to it. So the parts are
+    added up in blocks, as many as a block has parts, and texts with very many
+    matches stay quick.
+    """
+    block = F.ceil(F.sqrt(F.size(parts))).cast("int")
+    numbers = F.sequence(F.lit(0), F.ceil(F.size(parts) / block).cast("int") - 1)
+    blocks = F.transform(numbers, lambda n: F.transform(F.slice(parts, n * block + 1, block), lambda part: F.char_length(part)))
+    ends = running_ends(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: x + y)), F.lit(0))
+    before = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+    return F.flatten(F.zip_with(blocks, before, running_ends))
+
+
+def matches(parts: Column, ends: Column, kind: str, order: int, pattern: str, least: int) -> Column:
     """Spans from a text split at its marks: every second part is a match. Starts and ends count code points."""
     group = 2 if kind == "assign" else 0
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
 
-    def step(held: Column, part: Column) -> Column:
-        end = held["at"] + F.char_length(part)
-        span = F.struct(held["at"].alias("start"), F.lit(order).alias("kind"), end.alias("stop"))
-        counts = held["match"] & (F.char_length(F.regexp_extract(part, pattern, group)) >= least)
-        return F.struct(end.alias("at"), (~held["match"]).alias("match"), F.when(counts, F.array_append(held["spans"], span)).otherwise(held["spans"]).alias("spans"))
+    def span(part: Column, n: Column) -> Column:
+        stop = F.get(ends, n)
+        counts = (n % 2 == 1) & (F.char_length(F.regexp_extract(part, pattern, group)) >= least)
+        return F.when(counts, F.struct((stop - F.char_length(part)).alias("start"), F.lit(order).alias("kind"), stop.alias("stop")))
 
-    return F.aggregate(parts, start, step, lambda held: held["spans"])
+    return F.array_compact(F.transform(parts, span))
 
 
 SPAN = "struct<start: int, kind: int, stop: int>"
@@ -129,23 +151,24 @@ def find_secrets(docs: DataFrame, rules: list[tuple[str, str, int]] = RULES) ->
     don't overlap, and one that is too short is left out.
     """
     texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+        F.col("doc_id").cast("long").alias("own_id"),
         F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), MARK, OTHER).alias("text"),
     )
+    # Rows without an id are told apart by their text. Should keys meet, both are searched for the kinds of either.
+    texts = texts.withColumn("doc_id", F.coalesce("own_id", F.xxhash64("text")))
     found = texts.join(candidates(trigram_index(texts, rules), rules).hint("shuffle_hash"), "doc_id", "left")
     for order, (kind, pattern, _) in enumerate(rules):
         marked = F.split(F.regexp_replace("text", pattern, f"{MARK}$0{MARK}"), MARK)
         may = F.array_contains("kinds", kind) if trigram_query(pattern) else F.lit(True)
-        found = found.withColumn(f"parts_{order}", F.when(may, marked))
+        parts = F.col(f"parts_{order}")
+        found = found.withColumn(f"parts_{order}", F.when(may, marked)).withColumn(f"ends_{order}", F.when(F.size(parts) > 1, part_ends(parts)))
     spans = [
-        F.when(F.size(f"parts_{order}") > 1, matches(F.col(f"parts_{order}"), kind, order, pattern, least)).otherwise(
+        F.when(F.size(f"parts_{order}") > 1, matches(F.col(f"parts_{order}"), F.col(f"ends_{order}"), kind, order, pattern, least)).otherwise(
             F.expr(f"cast(array() as array<{SPAN}>)")
         )
         for order, (kind, pattern, least) in enumerate(rules)
     ]
-    return found.select(
-        F.when(F.col("doc_id") > NO_ID, F.col("doc_id")).alias("doc_id"), F.array_sort(F.concat(*spans)).alias("spans")
-    )
+    return found.select(F.col("own_id").alias("doc_id"), F.array_sort(F.concat(*spans)).alias("spans"))
 
 
 def secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -214,6 +214,18 @@ def test_secret_spans_match_regular_expressions(odd, small):
         assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_secrets_of_long_texts_and_rows_without_an_id(spark):
+    # Made-up checksums, after words of odd width.
+    lines = [f"ü{n} " + hashlib.sha256(b"%d" % n).hexdigest() for n in range(30_000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(None, text), (None, "password=hunter22"), (None, None), (7, "x")], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs.where("doc_id = 7")).collect()}
+    assert found == {7: []}
+    spans = sorted(([tuple(s) for s in r.spans] for r in secret_scan.find_secrets(docs.where("doc_id is null")).collect()), key=len)
+    hexadecimal = re.compile(secret_scan.BASE_RULES[2][1])
+    assert spans == [[], [(0, 0, 17)], [(m.start(), 2, m.end()) for m in hexadecimal.finditer(text)]]
+
+
 def test_trigram_queries_are_alternatives():
     assert secret_scan.trigram_query("(token|api_?key)=") == [frozenset({"api", "key"}), frozenset({"tok", "oke", "ken"})]
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
