@@ -15,13 +15,13 @@ much text two documents share.
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -124,20 +124,22 @@ def compare_with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     by_range = texts.select("place").repartitionByRange(wanted, "place").groupBy(F.spark_partition_id().alias("part"))
     firsts = sorted(row[0] for row in by_range.agg(F.min("place")).select("min(place)").collect())
     count = max(1, len(firsts))
-    bounds = np.array(firsts or [0], np.int64)
+    # A document's range is looked up among every width-th range first, then among those up to the next of these.
+    width = math.isqrt(count)
+    bounds, heads = (F.array(*[F.lit(x).cast("long") for x in some]) for some in (firsts or [0], (firsts or [0])[::width]))
 
-    def located(places: pd.Series) -> pd.DataFrame:
-        ranges = np.maximum(np.searchsorted(bounds, places, "right") - 1, 0)
-        return pd.DataFrame({"range": ranges, "first": bounds[ranges] == places.to_numpy()})
+    def last_before(starts: Column) -> Column:
+        return F.greatest(F.size(F.filter(starts, lambda x: x <= F.col("place"))), F.lit(1)) - 1
 
-    texts = texts.withColumn("found", F.pandas_udf(located, "range int, first boolean")("place"))
-    own = F.col("found.range")
+    block = last_before(heads) * width
+    texts = texts.withColumn("own", block + last_before(F.slice(bounds, block + 1, width)))
+    own = F.col("own")
 
     def copy(part, guest):
         return F.struct(part.alias("range"), F.lit(guest).alias("guest"))
 
     here, before = copy(own, False), copy((own + count - 1) % count, True)
-    copies = F.when(F.col("found.first"), F.array(here, before)).otherwise(F.array(here))
+    copies = F.when(F.get(bounds, own) == F.col("place"), F.array(here, before)).otherwise(F.array(here))
     ordered = (
         texts.select("doc_id", "place", "text", F.inline(copies).alias("range", "guest"))
         .repartitionByRange(count, "range")

@@ -287,6 +287,12 @@ def test_every_document_is_edited_with_the_next(odd):
     assert fingerprints.compare_with_next(odd.limit(0)).count() == 0
 
 
+def test_neighbours_do_not_depend_on_the_number_of_ranges(spark):
+    docs = spark.range(0, 3000, 7).selectExpr("id - 900 as doc_id", "concat('text ', id, repeat(' x', id % 9)) as text")
+    found = [sorted(map(tuple, fingerprints.compare_with_next(docs, n).select("doc_id", "edited_sha256", "near_next").collect())) for n in (1, 23)]
+    assert len(found[0]) == docs.count() and found[0] == found[1]
+
+
 def test_license_names_and_notices(spark, odd):
     rows = [(1, "x, The MIT  License. y GNU general public license"), (2, "Licensed under CC BY-NC 4.0."), (3, "commit license"), (4, None)]
     got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
