@@ -1,7 +1,8 @@
 """Approximate distinct counts and heavy hitters over the fact table.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side, so a hot seller costs one small sketch per task. Heavy
+Distinct counts use HyperLogLog sketches, which merge map-side. There are few
+dates, so those take sketches of a fixed size; sellers are many, so theirs grow
+with what they hold, and a small seller costs a few bytes per task. Heavy
 hitters count exactly per product (a partial aggregate, one row per product
 per task) and compare with the fact count taken as a scalar subquery.
 """
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the sketches: errors stay far inside 5%.
 SKETCH_RSD = 0.01
+# A sketch grows to 2**14 registers at most: a relative standard deviation of 0.7%.
+SKETCH_LOG_SIZE = 14
 # Products holding at least this share of all facts are heavy hitters.
 HEAVY_SHARE = 0.01
 
@@ -22,12 +25,12 @@ def active_sellers_daily(facts: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame
     return facts.groupBy("dt").agg(F.approx_count_distinct("seller_id", rsd).alias("sellers"))
 
 
-def customers_per_seller(facts: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def customers_per_seller(facts: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct non-NULL customers per non-NULL seller."""
     return (
         facts.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("customers"))
     )
 
 

@@ -21,7 +21,8 @@ from orderlake import schemas
 FEED_ARRIVAL = ("fetched_at", "line_no")
 
 
-def _arrival(order_by: Sequence[str | Column]) -> Column:
+def arrival_key(order_by: Sequence[str | Column]) -> Column:
+    """When a row arrived, as one value to compare."""
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
 
 
@@ -29,7 +30,7 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], values: Sequence[str]
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is last in ``order_by``."""
-    won = F.max_by(F.struct(*values), _arrival(order_by))
+    won = F.max_by(F.struct(*values), arrival_key(order_by))
     return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 
@@ -37,7 +38,7 @@ def earliest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], values: Sequence[str]
 ) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row that is first in ``order_by``."""
-    won = F.min_by(F.struct(*values), _arrival(order_by))
+    won = F.min_by(F.struct(*values), arrival_key(order_by))
     return df.groupBy(*keys).agg(won.alias("_won")).select(*keys, *[F.col(f"_won.{v}").alias(v) for v in values])
 
 

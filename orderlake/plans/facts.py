@@ -88,6 +88,13 @@ def merge_quarantine(lake: Lake, rows: DataFrame) -> None:
     lake.replace_partitions(merged.checkpoint(), QUARANTINE_TABLE, ["batch_date"])
 
 
+def arriving_facts(feed: DataFrame) -> DataFrame:
+    """Delivered orders that can become facts, with their arrival."""
+    arrival = [F.lit(None).cast("date").alias("path_dt"), F.col("fetched_at").alias("landed_at")]
+    arrival += [F.lit(None).cast("string").alias("path"), F.col("line_no").alias("position")]
+    return merge.fact_rows(feed).select(*schemas.FACT_COLUMNS, *arrival)
+
+
 def load_feed(lake: Lake, feed: DataFrame) -> None:
     """Merge a delivered feed batch into the lake's fact table.
 
@@ -95,9 +102,7 @@ def load_feed(lake: Lake, feed: DataFrame) -> None:
     ``(order_id, dt)``. Loading the same batch again changes neither table.
     """
     merge_quarantine(lake, merge.feed_quarantine(feed))
-    arrival = [F.lit(None).cast("date").alias("path_dt"), F.col("fetched_at").alias("landed_at")]
-    arrival += [F.lit(None).cast("string").alias("path"), F.col("line_no").alias("position")]
-    upsert_facts(lake, merge.fact_rows(feed).select(*schemas.FACT_COLUMNS, *arrival))
+    upsert_facts(lake, arriving_facts(feed))
 
 
 def day_slice(facts: DataFrame, ds: dt_.date, days_before: int = 7) -> DataFrame:

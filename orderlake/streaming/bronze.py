@@ -7,8 +7,8 @@ aside, dimensions keep the first arrival, facts the last) in arrival order
 * stored facts keep the arrival of their winning order and only touched
   fact dates are rewritten;
 * stored dimension rows keep the arrival of their first order, so an earlier
-  order that lands late still wins; dimension tables are bucketed by a hash
-  of the id and a micro-batch rewrites only the buckets it touches;
+  order that lands late still wins. A micro-batch puts its new ids in a folder
+  of its own, and rewrites only the folders of ids that such an order changes;
 * quarantine rows are written per micro-batch, so a replayed micro-batch
   overwrites its own rows.
 """
@@ -30,16 +30,10 @@ from orderlake.sources import tables as sources
 from orderlake.streaming.runner import run_available
 
 ARRIVAL_FIELDS = [STORED_FACTS[name] for name in ARRIVAL]
-# Dimension rows are spread over this many hash buckets of their id.
-DIMENSION_BUCKETS = 64
 
 
 def _stored_dimension(spec: wh.DimensionSpec) -> T.StructType:
-    return schemas.with_fields(spec.schema, *ARRIVAL_FIELDS, T.StructField("bucket", T.IntegerType()))
-
-
-def _bucket(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(DIMENSION_BUCKETS)).cast("int")
+    return schemas.with_fields(spec.schema, *ARRIVAL_FIELDS, T.StructField("epoch", T.LongType()))
 
 
 class BronzeStream:
@@ -60,30 +54,34 @@ class BronzeStream:
         lake.replace_slice(bad, wh.BAD_ORDERS_TABLE, {"epoch": epoch_id})
         kept = orders.where(F.col("_reason").isNull())
         for spec in wh.DIMENSIONS:
-            self._merge_dimension(kept, spec)
+            self._merge_dimension(kept, spec, epoch_id)
         upsert_facts(lake, kept)
 
-    def _merge_dimension(self, orders: DataFrame, spec: wh.DimensionSpec) -> None:
+    def _merge_dimension(self, orders: DataFrame, spec: wh.DimensionSpec, epoch_id: int) -> None:
+        """Add unseen ids, and replace stored rows whose id has an earlier order in ``orders``."""
         lake = self.lake
-        stored_schema = _stored_dimension(spec)
+        columns = _stored_dimension(spec).fieldNames()
         names = [name for name, _ in spec.attributes]
         candidates = orders.where(F.col(spec.key).isNotNull()).select(
             spec.key, *[F.col(f"_{src}").alias(name) for name, src in spec.attributes], *ARRIVAL
         )
         first = merge.earliest_per_key(candidates, [spec.key], ARRIVAL, names + ARRIVAL)
-        new = first.select(spec.key, *names, *spec.constant_columns(), *ARRIVAL, _bucket(spec.key).alias("bucket"))
-        new = new.checkpoint()
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-        touched = lake.read(spec.table, stored_schema).where(F.col("bucket").isin(buckets))
-        merged = merge.earliest_per_key(
-            touched.unionByName(new.select(*stored_schema.fieldNames())),
-            [spec.key],
-            ARRIVAL,
-            [c for c in stored_schema.fieldNames() if c != spec.key],
-        ).select(*stored_schema.fieldNames())
-        staged = merged.checkpoint()
-        quality.require_keys(staged, spec.table, [spec.key])
-        lake.replace_partitions(staged, spec.table, ["bucket"])
+        first = first.select(spec.key, *names, *spec.constant_columns(), *ARRIVAL).checkpoint()
+        stored = lake.read(spec.table, _stored_dimension(spec))
+        arrived = merge.arrival_key(ARRIVAL)
+        known = stored.select(spec.key, "epoch", arrived.alias("_stored")).join(first.select(spec.key), spec.key, "left_semi")
+        changed = (
+            first.join(known, spec.key, "left")
+            .where(F.col("_stored").isNull() | (arrived < F.col("_stored")))
+            .withColumn("epoch", F.coalesce("epoch", F.lit(epoch_id).cast("long")))
+            .select(*columns)
+            .checkpoint()
+        )
+        # One number for each folder that has to change.
+        epochs = [r[0] for r in changed.select("epoch").distinct().collect()]
+        same = stored.where(F.col("epoch").isin(epochs)).join(changed.select(spec.key), spec.key, "left_anti")
+        # The old folders are replaced when all new files are written, so they can be read until then.
+        lake.replace_partitions(same.select(*columns).unionByName(changed), spec.table, ["epoch"])
 
     def facts(self) -> DataFrame:
         return self.lake.read(FACT_TABLE, schemas.FACT_ORDERS)

@@ -2,16 +2,16 @@
 
 Lake tables maintained per micro-batch:
 
-* ``fact_orders`` - facts plus the arrival (``fetched_at``, ``line_no``) of
-  the delivery that won, partitioned by ``dt``; only touched dates rewritten.
-* ``seller_revenue`` - per ``(seller_id, dt)`` the exact sum of amounts, the
-  count of non-NULL amounts and the count of facts. A replaced fact retracts
-  its old amount from its old seller-day and adds the new one, so a day's
-  revenue never double counts; a seller-day left without facts keeps a zero
-  row that readers skip.
+* ``fact_orders`` - facts with the arrival of the delivery that won, merged as
+  in the batch loads; only touched dates are rewritten.
+* ``seller_revenue`` - per ``(seller_id, dt)`` the exact sum of amounts and the
+  count of non-NULL ones. All seller-days of a touched date are summed again
+  from its facts, so a replaced order never counts twice.
 * ``anomalies`` - revenue-drop rows under ``metric=revenue_drop/dt=...``;
   a revised seller-day can change its own anomaly and those of the seven
-  following days, so exactly those dates are recomputed.
+  following days, so exactly those dates are recomputed. A date that lost all
+  its anomalies keeps one row without values, which readers skip: so all dates
+  are replaced in one write.
 """
 
 from __future__ import annotations
@@ -24,30 +24,22 @@ from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.operators import anomalies as anomaly_ops
-from orderlake.operators import merge, quality
-from orderlake.plans.facts import batch_dates, stored_of_dates
+from orderlake.operators import merge
+from orderlake.plans.facts import FACT_TABLE, arriving_facts, batch_dates, stored_of_dates, upsert_facts
 from orderlake.plans.lake import Lake
 from orderlake.session import scratch_lake
 from orderlake.sources import tables as sources
 from orderlake.streaming.runner import run_available
 
-FACTS = "fact_orders"
 REVENUE = "seller_revenue"
 ANOMALIES = "anomalies"
 QUARANTINE = "feed_quarantine"
-ARRIVAL = list(merge.FEED_ARRIVAL)
 
-STORED_FACTS = schemas.with_fields(
-    schemas.FACT_ORDERS,
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("line_no", T.IntegerType()),
-)
 REVENUE_STATE = T.StructType(
     [
         T.StructField("seller_id", T.StringType()),
         T.StructField("amount", T.DecimalType(38, 2)),
         T.StructField("amounts", T.LongType()),
-        T.StructField("facts", T.LongType()),
         T.StructField("dt", T.DateType()),
     ]
 )
@@ -75,32 +67,20 @@ class FeedStream:
         rows = batch.checkpoint()
         lake.replace_slice(merge.feed_quarantine(rows), QUARANTINE, {"epoch": epoch_id})
 
-        new = merge.latest_per_key(
-            merge.fact_rows(rows), schemas.FACT_KEY, ARRIVAL, schemas.FACT_VALUES + ARRIVAL
-        ).checkpoint()
-        touched = stored_of_dates(lake, FACTS, STORED_FACTS, batch_dates(new))
-        merged = merge.latest_per_key(
-            touched.unionByName(new.select(*STORED_FACTS.fieldNames())),
-            schemas.FACT_KEY,
-            ARRIVAL,
-            schemas.FACT_VALUES + ARRIVAL,
-        ).select(*STORED_FACTS.fieldNames())
-        merged = merged.checkpoint()
-        quality.require_keys(merged, FACTS, schemas.FACT_KEY)
-
-        lake.replace_partitions(merged, FACTS, ["dt"])
+        new = arriving_facts(rows)
+        upsert_facts(lake, new)
         if self.with_revenue:
-            # From the merged facts alone, so a batch that is replayed after a crash gives the same tables.
-            self._replace_revenue(merged)
+            revised = batch_dates(new)
+            # From the stored facts alone, so a batch that is replayed after a crash gives the same tables.
+            self._replace_revenue(stored_of_dates(lake, FACT_TABLE, schemas.FACT_ORDERS, revised))
             if self.with_anomalies:
-                self._refresh_drops(batch_dates(new))
+                self._refresh_drops(revised)
 
-    def _replace_revenue(self, merged: DataFrame) -> None:
-        """Sum the revenue of every date in ``merged``, which holds all facts of its dates."""
-        summed = merged.groupBy("seller_id", "dt").agg(
+    def _replace_revenue(self, facts: DataFrame) -> None:
+        """Sum the revenue of every date in ``facts``, which holds all facts of its dates."""
+        summed = facts.groupBy("seller_id", "dt").agg(
             F.sum(F.col("total_amount").cast("decimal(38,2)")).cast("decimal(38,2)").alias("amount"),
             F.count("total_amount").alias("amounts"),
-            F.count(F.lit(1)).alias("facts"),
         )
         self.lake.replace_partitions(summed.select(*REVENUE_STATE.fieldNames()), REVENUE, ["dt"])
 
@@ -113,28 +93,25 @@ class FeedStream:
         since = days[0] - dt_.timedelta(days=anomaly_ops.BASELINE_DAYS)
         revenue = current_revenue(lake).where(F.col("seller_id").isNotNull() & F.col("dt").between(F.lit(since), F.lit(days[-1])))
         drops = anomaly_ops.revenue_drops(revenue).where(F.col("dt").isin(days)).select(*DROPS.fieldNames()).checkpoint()
-        stored = lake.read(ANOMALIES, schemas.ANOMALIES).where((F.col("metric") == anomaly_ops.METRIC) & F.col("dt").isin(days))
-        had_rows = {r["dt"] for r in stored.select("dt").distinct().collect()}
-        lake.replace_partitions(drops, table, ["dt"])
-        filled = {r["dt"] for r in drops.select("dt").distinct().collect()}
-        for day in sorted(had_rows - filled):
-            lake.replace_slice(lake.spark.createDataFrame([], DROPS).drop("dt"), table, {"dt": day})
+        stored = self.anomalies().where((F.col("metric") == anomaly_ops.METRIC) & F.col("dt").isin(days))
+        emptied = set(batch_dates(stored)) - set(batch_dates(drops))
+        cleared = lake.spark.createDataFrame([(None, None, None, day) for day in sorted(emptied)], DROPS)
+        lake.replace_partitions(drops.union(cleared), table, ["dt"])
 
     # -- reading the maintained tables -------------------------------------
     def facts(self) -> DataFrame:
-        return self.lake.read(FACTS, STORED_FACTS).select(*schemas.FACT_COLUMNS)
+        return self.lake.read(FACT_TABLE, schemas.FACT_ORDERS)
 
     def revenue(self) -> DataFrame:
         return current_revenue(self.lake)
 
     def anomalies(self) -> DataFrame:
-        return self.lake.read(ANOMALIES, schemas.ANOMALIES)
+        return self.lake.read(ANOMALIES, schemas.ANOMALIES).where(F.col("value").isNotNull())
 
 
 def current_revenue(lake: Lake) -> DataFrame:
     """``(seller_id, dt, revenue)`` from the revenue state; NULL when no amount is known."""
-    state = lake.read(REVENUE, REVENUE_STATE).where(F.col("facts") > 0)
-    return state.select(
+    return lake.read(REVENUE, REVENUE_STATE).select(
         "seller_id",
         "dt",
         F.when(F.col("amounts") > 0, F.col("amount")).cast(schemas.REVENUE).alias("revenue"),

@@ -26,6 +26,12 @@ def test_approx_distinct_counts_within_five_percent(spark, data_root):
     assert all(abs(est[s] - exact[s]) <= round(0.05 * exact[s]) for s in exact)
 
 
+def test_sellers_without_known_customers_have_none(spark):
+    rows = [("A", None), ("B", "x"), ("B", "x"), ("B", "y"), ("B", None), (None, "x")]
+    got = approx.customers_per_seller(spark.createDataFrame(rows, "seller_id string, customer_id string"))
+    assert {r.seller_id: r.customers for r in got.collect()} == {"A": 0, "B": 2}
+
+
 def test_heavy_products_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     fact_rows = facts.feed_facts(spark, folder)

@@ -92,3 +92,16 @@ def table_set(request, data_root):
 def test_query_matches_reference_sql(spark, table_set, query, sql):
     folder, con = table_set
     assert_same(query(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize("query, sql, keys", [
+    (reports.daily_revenue, reports.DAILY_REVENUE_SQL, ["date"]),
+    (reports.seller_detail, reports.SELLER_DETAIL_SQL, ["date"]),
+    (reports.top_sellers, reports.TOP_SELLERS_SQL, ["vendeur"]),
+    (reports.top_products, reports.TOP_PRODUCTS_SQL, ["produit"]),
+    (reports.anomaly_feed, reports.ANOMALY_FEED_SQL, ["date", "vendeur"]),
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_reports_keep_their_row_order(spark, table_set, query, sql, keys):
+    folder, con = table_set
+    got = [tuple(row) for row in query(spark, folder).select(*keys).collect()]
+    assert got == con.sql(sql).select(*keys).fetchall()

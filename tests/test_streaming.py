@@ -1,5 +1,9 @@
 """Streams give the batch results whatever order and batch sizes the files arrive in."""
 
+import datetime as dt
+import json
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -62,9 +66,6 @@ def test_bronze_stream_matches_backfill_in_any_file_order(spark, data_root, tmp_
 def test_feed_stream_moves_revenue_when_a_resent_order_changes_seller(spark, tmp_path):
     # Made-up deliveries: O1 first sent for seller S1, then re-sent for S2 on the same date,
     # so S1's seller-day loses its only fact and must disappear from the revenue.
-    import datetime as dt
-    from decimal import Decimal
-
     day = dt.date(2026, 2, 1)
     base = dict(batch_date=day, customer_id="C1", product_id="P1", quantity=1, status="completed", dt=day)
     first = dict(base, fetched_at=dt.datetime(2026, 2, 1, 6), line_no=0, order_id="O1", seller_id="S1",
@@ -79,3 +80,40 @@ def test_feed_stream_moves_revenue_when_a_resent_order_changes_seller(spark, tmp
         stream = feed_stream.run_feed_stream(spark, f"{landing}/part=*", lake, max_files_per_trigger=1)
     assert [(r.seller_id, r.dt, r.revenue) for r in stream.revenue().collect()] == [("S2", day, Decimal("12.00"))]
     assert [(r.order_id, r.seller_id) for r in stream.facts().collect()] == [("O1", "S2")]
+
+
+def test_a_corrected_day_loses_its_anomaly(spark, tmp_path):
+    # Made-up deliveries: the second day first has a tenth of the first day's revenue, then all of it.
+    day, lake = dt.date(2026, 2, 2), Lake(spark, str(tmp_path / "lake"))
+    seen = []
+    for n, amounts in enumerate([{day - dt.timedelta(days=1): 100, day: 10}, {day: 100}, {day: 20}]):
+        sent = [
+            dict(fetched_at=dt.datetime(2026, 2, 3 + n), line_no=i, order_id="O", seller_id="S", dt=date, total_amount=Decimal(amount))
+            for i, (date, amount) in enumerate(amounts.items())
+        ]
+        frame = spark.createDataFrame([{f: row.get(f) for f in schemas.ORDER_FEED.fieldNames()} for row in sent], schemas.ORDER_FEED)
+        frame.coalesce(1).write.parquet(str(tmp_path / f"landing/part={n}"))
+        stream = feed_stream.run_feed_stream(spark, str(tmp_path / "landing/part=*"), lake)
+        seen.append([(r.seller_id, r.dt, round(r.value, 6)) for r in stream.anomalies().collect()])
+    assert seen == [[("S", day, 0.9)], [], [("S", day, 0.8)]]
+
+
+def test_only_folders_of_changed_ids_are_rewritten(spark, tmp_path):
+    # Made-up orders: the third file has an earlier order of S1, which the first file brought.
+    def land(n, path_day, sellers):
+        orders = [
+            dict(order_id=f"O{n}{s}", seller_id=s, seller_name=f"{s} of file {n}", customer_id="C", product_id="P", quantity=1, total_amount=1, dt="2026-02-01")
+            for s in sellers
+        ]
+        row = (f"bronze/orders/dt=2026-02-{path_day:02d}/{n}.json", dt.datetime(2026, 3, n), json.dumps({"date": "2026-02-01", "orders": orders}))
+        spark.createDataFrame([row], schemas.BRONZE_DOCS).coalesce(1).write.parquet(str(tmp_path / f"landing/part={n}"))
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    files = []
+    for n, path_day, sellers in [(1, 10, ["S1", "S2"]), (2, 11, ["S2", "S3"]), (3, 9, ["S1", "S4"])]:
+        land(n, path_day, sellers)
+        stream = bronze_stream.run_bronze_stream(spark, str(tmp_path / "landing/part=*"), lake)
+        files.append({p.relative_to(tmp_path) for p in (tmp_path / "lake/dim_seller").rglob("*.parquet")})
+    names = {r.seller_id: r.name for r in stream.dimension("dim_seller").collect()}
+    assert names == {"S1": "S1 of file 3", "S2": "S2 of file 1", "S3": "S3 of file 2", "S4": "S4 of file 3"}
+    assert files[0] < files[1] and {p.parts[2] for p in files[1] & files[2]} == {"epoch=1"}
