@@ -116,9 +116,9 @@ def seller_list(kpis: DataFrame) -> DataFrame:
 
 
 def anomaly_feed(anomalies: DataFrame) -> DataFrame:
-    """Every anomaly, newest first (NULL dates first), then by seller."""
+    """Every anomaly, newest first (NULL dates first), then by seller (NULL last)."""
     return (
         anomalies.select(
             F.col("seller_id").alias("vendeur"), F.col("dt").alias("date"), "metric", "value", "threshold"
-        ).orderBy(F.col("date").desc_nulls_first(), F.col("vendeur").asc())
+        ).orderBy(F.col("date").desc_nulls_first(), F.col("vendeur").asc_nulls_last())
     )
