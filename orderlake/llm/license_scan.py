@@ -21,17 +21,22 @@ from orderlake.sources.tables import table_path
 
 #: Names of licenses by label, in words.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
-#: The usual notices by label.
+#: Sentences of the licenses, or of the notices that they ask for, by label.
 TEMPLATES = [
-    ("mit", "released under the mit license"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("cc", "licensed under cc by 4 0"),
+    ("cc", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
+#: Words without which a text has no license of that label, however much of a notice it shares with others.
+OWN_WORDS = {"agpl": "affero", "lgpl": "lesser"}
 #: Share of a template's distinct words that a block must hold, in percent.
 CONTAINED = 80
 #: Length of a run of words, in percent of the template's: leaves room for marks and names put in between.
@@ -96,7 +101,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     first_word and last_word (the first and last of them, counted in words from
     0; else null), base_labels, labels (with those of notices) and score: 1
     where a name stands, else the largest share of a template found, or 0.
-    Null and empty texts have no words.
+    Null and empty texts have no words; repeated rows each give a row. Labels
+    name a family of licenses: all of Creative Commons are ``cc``, and what holds
+    for the GPL's notice also holds for those of the LGPL and AGPL.
     """
     low = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.translate(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), MARK, " ").alias("low")
@@ -120,13 +127,16 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     def stands(name: str) -> Column:
         return F.exists(F.slice("parts", 2, F.size("parts")), lambda part: F.startswith(part, F.lit(name.split()[0])))
 
-    def found(own: list[str], length: int) -> Column:
+    def found(label: str, own: list[str], length: int) -> Column:
+        must = OWN_WORDS.get(label)
         blocks = F.concat("lines", word_runs(F.col("words"), own, length))
+        if must:
+            blocks = F.filter(blocks, lambda block: F.array_contains(block, must))
         return F.when(F.col("lines").isNotNull(), containment(blocks, own)).otherwise(F.lit(0.0))
 
     shares = marked.select(
         "*",
-        *[found(own, length).alias(f"share_{i}") for i, ((_, own), length) in enumerate(zip(ordered, lengths))],
+        *[found(label, own, length).alias(f"share_{i}") for i, ((label, own), length) in enumerate(zip(ordered, lengths))],
         F.array_compact(F.array(*[F.when(stands(name), F.lit(label)) for label, name in PHRASES.items()])).alias("names"),
     )
     notices = F.array_compact(F.array(*[F.when(F.col(f"share_{i}") > 0, F.lit(label)) for i, (label, _) in enumerate(ordered)]))

@@ -297,7 +297,7 @@ def test_license_names_and_notices(spark, odd):
     rows = [(1, "x, The MIT  License. y GNU general public license"), (2, "Licensed under CC BY-NC 4.0."), (3, "commit license"), (4, None)]
     got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert tuple(got[0]) == (1, 9, 2, 2, 6, "gpl,mit", "gpl,mit", 1.0)
-    assert tuple(got[1]) == (2, 7, 0, None, None, "", "cc-by-nc", 1.0)
+    assert tuple(got[1]) == (2, 7, 0, None, None, "", "cc", 1.0)
     assert (got[2].n_base, got[2].labels, got[3].n_words, got[3].score) == (0, "", 0, 0.0)
     assert license_scan.find_licenses(odd).count() == len(ODD_ROWS)
 
@@ -316,6 +316,28 @@ in the Software without restriction, including without limitation the rights"""
     assert [(r.labels, r.score) for r in got] == [("bsd", 1.0), ("mit", 1.0), ("mit", 1.0), ("", 0.0), ("bsd", 1.0)]
 
 
+def test_notices_of_related_licenses(spark):
+    gnu = """This {} is free software; you can redistribute it and/or modify it under
+the terms of the GNU {}General Public License as published by the Free Software Foundation; either
+version 3 of the License, or (at your option) any later version."""
+    texts = {
+        "gpl": gnu.format("program", ""), "gpl,lgpl": gnu.format("library", "Lesser "), "agpl,gpl": gnu.format("program", "Affero "),
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "mpl": """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "cc": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "apache": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+        "": "The terms of the public program are free: you can use this software for any purpose.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert [r.labels for r in license_scan.find_licenses(docs).orderBy("doc_id").collect()] == list(texts)
+
+
 def test_benchmark_items_are_found_also_when_changed(spark, odd):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "one two"), (3, None), (4, " ".join(f"other{i}" for i in range(30)))], "item_id long, text string")
     changed = PASSAGE.replace("word39", "another")
