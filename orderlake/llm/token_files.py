@@ -61,7 +61,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
                 names=["doc_id", "part", "start", "n_tokens", "words", "blocks"],
             )
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The text's start splits rows that share an id, or have none, in the order of whole texts.
+    ordered = texts_of(docs).repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encoded, FILE_SCHEMA).write.parquet(path)
 
 
