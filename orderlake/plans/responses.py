@@ -30,6 +30,8 @@ def good_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Good responses of an endpoint, with their elements as ``items`` (an array of variants).
 
     A body is an array; for orders also an object whose key ``orders`` holds one.
+    Responses are few and large, and one file often holds them all, so they are
+    dealt out over the tasks before they are parsed.
     """
     v = F.col("v")
     items = F.try_variant_get(v, "$", "array<variant>")
@@ -38,18 +40,21 @@ def good_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     asked = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") < 400) & F.col("body").isNotNull())
     if endpoint == ORDERS:
         asked = asked.where(F.col("request_date").isNotNull())
-    return bronze.parsed(asked).withColumn("items", items).where(F.col("items").isNotNull()).drop("v", "body", "http_status")
+    read = bronze.parsed(asked.repartition("response_id")).withColumn("items", items)
+    # Not a filter: the optimizer would move it, and the parse with it, to before the rows are dealt out.
+    good = F.explode(F.when(F.col("items").isNotNull(), F.array("items")))
+    return read.select("response_id", "endpoint", "request_date", "received_at", good.alias("items"))
 
 
 def latest_orders(responses: DataFrame) -> DataFrame:
     """The orders of each date's latest good response: dt, response_id, seq, payload.
 
     A day without orders has one row with a NULL ``seq`` and ``payload``.
-    Only the responses' keys are compared, so no body is shuffled.
+    The latest responses are found by their keys, one for each date, and only they are read again.
     """
     good = good_responses(responses, ORDERS)
     latest = good.groupBy("request_date").agg(F.max(F.struct(*RECEIVED)).alias("last")).select("last.response_id")
-    rows = good.join(latest, "response_id", "left_semi")
+    rows = good_responses(responses.join(F.broadcast(latest), "response_id", "left_semi"), ORDERS)
     return rows.select(F.col("request_date").alias("dt"), "response_id", F.posexplode_outer("items").alias("seq", "item")).select(
         "dt", "response_id", "seq", F.to_json("item").alias("payload")
     )
@@ -84,10 +89,12 @@ def land_orders(lake: Lake, responses: DataFrame) -> DataFrame:
 def landed_orders(lake: Lake) -> DataFrame:
     """Orders read back from landed envelopes: dt, position, response_id, payload. Empty days have one row."""
     envelope = F.try_parse_json("body")
-    rows = ingest.read_envelopes(lake.spark, lake.path(ingest.BRONZE_ZONE)).select(
+    # Read before the orders are unnested, or each order would parse its whole envelope again.
+    envelopes_read = ingest.read_envelopes(lake.spark, lake.path(ingest.BRONZE_ZONE)).select(
         "dt", "offset", F.try_variant_get(envelope, "$.response_id", "bigint").alias("response_id"),
-        F.posexplode_outer(F.try_variant_get(envelope, "$.orders", "array<variant>")).alias("at", "order"),
+        F.try_variant_get(envelope, "$.orders", "array<variant>").alias("orders"),
     )
+    rows = envelopes_read.select("dt", "offset", "response_id", F.posexplode_outer("orders").alias("at", "order"))
     return rows.select("dt", (F.col("offset") + F.col("at")).cast("int").alias("position"), "response_id", F.to_json("order").alias("payload"))
 
 

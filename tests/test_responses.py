@@ -122,3 +122,10 @@ def test_warehouse_follows_responses_in_order(spark, tmp_path, at_once):
     assert sorted((r.order_id, r.total_amount and float(r.total_amount)) for r in facts) == [("1", 20.0), ("2", None)]
     bad = lake.read(warehouse.BAD_ORDERS_TABLE, warehouse.BAD_ORDERS).collect()
     assert sorted((r.path_dt, json.loads(r.order_json)["order_id"]) for r in bad) == [(DAY, "5"), (later(1), "6")]
+
+
+def test_an_envelope_is_parsed_once_for_all_its_orders(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    responses.land_orders(lake, recorded(spark, [("/orders", DAY, 1, 200, [order("1"), order("2")])]))
+    above, _, below = responses.landed_orders(lake)._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert "parse" not in above.lower() and "parse" in below.lower()
