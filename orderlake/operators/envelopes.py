@@ -17,12 +17,12 @@ JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 def latest_fetches(feed: DataFrame) -> DataFrame:
     """Delivered rows of the latest fetch of every batch date (a later run replaces the day).
 
-    The latest ``fetched_at`` per date has one row per calendar date, so Spark
-    broadcasts it once it has measured it. Only rows of latest fetches are
+    The latest ``fetched_at`` per date has one row per calendar date, so it is
+    broadcast whatever the size of the feed. Only rows of latest fetches are
     then shuffled to collapse their copies.
     """
     latest = feed.groupBy("batch_date").agg(F.max("fetched_at").alias("fetched_at"))
-    return merge.delivered(feed.join(latest, ["batch_date", "fetched_at"], "left_semi"))
+    return merge.delivered(feed.join(F.broadcast(latest), ["batch_date", "fetched_at"], "left_semi"))
 
 
 def order_object() -> Column:

@@ -68,3 +68,17 @@ def test_landed_envelopes_arrive_in_offset_order_across_files(spark, tmp_path):
     assert ordered == [0, 200, 1000]
     orders = bronze.read_orders(ingest.read_landed(spark, str(tmp_path / "bronze")))
     assert {r.path_dt for r in orders.collect()} == {dt.date(2026, 1, 1)}
+
+
+def test_only_latest_fetches_are_shuffled(spark, small_tables):
+    from orderlake.operators import envelopes
+    from orderlake.sources import tables as sources
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = envelopes.latest_fetches(sources.order_feed(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
