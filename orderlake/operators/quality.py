@@ -170,14 +170,13 @@ def key_report(df: DataFrame, table_name: str, keys: Sequence[str], primary: boo
     A primary key forbids NULLs and repeats; a UNIQUE key allows NULLs, and
     repeated keys holding a NULL do not conflict.
     """
-    dups = duplicate_keys(df, keys) if primary else unique_key_duplicates(df, keys)
-    parts = dups.select(F.lit(0).alias("is_null"), F.lit(1).alias("is_dup"))
-    if primary:
-        parts = parts.unionByName(null_keys(df, keys).select(F.lit(1).alias("is_null"), F.lit(0).alias("is_dup")))
-    return parts.agg(
-        F.coalesce(F.sum("is_null"), F.lit(0)).cast("bigint").alias("null_keys"),
-        F.coalesce(F.sum("is_dup"), F.lit(0)).cast("bigint").alias("duplicate_keys"),
-    ).select(F.lit(table_name).alias("table_name"), "null_keys", "duplicate_keys")
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    has_null = _any_null(keys)
+    nulls = F.sum(F.when(has_null, F.col("n"))) if primary else F.lit(0)
+    repeated = F.count_if((F.col("n") > 1) & (F.lit(primary) | ~has_null))
+    return counted.agg(F.coalesce(nulls, F.lit(0)).cast("bigint").alias("null_keys"), repeated.alias("duplicate_keys")).select(
+        F.lit(table_name).alias("table_name"), "null_keys", "duplicate_keys"
+    )
 
 
 def require_keys(df: DataFrame, table_name: str, keys: Sequence[str], primary: bool = True) -> None:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.operators import kpis as kpi_ops, quality
+from orderlake.operators import kpis as kpi_ops, merge, quality
 from orderlake.plans.analytics import KPI_KEY, KPI_TABLE, KPIS_CTE
-from orderlake.plans.facts import feed_facts
 from orderlake.sources import tables as sources
 
 FEED_TABLE = "order_feed"
+# Merging facts and counting their keys holds every key about so many times, so the rows go to as many more tasks.
+KEY_COPIES = 4
 # For each stored table the key and the columns of the warehouse table that it feeds.
 STORED_TABLES = {
     "order_feed": (schemas.FACT_KEY, schemas.FACT_COLUMNS),
@@ -50,7 +51,9 @@ def dq_stored_tables(spark: SparkSession, tables: str) -> DataFrame:
 
 def key_constraints(spark: SparkSession, tables: str) -> DataFrame:
     """Key checks of the merged fact table (primary key) and KPI table (unique key)."""
-    facts = feed_facts(spark, tables)
+    feed = sources.order_feed(spark, tables)
+    tasks = KEY_COPIES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    facts = merge.facts_from_feed(feed.repartition(tasks, *schemas.FACT_KEY), values=["seller_id", "total_amount"])
     kpis = kpi_ops.kpis_backfill(kpi_ops.seller_revenue_daily(facts))
     return quality.key_report(facts, "fact_orders", schemas.FACT_KEY, primary=True).unionByName(
         quality.key_report(kpis, KPI_TABLE, KPI_KEY, primary=False)

@@ -127,3 +127,10 @@ def test_cluster_session_without_checkpoint_folder_is_refused():
         checkpoint_dir(Session())
     with pytest.raises(AssertionError, match="set s3a://shared/ckpt"):
         checkpoint_dir(Session(), fallback="s3a://shared/ckpt")
+
+
+def test_key_checks_read_only_what_they_need(spark, small_tables):
+    from orderlake.plans import checks
+
+    plan = _plan(checks.key_constraints(spark, small_tables))
+    assert "total_amount" in plan and "customer_id" not in plan and "status" not in plan
