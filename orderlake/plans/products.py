@@ -26,19 +26,24 @@ def drop_drivers(facts: DataFrame, days: int = anomalies.BASELINE_DAYS) -> DataF
     largest fall has rank 1; orders without a product count as one product.
 
     Facts are summed per seller, day and product before anything is joined, and
-    only the days around a drop are.
+    only the days around a drop are. As one seller may hold a large share of all
+    orders, single days are dealt out. The join gives each sum to every drop that
+    it counts for, so the rows go to as many more tasks.
     """
-    sold = facts.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "dt", "product_id").agg(F.sum("total_amount").alias("revenue"))
+    tasks = (days + 1) * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = facts.where(F.col("seller_id").isNotNull()).select("seller_id", "dt", "product_id", "total_amount").repartition(tasks, "seller_id", "dt")
+    sold = dealt.groupBy("seller_id", "dt", "product_id").agg(F.sum("total_amount").alias("revenue"))
     seller_days = anomalies.with_trailing_parts(sold.groupBy("seller_id", "dt").agg(F.sum("revenue").cast(schemas.REVENUE).alias("revenue")), days)
     drops = seller_days.where(anomalies.drop_hit()).select(
         "seller_id", F.col("dt").alias("day"), F.col("_n").alias("days_used"), F.explode(F.sequence(F.date_sub("dt", days), "dt")).alias("dt")
-    )
+    ).repartition(tasks, "seller_id", "dt")
     today = F.col("dt") == F.col("day")
 
     def total(which: Column) -> Column:
         return F.coalesce(F.sum(F.when(which, F.col("revenue"))), F.lit(0)).cast(schemas.REVENUE)
 
-    products = drops.join(sold, ["seller_id", "dt"]).groupBy("seller_id", "day", "days_used", "product_id").agg(
+    around = sold.join(drops.hint("shuffle_hash"), ["seller_id", "dt"]).repartition(tasks, "seller_id", "day")
+    products = around.groupBy("seller_id", "day", "days_used", "product_id").agg(
         total(today).alias("revenue"), total(~today).alias("before")
     )
     # Compared without dividing, so equal falls are ties.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -56,3 +57,10 @@ def test_versions_without_any_facts(spark):
     history = spark.createDataFrame([("a", "A", None, Decimal(1), MIDNIGHT, None)], schemas.PRODUCT_HISTORY)
     assert [(r.days, r.orders, r.revenue) for r in products.price_effect(facts_of(spark, []), history).collect()] == [(0, 0, 0)]
     assert products.price_effect(facts_of(spark, []), history.limit(0)).count() == 0
+
+
+def test_the_days_of_a_large_seller_are_dealt_out(spark):
+    plan = products.drop_drivers(facts_of(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[seller_id#\d+, dt#\d+\]", plan)
+    # Sums and drops are dealt out alike, so neither is gathered by seller for the join.
+    assert len(re.findall(r"hashpartitioning\(seller_id#\d+, dt#\d+, \d+\), REPARTITION_BY_NUM", plan)) == 3
