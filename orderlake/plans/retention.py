@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,9 @@ FILES = schemas.with_fields(schemas.BRONZE_DOCS, T.StructField("folder", T.Strin
 #: Days without an order after which a customer's data goes.
 KEEP_DAYS = 90
 PERSONAL = ("customer_email", "customer_city")
+#: Bytes of files that a Python worker gets at once; a larger file comes alone.
+BYTES_AT_ONCE = 8_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Numbers stay text: they are only skipped, and can be longer than Python converts.
 _DECODER = json.JSONDecoder(parse_int=str, parse_float=str, strict=False)
@@ -83,6 +87,17 @@ def _blanked(envelope: bool):
     return F.pandas_udf(blank, "string")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Whole files reach Python by their size, not by the thousands of rows that suit small values."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(BYTES_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 def inactive_customers(orders: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
     """Customers without an order in the ``keep_days`` before the last date of all orders; none if no order has a date."""
     last = orders.agg(F.max("dt").alias("last")).scalar()
@@ -128,7 +143,8 @@ def blank_inactive_customers(lake: Lake, keep_days: int = KEEP_DAYS) -> tuple[Da
     if folders:
         touched = files.where(F.col("folder").isin(folders)).join(customers, "path", "left")
         rows = touched.withColumn("body", _blanked(envelope=True)("body", "customers"))
-        lake.replace_partitions(rows.select(*FILES.fieldNames()), FILES_TABLE, ["folder"])
+        with _small_batches(lake.spark):
+            lake.replace_partitions(rows.select(*FILES.fieldNames()), FILES_TABLE, ["folder"])
     return lost.select("path", "position"), invalid
 
 

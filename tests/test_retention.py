@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from orderlake import schemas
 from orderlake.plans import ingest, retention, warehouse
 from orderlake.plans.lake import Lake
@@ -60,3 +62,15 @@ def test_inactive_customers_are_blanked_everywhere(spark, lake_root):
 def test_an_empty_lake_has_nothing_to_blank(spark, lake_root):
     lost, invalid = retention.blank_inactive_customers(Lake(spark, lake_root))
     assert lost.count() == invalid.count() == 0
+
+
+def test_python_gets_large_files_a_few_at_a_time(spark, lake_root, monkeypatch):
+    count = F.pandas_udf(lambda texts, customers: texts.str[:0] + str(len(texts)), "string")
+    monkeypatch.setattr(retention, "_blanked", lambda envelope: count)
+    rows = [order("new", "2026-06-01"), order("old", "2026-01-01", customer_city="O", note="x" * 1_000_000)]
+    docs = spark.range(24).select(F.format_string("dt=2026-01-01/%d", "id").alias("path"), F.lit(NOW).alias("landed_at"), F.lit(json.dumps({"orders": rows})).alias("body"))
+    lake = Lake(spark, lake_root)
+    retention.store_files(lake, docs.coalesce(1))
+    retention.blank_inactive_customers(lake)
+    sizes = [int(body) for body in stored_bodies(lake).values()]
+    assert len(sizes) == 24 and max(sizes) <= 9
