@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 from array import array
+from string import punctuation
 
 import regex
 
-from orderlake.llm.memory import Remembered, kept_by_worker
+from orderlake.llm.memory import MOST_BYTES, Remembered, kept_by_worker
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # The tokenizer's published splitting rule.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_MARKS = frozenset(punctuation)
 # The vocabulary writes each byte as one printable character: bytes that print
 # in Latin-1 stand for themselves, the others take the characters from 256 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,46 +55,56 @@ class _CannotCut(Exception):
 class _Words(Remembered):
     """Word, without the space before it, to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, model):
-        super().__init__()
+    def __init__(self, model, most_bytes: int):
+        super().__init__(most_bytes)
         self.model = model
         self.written = _Written()
         self.pieces = Remembered()
 
     def merged(self, piece: str) -> bytes:
-        written = "".join(map(self.written.__getitem__, piece))
+        # ASCII letters are written as they are.
+        letters = piece[1:] if piece[0] == " " else piece
+        if letters.isascii() and letters.isalpha():
+            written = _BYTE_CHARACTERS[32] + letters if piece[0] == " " else letters
+        else:
+            written = "".join(map(self.written.__getitem__, piece))
         return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
     def split(self, text: str) -> bytes:
         """Ids of any text, by the splitting rule."""
-        found = []
-        for piece in _PIECES.findall(text):
-            if piece[0] == " " and piece[1:].isalpha():
-                found.append(self[piece[1:]])
-                continue
-            found.append(self.pieces[piece] if piece in self.pieces else self.pieces.keep(piece, self.merged(piece)))
-        return b"".join(found)
+        return b"".join(
+            [self[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.piece(piece) for piece in _PIECES.findall(text)]
+        )
+
+    def piece(self, piece: str) -> bytes:
+        """Ids of one piece, with the space before it if it has one."""
+        return self.pieces[piece] if piece in self.pieces else self.pieces.keep(piece, self.merged(piece))
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
             ids = self.merged(" " + word)
+        elif word[-1:] in _MARKS and word[:-1].isalpha():  # most other words: two pieces, no need to run the rule
+            ids = self[word[:-1]] + self.piece(word[-1])
         elif not word or word[0].isspace() or word[-1].isspace():
             raise _CannotCut
+        elif "\n" in word:  # the end of one line and the start of the next rarely meet again
+            end, _, start = word.partition("\n")
+            if end and start.isalpha() and not end[-1].isspace():
+                return self[end] + self.piece("\n") + self.piece(start)
+            return self.split(" " + word)
         else:
             ids = self.split(" " + word)
-            if "\n" in word:  # the end of one line and the start of the next rarely meet again
-                return ids
         return self.keep(word, ids)
 
 
 class TextEncoder:
     """Encodes texts to ids. Text that looks like a special token stays ordinary text."""
 
-    def __init__(self, vocabulary_json: str):
+    def __init__(self, vocabulary_json: str, most_bytes: int = MOST_BYTES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.words = _Words(self.tokenizer.model)
+        self.words = _Words(self.tokenizer.model, most_bytes)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers; none for a null or empty text."""
@@ -107,6 +119,6 @@ class TextEncoder:
         return self.words.split(text)
 
 
-def worker_encoder(vocabulary_json: str) -> TextEncoder:
+def worker_encoder(vocabulary_json: str, most_bytes: int = MOST_BYTES) -> TextEncoder:
     """One encoder for each Python worker, so that its words stay remembered between tasks."""
-    return kept_by_worker(hash(vocabulary_json), lambda: TextEncoder(vocabulary_json))
+    return kept_by_worker((hash(vocabulary_json), most_bytes), lambda: TextEncoder(vocabulary_json, most_bytes))

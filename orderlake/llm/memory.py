@@ -21,9 +21,13 @@ class Remembered(dict):
 
     held = 0
 
+    def __init__(self, most_bytes: int = MOST_BYTES):
+        super().__init__()
+        self.most_bytes = most_bytes
+
     def keep(self, word: Any, result: Any) -> Any:
         self.held += ENTRY_BYTES + len(word)
-        if self.held > MOST_BYTES:
+        if self.held > self.most_bytes:
             self.clear()
             self.held = ENTRY_BYTES + len(word)
         self[word] = result

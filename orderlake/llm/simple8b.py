@@ -18,6 +18,8 @@ BLOCK = 240
 
 def _widths(ids: np.ndarray) -> np.ndarray:
     """Bits that each id needs, at least 1, at most 64."""
+    if len(ids) and ids.max() < 2**53:  # exact as floating-point numbers, whose exponents tell the width
+        return np.maximum(np.frexp(ids.astype(np.float64))[1], 1).astype(np.uint8)
     width = np.ones(len(ids), np.uint8)
     for bits in range(1, 64):
         wider = ids >> np.uint64(bits) != 0

@@ -29,6 +29,8 @@ from orderlake.sources.tables import table_path
 
 FILE_SCHEMA = "doc_id long, part int, start long, n_tokens long, words binary, blocks binary"
 END_ID = 2
+#: Bytes of words and their ids that a worker remembers: rare words push out the others less often than with the usual bound.
+REMEMBERED_BYTES = 192_000_000
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
@@ -40,7 +42,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     vocabulary_json = read_vocabulary(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = worker_encoder(vocabulary_json), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(vocabulary_json, REMEMBERED_BYTES), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for doc_ids, texts in text_groups(batches):
             coded = [encoder.encode(text) + end for text in texts]

@@ -82,6 +82,33 @@ def test_remembered_words_give_the_tokenizers_ids(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_marks_and_line_ends_give_the_tokenizers_ids(tokenizer):
+    encoder = bpe.TextEncoder(bpe.read_vocabulary())
+    for text in ["one two.\nThree, four\n\nfive", "a it's\n's b_ c!?\nd", "end \nstart. \n x", "é,\nß. 12.\n½, don't\nll"]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
+def test_token_files_remember_many_rare_words():
+    class Token:
+        id = 7
+
+    class Model:
+        merged = 0
+
+        def tokenize(self, word):
+            self.merged += 1
+            return [Token]
+
+    encoder = bpe.worker_encoder(bpe.read_vocabulary(), token_files.REMEMBERED_BYTES)
+    words = bpe._Words(Model(), encoder.words.most_bytes)
+    rare = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)]
+    for _ in range(2):
+        for word in rare:
+            words[word]
+    assert words.model.merged == len(rare)
+
+
 @pytest.mark.parametrize("name", ["odd", "small"])
 def test_token_files_hold_all_ids_in_order(spark, tokenizer, tmp_path, request, name):
     docs = request.getfixturevalue(name)
