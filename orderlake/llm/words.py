@@ -30,8 +30,8 @@ class WordHashes(Remembered):
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """Hashes of the words as they are."""
-    return kept_by_worker("word hashes", WordHashes).of(words)
+    """Hashes of the words as they are. Hashing a word takes less time than looking it up among many."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
 
 
 def utf8(text: str | None) -> bytes:

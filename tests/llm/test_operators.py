@@ -27,6 +27,8 @@ from orderlake.llm import (
     token_files,
     toxicity,
 )
+from orderlake.llm.memory import kept_by_worker
+from orderlake.llm.words import word_hashes
 
 PASSAGE = " ".join(f"word{i}" for i in range(40))
 # Made up for the tests: nulls, empty and repeated rows, one id with two texts, a column that clashes with results.
@@ -168,6 +170,13 @@ def test_similar_documents_match_all_pairs(request, name):
     assert sorted(map(tuple, jaccard_join.similar_documents(docs).collect()), key=str) == jaccard_components(texts_by_id(docs))
 
 
+def test_hashing_words_needs_no_memory_of_them():
+    held = kept_by_worker("another purpose", dict)
+    hashes = word_hashes([b"one", b"two", b"one"])
+    assert hashes[0] == hashes[2] != hashes[1] and hashes.all() and len(word_hashes([])) == 0
+    assert kept_by_worker("another purpose", dict) is held
+
+
 def test_fm_index_counts_every_pattern():
     rng = np.random.default_rng(0)
     for _ in range(50):
