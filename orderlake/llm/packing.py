@@ -81,7 +81,7 @@ def pack_documents(
         encoder, first = worker_encoder(vocabulary_json), TaskContext.get().partitionId() << 33
         end = np.array([end_id], "<u4").tobytes()
         for doc_ids, texts in text_groups(batches, GROUP_CHARACTERS):
-            coded = [encoder.encode(text) + end for text in texts]
+            coded = [ids + end for ids in encoder.encode_all(texts).to_pylist()]
             pieces = assign([len(x) // 4 for x in coded], capacity)
             doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces))
             sums = [zlib.crc32(memoryview(coded[d])[4 * s : 4 * (s + n)]) for d, s, n, _, _ in pieces]

@@ -31,6 +31,8 @@ FILE_SCHEMA = "doc_id long, part int, start long, n_tokens long, words binary, b
 END_ID = 2
 #: Bytes of words and their ids that a worker remembers: rare words push out the others less often than with the usual bound.
 REMEMBERED_BYTES = 192_000_000
+#: Characters encoded together: the more, the fewer different words in proportion; a task's memory grows with them.
+GROUP_CHARACTERS = 4_000_000
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
@@ -44,8 +46,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = worker_encoder(vocabulary_json, REMEMBERED_BYTES), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
-        for doc_ids, texts in text_groups(batches):
-            coded = [encoder.encode(text) + end for text in texts]
+        for doc_ids, texts in text_groups(batches, GROUP_CHARACTERS):
+            coded = [ids + end for ids in encoder.encode_all(texts).to_pylist()]
             lengths = np.array([len(x) // 4 for x in coded])
             words, n_words, block_starts, n_blocks, _ = simple8b.pack(np.frombuffer(b"".join(coded), "<u4"), lengths)
             starts = start + np.cumsum(lengths) - lengths

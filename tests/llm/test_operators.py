@@ -91,6 +91,22 @@ def test_marks_and_line_ends_give_the_tokenizers_ids(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+def test_texts_encoded_together_give_the_tokenizers_ids(tokenizer):
+    encoder, rng = bpe.TextEncoder(bpe.read_vocabulary(), 20_000), np.random.default_rng(2)
+    made_up = ["".join(rng.choice(list("abc  ,.'s1\n\té日😀\xa0\x1c"), rng.integers(0, 25))) for _ in range(5000)]
+    for texts in [[], [""], ["", "a ", " b", "c\n ", "", "\n", "d'", "s", ""], made_up[:2500], made_up[2500:]]:
+        ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts).to_pylist()]
+        assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_texts_encoded_together_look_each_piece_up_once(monkeypatch):
+    looked_up = []
+    of = bpe._Words.of
+    monkeypatch.setattr(bpe._Words, "of", lambda words, parts: looked_up.extend(parts) or of(words, parts))
+    bpe.TextEncoder(bpe.read_vocabulary()).encode_all(["one two, two.\nOne two"] * 1000)
+    assert sorted(looked_up) == sorted(["one", " two", ",", ".", "\n", "One"])
+
+
 def test_token_files_remember_many_rare_words():
     class Token:
         id = 7
