@@ -134,7 +134,10 @@ class TextEncoder:
     def __init__(self, vocabulary_json: str, most_bytes: int = MOST_BYTES):
         from tokenizers import Tokenizer
 
-        self.words = _Words(Tokenizer.from_str(vocabulary_json).model, most_bytes)
+        model = Tokenizer.from_str(vocabulary_json).model
+        # Its own cache would fill with joined pieces, which rarely come again; single pieces are remembered here.
+        model._resize_cache(0)
+        self.words = _Words(model, most_bytes)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers; none for a null or empty text."""

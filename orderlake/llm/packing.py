@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.batches import text_groups, texts_of
-from orderlake.llm.bpe import read_vocabulary, worker_encoder
+from orderlake.llm.bpe import TextEncoder, read_vocabulary, worker_encoder
 from orderlake.sources.tables import table_path
 
 CAPACITY = 2048
@@ -66,6 +66,30 @@ def assign(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int,
     return pieces
 
 
+def coded_groups(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int = END_ID, most: int = GROUP_CHARACTERS
+) -> Iterator[tuple[list, list[bytes]]]:
+    """Document ids and token ids of the texts, in groups of about ``most`` characters.
+
+    Texts are encoded a part of a group at a time, and only their token ids are
+    held until the group is full: encoding takes many times a text's own memory.
+    """
+    end = np.array([end_id], "<u4").tobytes()
+    doc_ids: list = []
+    coded: list[bytes] = []
+    held = 0
+    for some_ids, texts in text_groups(batches):
+        for doc_id, text, ids in zip(some_ids, texts, encoder.encode_all(texts).to_pylist()):
+            doc_ids.append(doc_id)
+            coded.append(ids + end)
+            held += len(text)
+            if held >= most:
+                yield doc_ids, coded
+                doc_ids, coded, held = [], [], 0
+    if doc_ids:
+        yield doc_ids, coded
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
@@ -79,9 +103,7 @@ def pack_documents(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first = worker_encoder(vocabulary_json), TaskContext.get().partitionId() << 33
-        end = np.array([end_id], "<u4").tobytes()
-        for doc_ids, texts in text_groups(batches, GROUP_CHARACTERS):
-            coded = [ids + end for ids in encoder.encode_all(texts).to_pylist()]
+        for doc_ids, coded in coded_groups(batches, encoder, end_id):
             pieces = assign([len(x) // 4 for x in coded], capacity)
             doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces))
             sums = [zlib.crc32(memoryview(coded[d])[4 * s : 4 * (s + n)]) for d, s, n, _, _ in pieces]

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -161,6 +162,23 @@ def test_assignment_leaves_less_than_one_sequence_of_padding():
     assert max(loads.values()) <= packing.CAPACITY
 
 
+def test_packing_encodes_only_a_part_of_a_group_at_once():
+    class Encoder:
+        most = 0
+
+        def encode_all(self, texts):
+            self.most = max(self.most, sum(map(len, texts)))
+            return pa.array([bytes([len(text) % 251, 0, 0, 0]) for text in texts], pa.large_binary())
+
+    texts = ["a" * (900_000 + i) for i in range(12)]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": list(range(at, at + 6)), "text": texts[at : at + 6]}) for at in (0, 6)]
+    encoder = Encoder()
+    groups = list(packing.coded_groups(batches, encoder))
+    assert [ids for ids, _ in groups] == [list(range(9)), [9, 10, 11]]
+    assert [ids for _, coded in groups for ids in coded] == [bytes([len(t) % 251, 0, 0, 0, packing.END_ID, 0, 0, 0]) for t in texts]
+    assert encoder.most < packing.GROUP_CHARACTERS / 2
+
+
 def jaccard_components(rows):
     sets, parent = [], {}
     for doc_id, text in rows:
